@@ -319,6 +319,95 @@ DUPLICATE_JOURNAL_LINES = (
     "GROUP BY 1, 2 HAVING count(*) > 1"
 )
 
+
+_MSG = "'不一致：平台表=' || left_compared || ', ERP表=' || right_compared"
+_FIELDS = [f for f, *_ in FIELD_RULES]
+
+
+def _annotated(table: str, key: str, one_sided: str, label: str) -> str:
+    details = ", ".join(
+        f"coalesce((SELECT m FROM km WHERE km.match_key = {key} AND km.field = '{f}'), '') AS {f}_diff" for f in _FIELDS)
+    return (
+        f"WITH st AS ({ASSET_LEDGER_RECONCILIATION}), fd AS ({FIELD_DIFFERENCES}), "
+        f"km AS (SELECT match_key, field, min({_MSG}) AS m FROM fd GROUP BY 1, 2), "
+        "sk AS (SELECT match_key, status FROM st WHERE match_key <> '') "
+        f"SELECT t.*, CASE WHEN {key} IS NULL OR {key} = '' OR sk.status = '{one_sided}' THEN '{label}' "
+        "WHEN sk.status = 'different' THEN '不一致' ELSE '一致' END AS compare_result, "
+        f"{details} FROM {table} t LEFT JOIN sk ON sk.match_key = {key}"
+    )
+
+
+ANNOTATED_PLATFORM_REPORT = _annotated("platform_assets", "t.orig_asset_code", "only_left", "此数据不存在于SAP")
+ANNOTATED_ERP_REPORT = _annotated("erp_assets", "(t.company_code || t.asset_no)", "only_right", "此数据不存在于平台")
+
+_VALID_STATUS = f"st AS (SELECT * FROM ({ASSET_LEDGER_RECONCILIATION}) WHERE match_key IS NOT NULL AND match_key <> '')"
+KEY_LISTS = (
+    f"WITH {_VALID_STATUS}, lab AS (SELECT CASE WHEN status IN ('different', 'equal') THEN 'common' "
+    "WHEN status = 'only_left' THEN 'missing' ELSE 'extra' END AS s, match_key FROM st) "
+    "SELECT v.status, coalesce((SELECT string_agg(match_key, '||' ORDER BY match_key) FROM "
+    "(SELECT match_key FROM lab WHERE lab.s = v.status ORDER BY match_key LIMIT 1000)), '') AS keys, "
+    "(SELECT count(*) FROM lab WHERE lab.s = v.status)::BIGINT AS total FROM (VALUES ('common'), ('missing'), ('extra')) v(status)"
+)
+RECONCILIATION_PREVIEW = (
+    f"WITH {_VALID_STATUS}, r AS (SELECT status, match_key, row_number() OVER (PARTITION BY status ORDER BY match_key) AS rank, "
+    "count(*) OVER (PARTITION BY status) AS n FROM st WHERE status IN ('only_left', 'only_right', 'different')), "
+    "lim AS (SELECT * FROM (VALUES ('only_left', 5), ('only_right', 5), ('different', 10)) t(status, k)) "
+    "SELECT r.status, r.rank::INTEGER AS rank, r.match_key, greatest(r.n - least(r.n, lim.k), 0)::BIGINT AS remaining "
+    "FROM r JOIN lim ON lim.status = r.status WHERE r.rank <= lim.k"
+)
+FIELD_DIFFERENCE_COUNTS = (
+    f"WITH fd AS ({FIELD_DIFFERENCES}), rs AS ({RULE_SET}) "
+    "SELECT rs.left_field AS field, rs.position, count(DISTINCT fd.match_key)::BIGINT AS keys, count(fd.field)::BIGINT AS pairs "
+    "FROM rs LEFT JOIN fd ON fd.field = rs.left_field WHERE NOT rs.is_key GROUP BY 1, 2"
+)
+RECONCILIATION_BY_COMPANY = (
+    f"WITH {_VALID_STATUS} SELECT substr(match_key, 1, 4) AS company, "
+    "count(*) FILTER (status = 'only_left')::BIGINT AS only_left, count(*) FILTER (status = 'only_right')::BIGINT AS only_right, "
+    "count(*) FILTER (status = 'different')::BIGINT AS different, count(*) FILTER (status = 'equal')::BIGINT AS equal, "
+    "CASE WHEN count(*) FILTER (status IN ('different', 'equal')) > 0 THEN "
+    "(count(*) FILTER (status = 'different'))::DOUBLE / count(*) FILTER (status IN ('different', 'equal')) ELSE 0.0 END AS diff_ratio "
+    "FROM st GROUP BY 1"
+)
+CATEGORY_CROSSWALK = (
+    f"WITH {_KEYED}, p AS (SELECT {blank('l.asset_category')} AS name, substr({blank('r.category_code')}, 1, 2) AS prefix "
+    f"{_PAIRS_FROM}) SELECT p.name, p.prefix, count(*)::BIGINT AS pairs, any_value(cmap.code) AS mapped_code "
+    "FROM p LEFT JOIN cmap ON cmap.name = p.name GROUP BY 1, 2"
+)
+ASSET_KEYS = (
+    "SELECT 'left' AS side, src_file, src_row, orig_asset_code AS match_key FROM platform_assets "
+    "UNION ALL SELECT 'right', src_file, src_row, company_code || asset_no FROM erp_assets"
+)
+ALIGNED_ERP_FIELDS = "SELECT r.src_file, r.src_row, " + ", ".join(
+    f"{rv} AS {f}" for f, rv, *_ in FIELD_RULES) + " FROM erp_assets r"
+FORMATTED_AMOUNTS = "SELECT src_file, src_row, " + ", ".join(
+    f"(CASE WHEN {blank(c)} = '' THEN '' WHEN {dec(c)} IS NOT NULL THEN round({dec(c)}, 2)::DECIMAL(38,2)::VARCHAR "
+    f"ELSE {blank(c)} END) AS {a}" for c, a in (("end_cost", "cost"), ("end_net_value", "net"))) + " FROM platform_assets"
+DEPRECIATION_MAGNITUDES = (
+    f"SELECT src_file, src_row, CASE WHEN {blank('accum_dep')} <> '' AND regexp_full_match({blank('accum_dep')}, '{_NUMBER}') "
+    f"THEN regexp_replace({blank('accum_dep')}, '^[+-]', '') ELSE accum_dep END AS dep FROM erp_assets"
+)
+ROWS_BY_KEYS = (
+    f"WITH st AS ({ASSET_LEDGER_RECONCILIATION}) SELECT * FROM platform_assets WHERE orig_asset_code IN "
+    "(SELECT match_key FROM st WHERE status = 'different')"
+)
+RULE_COMPARISONS = (
+    "SELECT position, left_field, right_field, CASE WHEN is_key THEN 'key' "
+    "WHEN data_type = '数值' THEN CASE WHEN contains(left_field, 'accum_dep') THEN 'magnitude' ELSE 'tolerance' END "
+    "WHEN data_type = '日期' THEN 'date' WHEN data_type = '文本' THEN CASE WHEN left_field = 'asset_category' THEN 'category_prefix' "
+    "WHEN left_field = 'regulatory_attr' THEN 'path_leaf' WHEN contains(left_field, 'dep_method') THEN 'alias' ELSE 'yes_no' END "
+    "ELSE 'raw' END AS kind, CASE WHEN NOT is_key AND data_type = '数值' THEN coalesce(tail_diff, 0)::DECIMAL(10,4) END AS tolerance, "
+    f"calc_rule IS NOT NULL AS derived FROM ({RULE_SET})"
+)
+JOURNAL_AS_TEXT = (
+    "SELECT line_id::VARCHAR AS line_id, voucher_no, line_item::VARCHAR AS line_item, unit, counterparty, debit::VARCHAR AS debit, "
+    "credit::VARCHAR AS credit, posting_date::VARCHAR AS posting_date, account, currency, memo, "
+    "strftime(loaded_at, '%Y-%m-%d %H:%M:%S') AS loaded_at FROM journal_lines"
+)
+SHEET_CATALOG = (
+    "SELECT path, sheet, min(sheet_pos)::INTEGER AS position, count(*) FILTER (row_no >= 1)::BIGINT AS rows, "
+    "coalesce(bool_or(row_no = 0 AND len(coalesce(merges, [])) > 0), false) AS has_merges FROM sheet_cells GROUP BY 1, 2"
+)
+
 # Query name → reference SQL, for the queries whose result SQL can state.
 ORACLES = {
     "normalized_blanks": NORMALIZED_BLANKS,
@@ -368,4 +457,19 @@ ORACLES = {
     "voucher_coverage": VOUCHER_COVERAGE,
     "late_journal_lines": LATE_JOURNAL_LINES,
     "duplicate_journal_lines": DUPLICATE_JOURNAL_LINES,
+    "annotated_platform_report": ANNOTATED_PLATFORM_REPORT,
+    "annotated_erp_report": ANNOTATED_ERP_REPORT,
+    "key_lists": KEY_LISTS,
+    "reconciliation_preview": RECONCILIATION_PREVIEW,
+    "field_difference_counts": FIELD_DIFFERENCE_COUNTS,
+    "reconciliation_by_company": RECONCILIATION_BY_COMPANY,
+    "category_crosswalk": CATEGORY_CROSSWALK,
+    "asset_keys": ASSET_KEYS,
+    "aligned_erp_fields": ALIGNED_ERP_FIELDS,
+    "formatted_amounts": FORMATTED_AMOUNTS,
+    "depreciation_magnitudes": DEPRECIATION_MAGNITUDES,
+    "rows_by_keys": ROWS_BY_KEYS,
+    "rule_comparisons": RULE_COMPARISONS,
+    "journal_as_text": JOURNAL_AS_TEXT,
+    "sheet_catalog": SHEET_CATALOG,
 }
