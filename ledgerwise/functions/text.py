@@ -11,10 +11,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# White space as Python's ``str.strip`` sees it: the Unicode White_Space
-# characters (tab, no-break space, U+3000 ...) plus the four ASCII separators.
-_WS = r"[\s\x1c-\x1f]"
-_EDGE_WS = rf"(?U)^{_WS}+|{_WS}+\z"
+# White space: the characters Python's ``str.strip`` removes – tab, line
+# feed, vertical tab, form feed, carriage return, the four ASCII separators
+# U+001C..U+001F, space, U+0085, no-break space, U+1680, U+2000..U+200A,
+# U+2028, U+2029, U+202F, U+205F and the ideographic space U+3000.
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # A plain decimal number: optional sign, digits, optional fraction.
 PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
@@ -37,8 +42,11 @@ def _col(c) -> Column:
 
 
 def strip_ws(c) -> Column:
-    """Remove leading and trailing Unicode white space; NULL stays NULL."""
-    return F.regexp_replace(_col(c), _EDGE_WS, "")
+    """Remove leading and trailing Unicode white space; NULL stays NULL.
+
+    A character-set trim, not a regular expression, so it stays cheap.
+    """
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def normalize_blank(c) -> Column:
@@ -46,9 +54,12 @@ def normalize_blank(c) -> Column:
     return F.coalesce(strip_ws(c), F.lit(""))
 
 
-def normalize_yes_no(c) -> Column:
-    """Canonical yes/no: 是/Y/y → 是, 否/N/n → 否, other text unchanged."""
-    b = normalize_blank(c)
+def normalize_yes_no(c, stripped: bool = False) -> Column:
+    """Canonical yes/no: 是/Y/y → 是, 否/N/n → 否, other text unchanged.
+
+    ``stripped`` says the input is already blank-normalised.
+    """
+    b = _col(c) if stripped else normalize_blank(c)
     return (
         F.when(b.isin(*YES_SPELLINGS), F.lit(YES))
         .when(b.isin(*NO_SPELLINGS), F.lit(NO))
@@ -56,10 +67,10 @@ def normalize_yes_no(c) -> Column:
     )
 
 
-def apply_aliases(c, aliases: dict[str, str] | None = None) -> Column:
+def apply_aliases(c, aliases: dict[str, str] | None = None, stripped: bool = False) -> Column:
     """Whole-value synonym replacement after stripping; NULL reads as ''."""
     aliases = METHOD_ALIASES if aliases is None else aliases
-    b = normalize_blank(c)
+    b = _col(c) if stripped else normalize_blank(c)
     if not aliases:
         return b
     pairs = []
@@ -68,13 +79,13 @@ def apply_aliases(c, aliases: dict[str, str] | None = None) -> Column:
     return F.coalesce(F.try_element_at(F.create_map(*pairs), b), b)
 
 
-def last_segment(c) -> Column:
+def last_segment(c, stripped: bool = False) -> Column:
     """Leaf of a hierarchical path.
 
     Text after the last backslash; if there is none, after the last dash;
     otherwise the whole value.  The result is stripped; NULL reads as ''.
     """
-    b = normalize_blank(c)
+    b = _col(c) if stripped else normalize_blank(c)
     leaf = (
         F.when(F.instr(b, "\\") > 0, F.substring_index(b, "\\", -1))
         .when(F.instr(b, "-") > 0, F.substring_index(b, "-", -1))
@@ -93,46 +104,59 @@ def _pad2(part: Column) -> Column:
     )
 
 
-def normalize_date(c) -> Column:
-    """One ``YYYY-MM-DD`` spelling of a date held as text.
+def drop_time(b: Column) -> Column:
+    """A stripped date text without a trailing time of day (hh:mm:ss)."""
+    return F.when(
+        F.instr(b, ":") > 0, F.regexp_replace(b, r"(?U)\s+[0-9]{1,2}:[0-9]{2}:[0-9]{2}\z", "")
+    ).otherwise(b)
 
-    A trailing time of day is dropped.  If exactly eight digits remain when
-    other characters are ignored, they are read as ``YYYYMMDD``; otherwise a
-    value of three dash-separated parts gets its month and day padded to two
-    digits; otherwise the value is kept.  There is no calendar check.  NULL
-    reads as ''.
-    """
-    b = normalize_blank(c)
-    no_time = F.regexp_replace(b, r"(?U)\s+[0-9]{1,2}:[0-9]{2}:[0-9]{2}\z", "")
-    digits = F.regexp_replace(no_time, r"(?U)\D", "")
-    parts = F.split(no_time, "-")
+
+def date_from_text(t: Column) -> Column:
+    """``YYYY-MM-DD`` from a stripped date text without time of day."""
+    digits = F.regexp_replace(t, r"\P{Nd}", "")
+    parts = F.split(t, "-")
     year = F.element_at(parts, 1)
     month = F.element_at(parts, 2)
     day = F.element_at(parts, 3)
-    dashed_ok = (
-        (F.size(parts) == 3)
-        & month.rlike("^[0-9]+$")
-        & day.rlike("^[0-9]+$")
-    )
-    return (
+    dashed_ok = (F.size(parts) == 3) & month.rlike("^[0-9]+$") & day.rlike("^[0-9]+$")
+    general = (
         F.when(
             F.length(digits) == 8,
             F.concat_ws("-", F.substring(digits, 1, 4), F.substring(digits, 5, 2), F.substring(digits, 7, 2)),
         )
         .when(dashed_ok, F.concat_ws("-", year, _pad2(month), _pad2(day)))
-        .otherwise(no_time)
+        .otherwise(t)
+    )
+    # Fast paths for the two common spellings skip the general rules.
+    return (
+        F.when(t.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), t)
+        .when(t.rlike("^[0-9]{8}$"), F.concat_ws("-", F.substring(t, 1, 4), F.substring(t, 5, 2), F.substring(t, 7, 2)))
+        .otherwise(general)
     )
 
 
+def normalize_date(c, stripped: bool = False) -> Column:
+    """One ``YYYY-MM-DD`` spelling of a date held as text.
+
+    A trailing time of day is dropped.  If exactly eight digits remain when
+    other characters are ignored, they are read as ``YYYYMMDD``; otherwise a
+    value of three dash-separated parts gets its month and day padded to two
+    digits; otherwise the value is kept.  There is no calendar check.  NULL
+    reads as ''.
+    """
+    b = _col(c) if stripped else normalize_blank(c)
+    return date_from_text(drop_time(b))
+
+
 def is_number(c) -> Column:
     """True when the stripped text is blank or a plain decimal number."""
     b = normalize_blank(c)
     return (b == "") | b.rlike(PLAIN_NUMBER)
 
 
-def to_number(c) -> Column:
+def to_number(c, stripped: bool = False) -> Column:
     """Decimal value of the stripped text, '' counting as 0; NULL for junk."""
-    b = normalize_blank(c)
+    b = _col(c) if stripped else normalize_blank(c)
     return (
         F.when(b == "", F.lit(0).cast(NUMBER_TYPE))
         .when(b.rlike(PLAIN_NUMBER), b.try_cast(NUMBER_TYPE))

@@ -38,8 +38,8 @@ def family(c: R.Comparison) -> str:
     return EQUALITY
 
 
-def _numeric_value(c: R.Comparison, v: Column) -> Column:
-    x = T.to_number(v)
+def _numeric_value(c: R.Comparison, b: Column) -> Column:
+    x = T.to_number(b, stripped=True)
     if c.kind == R.MAGNITUDE:
         x = F.abs(x)
     if c.digits is not None:
@@ -47,28 +47,35 @@ def _numeric_value(c: R.Comparison, v: Column) -> Column:
     return x
 
 
-def left_values(c: R.Comparison, v: Column, mapped: Column | None = None, allowed: Column | None = None) -> dict[str, Column]:
+def needs_date_stage(c: R.Comparison) -> bool:
+    return c.kind == R.DATE
+
+
+def left_values(c: R.Comparison, v: Column, b: Column | None = None, mapped: Column | None = None,
+                allowed: Column | None = None, t: Column | None = None) -> dict[str, Column]:
     """Compared text ``c``, number ``n`` and allowed set ``a`` of a left value.
 
-    ``mapped`` is the looked-up code for the category and enum kinds;
-    ``allowed`` the allowed flag array for the allowed-set kind.
+    ``b`` is the blank-normalised value when already computed, ``t`` the
+    stripped date text without time of day; ``mapped`` is the looked-up code
+    for the category and enum kinds and ``allowed`` the allowed flag array
+    for the allowed-set kind.
     """
-    b = T.normalize_blank(v)
+    b = T.normalize_blank(v) if b is None else b
     k = c.kind
     out: dict[str, Column] = {}
     if k in R.NUMERIC_KINDS:
         out["c"] = b
-        out["n"] = _numeric_value(c, v)
+        out["n"] = _numeric_value(c, b)
     elif k == R.DATE:
-        out["c"] = T.normalize_date(v)
+        out["c"] = T.date_from_text(T.drop_time(b) if t is None else t)
     elif k == R.TEXT:
         out["c"] = F.lower(b) if c.ignore_case else b
     elif k == R.YES_NO:
-        out["c"] = T.normalize_yes_no(v)
+        out["c"] = T.normalize_yes_no(b, stripped=True)
     elif k == R.ALIAS:
         out["c"] = b
     elif k == R.PATH_LEAF:
-        out["c"] = T.last_segment(v)
+        out["c"] = T.last_segment(b, stripped=True)
     elif k == R.CATEGORY_PREFIX:
         out["c"] = F.substring(F.coalesce(mapped, b), 1, 2)
     elif k == R.ENUM:
@@ -81,24 +88,24 @@ def left_values(c: R.Comparison, v: Column, mapped: Column | None = None, allowe
     return out
 
 
-def right_values(c: R.Comparison, v: Column) -> dict[str, Column]:
+def right_values(c: R.Comparison, v: Column, b: Column | None = None, t: Column | None = None) -> dict[str, Column]:
     """Compared text ``c``, number ``n`` and flag pieces ``p`` of a right value."""
-    b = T.normalize_blank(v)
+    b = T.normalize_blank(v) if b is None else b
     k = c.kind
     out: dict[str, Column] = {}
     if k in R.NUMERIC_KINDS:
         out["c"] = b
-        out["n"] = _numeric_value(c, v)
+        out["n"] = _numeric_value(c, b)
     elif k == R.DATE:
-        out["c"] = T.normalize_date(v)
+        out["c"] = T.date_from_text(T.drop_time(b) if t is None else t)
     elif k == R.TEXT:
         out["c"] = F.lower(b) if c.ignore_case else b
     elif k == R.YES_NO:
-        out["c"] = T.normalize_yes_no(v)
+        out["c"] = T.normalize_yes_no(b, stripped=True)
     elif k == R.ALIAS:
-        out["c"] = T.apply_aliases(v, dict(c.aliases) if c.aliases is not None else None)
+        out["c"] = T.apply_aliases(b, dict(c.aliases) if c.aliases is not None else None, stripped=True)
     elif k == R.PATH_LEAF:
-        out["c"] = T.last_segment(v)
+        out["c"] = T.last_segment(b, stripped=True)
     elif k == R.CATEGORY_PREFIX:
         out["c"] = F.substring(b, 1, 2)
     elif k == R.ENUM:

@@ -34,6 +34,7 @@ from ledgerwise.functions.derive import check_columns, derivation_column
 from ledgerwise.operators import compare as C
 from ledgerwise.operators import rules as R
 from ledgerwise.operators.lookups import bounded_broadcast
+from ledgerwise.session import spread
 
 ONLY_LEFT = "only_left"
 ONLY_RIGHT = "only_right"
@@ -153,31 +154,50 @@ class Reconciliation:
 
     def _project(self, side: str) -> DataFrame:
         if side == "left":
-            src, ids = self._with_lookups(self.left), self.left_ids
+            src, ids = self._with_lookups(spread(self.left)), self.left_ids
         else:
-            src, ids = self.right, self.right_ids
+            src, ids = spread(self.right), self.right_ids
         parts = _key_parts(self.rules, side, self.key_ignore_case)
         valid = F.lit(True)
         for p in parts:
             valid = valid & p.isNotNull() & (p != "")
-        cols = [F.col(c).alias(f"_id{j}") for j, c in enumerate(ids)]
-        cols += [p.alias(k) for p, k in zip(parts, self.key_cols)]
-        cols += [_display_key(parts).alias("_key"), F.coalesce(valid, F.lit(False)).alias("_valid")]
+        base = [F.col(f"_id{j}") for j in range(len(ids))] + [F.col(k) for k in self.key_cols] + [F.col("_key"), F.col("_valid")]
+        # Stage 1: raw value and its stripped form, once per field.
+        first = [F.col(c).alias(f"_id{j}") for j, c in enumerate(ids)]
+        first += [p.alias(k) for p, k in zip(parts, self.key_cols)]
+        first += [_display_key(parts).alias("_key"), F.coalesce(valid, F.lit(False)).alias("_valid")]
         for i, r in enumerate(self.fields):
-            comp = r.comparison
             if side == "left":
                 v = F.col(r.left_field)
-                mapped = F.col(f"_map{i}") if comp.kind in (R.CATEGORY_PREFIX, R.ENUM, R.ALLOWED_SET) else None
-                vals = C.left_values(comp, v, mapped=mapped if comp.kind != R.ALLOWED_SET else None,
-                                     allowed=mapped if comp.kind == R.ALLOWED_SET else None)
             else:
                 d = r.derivation
                 v = derivation_column(d) if d is not None else F.col(r.right_field)
-                vals = C.right_values(comp, v)
-            cols.append(v.cast("string").alias(f"_v{i}"))
+            first += [v.cast("string").alias(f"_v{i}"), T.normalize_blank(v.cast("string")).alias(f"_b{i}")]
+            if side == "left" and r.comparison.kind in (R.CATEGORY_PREFIX, R.ENUM, R.ALLOWED_SET):
+                first.append(F.col(f"_map{i}"))
+        staged = src.select(*first)
+        # Stage 2: dates lose their time of day.
+        second = base + [F.col(f"_v{i}") for i in range(len(self.fields))] + [F.col(f"_b{i}") for i in range(len(self.fields))]
+        second += [F.col(f"_map{i}") for i, r in enumerate(self.fields)
+                   if side == "left" and r.comparison.kind in (R.CATEGORY_PREFIX, R.ENUM, R.ALLOWED_SET)]
+        second += [T.drop_time(F.col(f"_b{i}")).alias(f"_t{i}") for i, r in enumerate(self.fields) if C.needs_date_stage(r.comparison)]
+        staged = staged.select(*second)
+        # Stage 3: the compared values.
+        cols = list(base)
+        for i, r in enumerate(self.fields):
+            comp = r.comparison
+            v, b = F.col(f"_v{i}"), F.col(f"_b{i}")
+            t = F.col(f"_t{i}") if C.needs_date_stage(comp) else None
+            if side == "left":
+                mapped = F.col(f"_map{i}") if comp.kind in (R.CATEGORY_PREFIX, R.ENUM, R.ALLOWED_SET) else None
+                vals = C.left_values(comp, v, b, mapped=mapped if comp.kind != R.ALLOWED_SET else None,
+                                     allowed=mapped if comp.kind == R.ALLOWED_SET else None, t=t)
+            else:
+                vals = C.right_values(comp, v, b, t=t)
+            cols.append(v)
             for tag, expr in vals.items():
                 cols.append(expr.alias(f"_{tag}{i}"))
-        return src.select(*cols)
+        return staged.select(*cols)
 
     @cached_property
     def left_rows(self) -> DataFrame:
@@ -265,28 +285,52 @@ class Reconciliation:
             )
         return self.right_rows.filter("_valid").groupBy(*self.key_cols).agg(*aggs)
 
-    @cached_property
-    def left_summary(self) -> DataFrame:
-        """One row per valid left key with row counts and, per rule, whether any
-        pair differs and the smallest left part of a differing pair's message."""
-        l = self.left_rows.filter("_valid")
-        joined = l.join(self.right_summary, self.key_cols, "left")
-        aggs = [F.count(F.lit(1)).alias("left_rows"), F.max("_rrows").alias("right_rows"), F.first("_key").alias("_key")]
+    def _partner_flags(self) -> list[Column]:
+        """Per field rule: does this left row differ from some right row of its key?"""
+        flags = []
         for i, r in enumerate(self.fields):
             comp = r.comparison
             fam = C.family(comp)
             lc = F.col(f"_c{i}")
             ln = F.col(f"_n{i}") if fam == C.NUMERIC else None
             la = F.col(f"_a{i}") if fam == C.SET else None
-            hp = F.col("_rrows").isNotNull() & C.has_partner(comp, i, lc, ln, la)
-            aggs.append(F.bool_or(hp).alias(f"_d{i}"))
+            flags.append(F.col("_rrows").isNotNull() & C.has_partner(comp, i, lc, ln, la))
+        return flags
+
+    @cached_property
+    def left_summary(self) -> DataFrame:
+        """One row per valid left key: row counts and, per rule, whether any
+        pair differs.  Only counts and booleans are aggregated, so this runs as
+        a hash aggregate."""
+        l = self.left_rows.filter("_valid")
+        joined = l.join(self.right_summary, self.key_cols, "left")
+        aggs = [F.count(F.lit(1)).alias("left_rows"), F.max("_rrows").alias("right_rows")]
+        aggs += [F.bool_or(hp).alias(f"_d{i}") for i, hp in enumerate(self._partner_flags())]
+        return joined.groupBy(*self.key_cols).agg(*aggs)
+
+    @cached_property
+    def left_heads(self) -> DataFrame:
+        """Per valid key with a difference: for each rule, the smallest left
+        part of a differing pair's message (with the values it came from)."""
+        l = self.left_rows.filter("_valid")
+        joined = l.join(self.right_summary, self.key_cols, "inner")
+        aggs = []
+        for i, (r, hp) in enumerate(zip(self.fields, self._partner_flags())):
+            fam = C.family(r.comparison)
+            lc = F.col(f"_c{i}")
             fields = [F.concat(lc, F.lit(T.MESSAGE_RIGHT)).alias("u"), lc.alias("c")]
             if fam == C.NUMERIC:
-                fields.append(ln.alias("n"))
+                fields.append(F.col(f"_n{i}").alias("n"))
             if fam == C.SET:
-                fields.append(la.alias("a"))
+                fields.append(F.col(f"_a{i}").alias("a"))
             aggs.append(F.min(F.when(hp, F.struct(*fields))).alias(f"_u{i}"))
-        return joined.groupBy(*self.key_cols).agg(*aggs)
+        if not aggs:
+            return joined.select(*self.key_cols).distinct()
+        heads = joined.groupBy(*self.key_cols).agg(*aggs)
+        any_head = F.lit(False)
+        for i in range(len(self.fields)):
+            any_head = any_head | F.col(f"_u{i}").isNotNull()
+        return heads.filter(any_head)
 
     def key_status(self, with_flags: bool = False, valid_only: bool = False) -> DataFrame:
         """Per-key result: one row per distinct valid key found on either side,
@@ -310,7 +354,7 @@ class Reconciliation:
             .otherwise(F.lit(EQUAL))
         )
         parts = [F.col(k) for k in self.key_cols]
-        key = F.coalesce(F.col("_key"), _display_key(parts))
+        key = _display_key(parts)
         cols = [key.alias("match_key"), lrows.alias("left_rows"), rrows.alias("right_rows"), status.alias("status"),
                 ndiff.cast("int").alias("differing_fields")]
         if with_flags:
@@ -375,11 +419,7 @@ class Reconciliation:
         smallest right value that differs from that left value.
         """
         n = len(self.fields)
-        ls = self.left_summary
-        any_diff = F.lit(False)
-        for i in range(n):
-            any_diff = any_diff | F.coalesce(F.col(f"_d{i}"), F.lit(False))
-        heads = ls.filter(any_diff).select(*self.key_cols, *[F.col(f"_u{i}").alias(f"_h{i}") for i in range(n)])
+        heads = self.left_heads.select(*self.key_cols, *[F.col(f"_u{i}").alias(f"_h{i}") for i in range(n)])
         r = self.right_rows.filter("_valid")
         joined = r.join(heads, self.key_cols, "inner")
         aggs = []

@@ -69,3 +69,19 @@ def local_path(path: str) -> str:
 
 def makedirs(path: str) -> None:
     os.makedirs(local_path(path), exist_ok=True)
+
+
+def spread(df, min_partitions: int | None = None):
+    """Spread an input that arrives in too few partitions over all cores.
+
+    A large table stored as a few unsplittable files (one row group each)
+    scans in a handful of tasks, and every per-row expression after the scan
+    would run there too.  Such an input is shuffled round-robin to the default
+    parallelism; an input already split into enough scan tasks, as a
+    multi-file table on a cluster is, passes through untouched.
+    """
+    spark = df.sparkSession
+    target = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
