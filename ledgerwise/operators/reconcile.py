@@ -409,6 +409,30 @@ class Reconciliation:
             equal.cast("long").alias("equal"), ratio.alias("diff_ratio"),
         )
 
+    def conflicting_copies(self, side: str) -> DataFrame:
+        """Keys repeated within one side whose copies disagree in a field.
+
+        Copies are compared on the rule's compared value (numbers by value, so
+        '100' and '100.0' agree).  One row per (key, field) with the number of
+        copies; min/max per key decide, so no copies are paired.
+        """
+        rows = (self.left_rows if side == "left" else self.right_rows).filter("_valid")
+        aggs = [F.count(F.lit(1)).alias("copies")]
+        for i, r in enumerate(self.fields):
+            canon = F.col(f"_c{i}")
+            if C.family(r.comparison) == C.NUMERIC:
+                canon = F.coalesce(F.col(f"_n{i}").cast("string"), canon)
+            aggs += [F.min(canon).alias(f"_lo{i}"), F.max(canon).alias(f"_hi{i}")]
+        per_key = rows.groupBy(*self.key_cols).agg(*aggs).filter("copies > 1")
+        items = [F.struct(F.lit(r.left_field).alias("field"), (F.col(f"_lo{i}") != F.col(f"_hi{i}")).alias("d"))
+                 for i, r in enumerate(self.fields)]
+        key = _display_key([F.col(k) for k in self.key_cols])
+        if not items:
+            return per_key.select(F.lit(side).alias("side"), key.alias("match_key"), F.lit("").alias("field"),
+                                  F.col("copies").cast("long")).limit(0)
+        out = per_key.select(key.alias("match_key"), "copies", F.inline(F.filter(F.array(*items), lambda x: x["d"])))
+        return out.select(F.lit(side).alias("side"), "match_key", "field", F.col("copies").cast("long"))
+
     # ------------------------------------------------------------- messages
     def key_messages(self) -> DataFrame:
         """Per valid key with a difference: ``_m<i>``, the smallest report

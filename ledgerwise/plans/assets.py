@@ -337,6 +337,13 @@ def rows_by_keys(spark: SparkSession, folder: str) -> DataFrame:
     return K.rows_with_keys(_left(spark, folder), left_key(), diff, ["match_key"])
 
 
+def conflicting_asset_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Asset keys repeated within one ledger whose copies disagree in a
+    compared field of the rule sheet (re-exports that changed), per side."""
+    rec = reconciliation(spark, folder)
+    return rec.conflicting_copies("left").unionByName(rec.conflicting_copies("right"))
+
+
 def _statuses_valid(rec: Reconciliation) -> DataFrame:
     return rec.key_status(valid_only=True)
 

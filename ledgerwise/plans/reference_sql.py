@@ -408,6 +408,32 @@ SHEET_CATALOG = (
     "coalesce(bool_or(row_no = 0 AND len(coalesce(merges, [])) > 0), false) AS has_merges FROM sheet_cells GROUP BY 1, 2"
 )
 
+
+def _copies(side: str) -> str:
+    table = "platform_assets" if side == "left" else "erp_assets"
+    key = "t.orig_asset_code" if side == "left" else "(t.company_code || t.asset_no)"
+    alias_ = "l" if side == "left" else "r"
+    per_field = []
+    for f, rv, lc, rc, _ in FIELD_RULES:
+        val = lc if side == "left" else rc
+        if f in ("end_cost", "end_accum_dep", "end_net_value", "expected_life"):
+            raw = f"{alias_}.{f}" if side == "left" else rv
+            n = num(raw)
+            if f == "end_accum_dep":
+                n = f"abs({n})"
+            val = f"coalesce(CAST({n} AS VARCHAR), {blank(raw)})"
+        per_field.append(f"SELECT '{f}' AS field, k, {val} AS v FROM x {alias_}")
+    return (
+        f"WITH cmap AS ({CATEGORY_MAP}), x AS (SELECT t.*, {key} AS k FROM {table} t WHERE {key} <> ''), "
+        f"c AS (SELECT k, count(*) AS copies FROM x GROUP BY k HAVING count(*) > 1), "
+        f"v AS ({' UNION ALL '.join(per_field)}) "
+        f"SELECT '{side}' AS side, v.k AS match_key, v.field, any_value(c.copies)::BIGINT AS copies FROM v JOIN c ON c.k = v.k "
+        "GROUP BY v.k, v.field HAVING count(DISTINCT v.v) > 1"
+    )
+
+
+CONFLICTING_ASSET_COPIES = f"SELECT * FROM ({_copies('left')}) UNION ALL SELECT * FROM ({_copies('right')})"
+
 # Query name → reference SQL, for the queries whose result SQL can state.
 ORACLES = {
     "normalized_blanks": NORMALIZED_BLANKS,
@@ -472,4 +498,5 @@ ORACLES = {
     "rule_comparisons": RULE_COMPARISONS,
     "journal_as_text": JOURNAL_AS_TEXT,
     "sheet_catalog": SHEET_CATALOG,
+    "conflicting_asset_copies": CONFLICTING_ASSET_COPIES,
 }
