@@ -135,21 +135,56 @@ def pair_differs(c: R.Comparison, lc: Column, rc: Column, ln: Column | None = No
     return text_diff
 
 
-def right_aggregates(c: R.Comparison, i: int, rc: Column, rn: Column | None = None, rp: Column | None = None) -> list[Column]:
-    """Per-key summaries of the right values that decide whether any pair differs."""
-    aggs = [F.min(rc).alias(f"_rmin{i}"), F.max(rc).alias(f"_rmax{i}")]
+def side_aggregates(c: R.Comparison, i: int, vc: Column, vn: Column | None = None, vp: Column | None = None,
+                    prefix: str = "_r") -> list[Column]:
+    """Per-key summaries of one side's values that decide whether any pair
+    differs: min/max of compared text and, for numbers, the count of
+    non-numbers, min/max of the numbers and min/max text of the non-numbers."""
+    p = prefix
+    aggs = [F.min(vc).alias(f"{p}min{i}"), F.max(vc).alias(f"{p}max{i}")]
     fam = family(c)
     if fam == NUMERIC:
+        nn = vn.isNull()
         aggs += [
-            F.count_if(rn.isNull()).alias(f"_rnn{i}"),
-            F.min(rn).alias(f"_rlo{i}"),
-            F.max(rn).alias(f"_rhi{i}"),
+            F.count_if(nn).alias(f"{p}nn{i}"),
+            F.count_if(~nn).alias(f"{p}num{i}"),
+            F.min(vn).alias(f"{p}lo{i}"),
+            F.max(vn).alias(f"{p}hi{i}"),
+            F.min(F.when(nn, vc)).alias(f"{p}tlo{i}"),
+            F.max(F.when(nn, vc)).alias(f"{p}thi{i}"),
         ]
     elif fam == SET:
-        aggs.append(F.array_distinct(F.flatten(F.collect_set(rp))).alias(f"_rps{i}"))
+        aggs.append(F.array_distinct(F.flatten(F.collect_set(vp))).alias(f"{p}ps{i}"))
     return aggs
 
 
+def right_aggregates(c: R.Comparison, i: int, rc: Column, rn: Column | None = None, rp: Column | None = None) -> list[Column]:
+    """Per-key summaries of the right values (see :func:`side_aggregates`)."""
+    return side_aggregates(c, i, rc, rn, rp, prefix="_r")
+
+
+def any_pair_differs(c: R.Comparison, i: int) -> Column:
+    """True when some left value and some right value of a key differ,
+    decided from both sides' :func:`side_aggregates` (prefixes ``_l``, ``_r``).
+
+    Equality kinds differ unless every compared text on both sides is the
+    same.  Numbers differ when the widest numeric gap exceeds the tolerance,
+    when a non-number meets a number, or when the non-numbers' texts are not
+    all one text.
+    """
+    def col(p, n):
+        return F.col(f"{p}{n}{i}")
+
+    same_text = (col("_l", "min") == col("_l", "max")) & (col("_l", "max") == col("_r", "min")) & (col("_r", "min") == col("_r", "max"))
+    if family(c) != NUMERIC:
+        return ~same_text
+    tol = _tol(c)
+    lnum, rnum, lnn, rnn = col("_l", "num") > 0, col("_r", "num") > 0, col("_l", "nn") > 0, col("_r", "nn") > 0
+    gap = F.coalesce((col("_r", "hi") - col("_l", "lo") > tol) | (col("_l", "hi") - col("_r", "lo") > tol), F.lit(False))
+    texts_same = (col("_l", "tlo") == col("_l", "thi")) & (col("_l", "thi") == col("_r", "tlo")) & (col("_r", "tlo") == col("_r", "thi"))
+    return (lnum & rnum & gap) | (lnn & rnum) | (rnn & lnum) | (lnn & rnn & ~F.coalesce(texts_same, F.lit(False)))
+
+
 def has_partner(c: R.Comparison, i: int, lc: Column, ln: Column | None = None, la: Column | None = None) -> Column:
     """True when this left value differs from at least one right value of its key.
 

@@ -108,7 +108,8 @@ class Reconciliation:
 
     def __init__(self, left: DataFrame, right: DataFrame, rules: R.RuleSet, lookups: Lookups | None = None,
                  left_ids: tuple[str, ...] = ("src_file", "src_row"),
-                 right_ids: tuple[str, ...] = ("src_file", "src_row"), key_ignore_case: bool = False):
+                 right_ids: tuple[str, ...] = ("src_file", "src_row"), key_ignore_case: bool = False,
+                 hot_key_rows: int = 1_000_000):
         if not rules.keys:
             raise R.RuleError("the rule set has no key rule")
         missing = missing_columns(rules, left.columns, right.columns)
@@ -128,6 +129,7 @@ class Reconciliation:
         self.left_ids = tuple(left_ids)
         self.right_ids = tuple(right_ids)
         self.key_ignore_case = key_ignore_case
+        self.hot_key_rows = hot_key_rows
         self.nkeys = len(rules.keys)
         self.key_cols = [f"_k{j}" for j in range(self.nkeys)]
 
@@ -300,20 +302,62 @@ class Reconciliation:
     @cached_property
     def left_summary(self) -> DataFrame:
         """One row per valid left key: row counts and, per rule, whether any
-        pair differs.  Only counts and booleans are aggregated, so this runs as
-        a hash aggregate."""
+        pair of its rows differs.
+
+        Both sides are summarised per key (map-side partial aggregation) and
+        the two summaries meet one-to-one, so neither side's rows are shuffled
+        unaggregated and a key holding a third of all rows costs no more than
+        any other.  Rules of the allowed-set kind need each left value tested
+        against the right flags, so with such a rule the left rows are joined
+        to the right summary instead.
+        """
         l = self.left_rows.filter("_valid")
-        joined = l.join(self.right_summary, self.key_cols, "left")
-        aggs = [F.count(F.lit(1)).alias("left_rows"), F.max("_rrows").alias("right_rows")]
-        aggs += [F.bool_or(hp).alias(f"_d{i}") for i, hp in enumerate(self._partner_flags())]
-        return joined.groupBy(*self.key_cols).agg(*aggs)
+        if any(C.family(r.comparison) == C.SET for r in self.fields):
+            joined = l.join(self.right_summary, self.key_cols, "left")
+            aggs = [F.count(F.lit(1)).alias("left_rows"), F.max("_rrows").alias("right_rows")]
+            aggs += [F.bool_or(hp).alias(f"_d{i}") for i, hp in enumerate(self._partner_flags())]
+            return joined.groupBy(*self.key_cols).agg(*aggs)
+        aggs = [F.count(F.lit(1)).alias("left_rows")]
+        for i, r in enumerate(self.fields):
+            comp = r.comparison
+            fam = C.family(comp)
+            aggs += C.side_aggregates(comp, i, F.col(f"_c{i}"), F.col(f"_n{i}") if fam == C.NUMERIC else None, prefix="_l")
+        left_keys = l.groupBy(*self.key_cols).agg(*aggs)
+        joined = left_keys.join(self.right_summary, self.key_cols, "left")
+        flags = [F.col("_rrows").isNotNull() & C.any_pair_differs(r.comparison, i) for i, r in enumerate(self.fields)]
+        return joined.select(*self.key_cols, "left_rows", F.col("_rrows").alias("right_rows"),
+                             *[F.coalesce(f, F.lit(False)).alias(f"_d{i}") for i, f in enumerate(flags)])
+
+    def _rows_to_key_rows(self, rows: DataFrame, per_key: DataFrame, counts: DataFrame, count_col: str,
+                          salt_cols: list[str]) -> DataFrame:
+        """Inner join of ``rows`` to ``per_key`` (one row per key) on the key.
+
+        Keys with more than ``hot_key_rows`` rows are salted: their rows are
+        spread over ``ceil(rows / hot_key_rows)`` buckets by a hash of
+        ``salt_cols`` and their ``per_key`` row is repeated once per bucket, so
+        one hot key is processed by many tasks.  The hot keys number at most
+        ``total rows / hot_key_rows``; that bound is checked before they are
+        broadcast.
+        """
+        t = self.hot_key_rows
+        hot = counts.filter(F.col(count_col) > t).select(
+            *self.key_cols, F.ceil(F.col(count_col) / F.lit(t)).cast("int").alias("_buckets"))
+        hot = bounded_broadcast(hot)
+        salted = rows.join(hot, self.key_cols, "left").withColumn(
+            "_salt", F.when(F.col("_buckets").isNull(), F.lit(0))
+            .otherwise(F.pmod(F.xxhash64(*[F.col(c) for c in salt_cols]), F.col("_buckets")).cast("int"))).drop("_buckets")
+        repeated = per_key.join(hot, self.key_cols, "left").withColumn(
+            "_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_buckets"), F.lit(1)) - 1))).drop("_buckets")
+        return salted.join(repeated, self.key_cols + ["_salt"], "inner")
 
     @cached_property
     def left_heads(self) -> DataFrame:
         """Per valid key with a difference: for each rule, the smallest left
         part of a differing pair's message (with the values it came from)."""
         l = self.left_rows.filter("_valid")
-        joined = l.join(self.right_summary, self.key_cols, "inner")
+        counts = self.left_summary.select(*self.key_cols, "left_rows")
+        ids = [f"_id{j}" for j in range(len(self.left_ids))]
+        joined = self._rows_to_key_rows(l, self.right_summary, counts, "left_rows", ids)
         aggs = []
         for i, (r, hp) in enumerate(zip(self.fields, self._partner_flags())):
             fam = C.family(r.comparison)
@@ -445,7 +489,9 @@ class Reconciliation:
         n = len(self.fields)
         heads = self.left_heads.select(*self.key_cols, *[F.col(f"_u{i}").alias(f"_h{i}") for i in range(n)])
         r = self.right_rows.filter("_valid")
-        joined = r.join(heads, self.key_cols, "inner")
+        counts = self.right_summary.select(*self.key_cols, "_rrows")
+        ids = [f"_id{j}" for j in range(len(self.right_ids))]
+        joined = self._rows_to_key_rows(r, heads, counts, "_rrows", ids)
         aggs = []
         for i, rule in enumerate(self.fields):
             comp = rule.comparison
@@ -471,7 +517,8 @@ class Reconciliation:
         """Per left row and differing field of its key: the report message."""
         km = self.key_messages()
         l = self.left_rows.filter("_valid").select(*self.key_cols, *[F.col(f"_id{j}").alias(n) for j, n in enumerate(ids)])
-        joined = l.join(km, self.key_cols, "inner")
+        counts = self.left_summary.select(*self.key_cols, "left_rows")
+        joined = self._rows_to_key_rows(l, km, counts, "left_rows", list(ids))
         items = [F.struct(F.lit(r.left_field).alias("field"), F.col(f"_m{i}").alias("message")) for i, r in enumerate(self.fields)]
         if not items:
             return joined.select(*ids, F.lit(None).cast("string").alias("field"), F.lit(None).cast("string").alias("message")).limit(0)
@@ -480,30 +527,37 @@ class Reconciliation:
     def annotate(self, side: str = "left", labels: dict[str, str] | None = None, status_column: str = "compare_result",
                  suffix: str = "_diff") -> DataFrame:
         """Every row of one ledger, unchanged and in order, then its status
-        label and one detail column per field rule (in rule order)."""
+        label and one detail column per field rule (in rule order).
+
+        Each row meets its key's status and messages in one join; hot keys
+        are salted as in the message search.
+        """
         labels = labels or (LEFT_LABELS if side == "left" else RIGHT_LABELS)
         src = self.left if side == "left" else self.right
+        ids = list(self.left_ids if side == "left" else self.right_ids)
         one_sided = ONLY_LEFT if side == "left" else ONLY_RIGHT
         parts = _key_parts(self.rules, side, self.key_ignore_case)
         valid = F.lit(True)
         for p in parts:
             valid = valid & p.isNotNull() & (p != "")
-        keyed = src.select("*", *[p.alias(f"_ak{j}") for j, p in enumerate(parts)], F.coalesce(valid, F.lit(False)).alias("_avalid"))
+        keyed = src.select("*", *[p.alias(k) for p, k in zip(parts, self.key_cols)], F.coalesce(valid, F.lit(False)).alias("_avalid"))
         st = self.key_status(with_flags=True, valid_only=True)
-        per_key = st.select(*[F.col(k).alias(f"_sk{j}") for j, k in enumerate(self.key_cols)], F.col("status").alias("_st"))
-        km = self.key_messages().select(*[F.col(k).alias(f"_mk{j}") for j, k in enumerate(self.key_cols)],
-                                        *[F.col(f"_m{i}") for i in range(len(self.fields))])
-        cond = [F.col(f"_ak{j}") == F.col(f"_sk{j}") for j in range(self.nkeys)]
-        with_status = keyed.join(per_key, _and(cond), "left")
-        cond2 = [F.col(f"_ak{j}") == F.col(f"_mk{j}") for j in range(self.nkeys)]
-        with_msg = with_status.join(km, _and(cond2), "left")
+        n = len(self.fields)
+        per_key = st.select(*self.key_cols, F.col("status").alias("_st"),
+                            F.col("left_rows" if side == "left" else "right_rows").alias("_rows"))
+        km = self.key_messages().select(*self.key_cols, *[F.col(f"_m{i}") for i in range(n)])
+        per_key = per_key.join(km, self.key_cols, "left")
+        matched = self._rows_to_key_rows(keyed.filter("_avalid"), per_key.drop("_rows"), per_key, "_rows", ids)
+        unmatched_cols = [F.lit(None).cast("string").alias("_st")] + [F.lit(None).cast("string").alias(f"_m{i}") for i in range(n)]
+        rest = keyed.filter(~F.col("_avalid")).select("*", *unmatched_cols)
+        both = matched.drop("_salt").unionByName(rest)
         label_map = F.create_map(*[x for k, v in labels.items() for x in (F.lit(k), F.lit(v))])
         status = F.when(~F.col("_avalid"), F.lit(labels[one_sided])).otherwise(
             F.coalesce(label_map[F.col("_st")], F.lit(labels[one_sided])))
         details = []
         for i, r in enumerate(self.fields):
             details.append(F.when(F.col("_st") == DIFFERENT, F.coalesce(F.col(f"_m{i}"), F.lit(""))).otherwise(F.lit("")).alias(f"{r.left_field}{suffix}"))
-        return with_msg.select(*[F.col(f"`{c}`") for c in src.columns], status.alias(status_column), *details)
+        return both.select(*[F.col(f"`{c}`") for c in src.columns], status.alias(status_column), *details)
 
 
 def _and(conds: list[Column]) -> Column:

@@ -157,20 +157,20 @@ def brute_force(left, right):
     return out
 
 
-def reconcile(spark, left, right, partitions=None):
+def reconcile(spark, left, right, partitions=None, hot_key_rows=1_000_000):
     l = spark.createDataFrame(left, LEFT_SCHEMA)
     r = spark.createDataFrame(right, RIGHT_SCHEMA)
     if partitions:
         l, r = l.repartition(partitions), r.repartition(partitions)
     cmap = spark.createDataFrame(list(CATEGORY_MAP.items()), "name string, code string")
-    return Reconciliation(l, r, rule_set(), Lookups(categories=cmap), ("id",), ("id",))
+    return Reconciliation(l, r, rule_set(), Lookups(categories=cmap), ("id",), ("id",), hot_key_rows=hot_key_rows)
 
 
-@pytest.mark.parametrize("seed", [1, 2, 3])
-def test_status_and_messages_match_brute_force(spark, seed):
+@pytest.mark.parametrize("seed,hot_key_rows", [(1, 1_000_000), (2, 1_000_000), (3, 1_000_000), (4, 4)])
+def test_status_and_messages_match_brute_force(spark, seed, hot_key_rows):
     left, right = make_ledgers(seed)
     want = brute_force(left, right)
-    rec = reconcile(spark, left, right)
+    rec = reconcile(spark, left, right, hot_key_rows=hot_key_rows)
     got = {r.match_key: (r.left_rows, r.right_rows, r.status, r.differing_fields)
            for r in rec.key_status().collect() if r.match_key}
     assert got == {k: v[:4] for k, v in want.items()}
