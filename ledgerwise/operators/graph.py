@@ -3,7 +3,7 @@
 Used to group units and counterparties that trade with one another, for
 intercompany elimination.  Labels start as the node's own name; each round a
 node takes the smallest label among itself and its neighbours, until no label
-changes.  Every round is a join and an aggregate; lineage is cut with a
+changes.  Every round is a few joins and an aggregate; lineage is cut with a
 reliable checkpoint every few rounds.
 """
 
@@ -15,12 +15,15 @@ from pyspark.sql import functions as F
 from ledgerwise.session import checkpoint_root
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 200,
-                         checkpoint_every: int = 4) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 100,
+                         checkpoint_every: int = 3) -> DataFrame:
     """(node, component) where component is the smallest node name reachable.
 
-    ``edges`` are undirected; self-loops are allowed.  Raises if the labels
-    have not settled after ``max_rounds`` rounds.
+    ``edges`` are undirected; self-loops are allowed.  Each round a node takes
+    the smallest label among itself and its neighbours, then jumps to its
+    label's label (pointer jumping), which shortens chains geometrically, so
+    rounds grow with the logarithm of the graph's diameter.  Raises if the
+    labels have not settled after ``max_rounds`` rounds.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
@@ -28,13 +31,19 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
     both = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
     both = both.checkpoint(eager=True)
     labels = both.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node"))
+    labels = labels.checkpoint(eager=True)
     for rnd in range(1, max_rounds + 1):
-        # Smallest label among the node's neighbours, then its own.
         hop = both.join(labels.select(F.col("node").alias("b"), F.col("label").alias("nl")), "b")
         nbr = hop.groupBy(F.col("a").alias("node")).agg(F.min("nl").alias("nl"))
-        new = labels.join(nbr, "node", "left").select("node", F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label"))
-        new = new.checkpoint(eager=True) if rnd % checkpoint_every == 0 else new.cache()
-        changed = new.join(labels.select("node", F.col("label").alias("old")), "node").filter(F.col("label") != F.col("old")).limit(1).count()
+        stepped = labels.join(nbr, "node", "left").select(
+            "node", F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label"))
+        target = stepped.select(F.col("node").alias("_t"), F.col("label").alias("_tl"))
+        jumped = stepped.join(target, F.col("label") == F.col("_t"), "left").select(
+            "node", F.least(F.col("label"), F.coalesce(F.col("_tl"), F.col("label"))).alias("label"))
+        new = jumped.checkpoint(eager=True) if rnd % checkpoint_every == 0 else jumped.cache()
+        changed = new.join(labels.select("node", F.col("label").alias("old")), "node").filter(
+            F.col("label") != F.col("old")).limit(1).count()
+        labels.unpersist()
         labels = new
         if changed == 0:
             return labels.select("node", F.col("label").alias("component"))
