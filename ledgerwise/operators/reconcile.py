@@ -24,6 +24,7 @@ Design for scale
 from __future__ import annotations
 
 from dataclasses import dataclass
+from decimal import Decimal
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -453,6 +454,82 @@ class Reconciliation:
             equal.cast("long").alias("equal"), ratio.alias("diff_ratio"),
         )
 
+    def _value_counts(self, side: str) -> DataFrame:
+        """Rows per (key, field rule, compared value) on one side."""
+        rows = (self.left_rows if side == "left" else self.right_rows).filter("_valid")
+        items = []
+        for i, r in enumerate(self.fields):
+            fam = C.family(r.comparison)
+            n = F.col(f"_n{i}").cast(T.NUMBER_TYPE) if fam == C.NUMERIC else F.lit(None).cast(T.NUMBER_TYPE)
+            if fam == C.SET:
+                extra = F.col(f"_a{i}") if side == "left" else F.col(f"_p{i}")
+            else:
+                extra = F.lit(None).cast("array<string>")
+            items.append(F.struct(F.lit(i).alias("i"), F.col(f"_c{i}").alias("c"), n.alias("n"), extra.alias("x")))
+        long = rows.select(*self.key_cols, F.inline(F.array(*items)))
+        return long.groupBy(*self.key_cols, "i", "c", "n", "x").agg(F.count(F.lit(1)).alias("cnt"))
+
+    def differing_pair_counts(self) -> DataFrame:
+        """Per field rule: keys with a differing pair and the number of
+        differing pairs, without forming row pairs.
+
+        Differing pairs = Σ m·n over matched keys − equal pairs, where equal
+        pairs are counted from each side's (key, field, value) counts: equal
+        compared text for equality kinds and between non-numbers, numbers
+        within the tolerance through a bucketed band join on distinct values,
+        and allowed-set rules by testing distinct left and right values.
+        """
+        n = len(self.fields)
+        spark = self.left.sparkSession
+        ls = self.left_summary
+        matched = ls.filter(F.col("right_rows").isNotNull())
+        totals = matched.agg(F.coalesce(F.sum(F.col("left_rows") * F.col("right_rows")), F.lit(0)).alias("_all"),
+                             *[F.count_if(F.col(f"_d{i}")).alias(f"_k{i}") for i in range(n)])
+        lv = self._value_counts("left").alias("l")
+        rv = self._value_counts("right").alias("r")
+        fam = {i: C.family(r.comparison) for i, r in enumerate(self.fields)}
+        tol = {i: Decimal(r.comparison.tolerance) for i, r in enumerate(self.fields)}
+        set_ids = [i for i in range(n) if fam[i] == C.SET]
+        num_ids = [i for i in range(n) if fam[i] == C.NUMERIC]
+        keys_eq = [F.col(f"l.{k}") == F.col(f"r.{k}") for k in self.key_cols]
+        # Equal text: equality kinds, and numeric kinds where both are non-numbers.
+        text_ok = ~F.col("l.i").isin(*set_ids) if set_ids else F.lit(True)
+        text_eq = lv.join(rv, _and(keys_eq + [F.col("l.i") == F.col("r.i"), F.col("l.c") == F.col("r.c")]), "inner").filter(
+            text_ok & F.col("l.n").isNull() & F.col("r.n").isNull())
+        parts = [text_eq.select(F.col("l.i").alias("i"), (F.col("l.cnt") * F.col("r.cnt")).alias("eq"))]
+        if num_ids:
+            width = F.create_map(*[x for i in num_ids for x in (F.lit(i), F.lit(tol[i]))])
+            w = width[F.col("i")]
+            ln = lv.filter(F.col("n").isNotNull() & F.col("i").isin(*num_ids))
+            rn = rv.filter(F.col("n").isNotNull() & F.col("i").isin(*num_ids))
+            lb = ln.select("*", F.when(w > 0, F.floor(F.col("n") / w).cast("string")).otherwise(F.col("n").cast("string")).alias("_bk")).alias("l")
+            offsets = F.when(w > 0, F.array(F.lit(-1), F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
+            rb = rn.select("*", F.explode(offsets).alias("_off")).select(
+                "*", F.when(w > 0, (F.floor(F.col("n") / w) + F.col("_off")).cast("string")).otherwise(F.col("n").cast("string")).alias("_bk")
+            ).alias("r")
+            band = lb.join(rb, _and(keys_eq + [F.col("l.i") == F.col("r.i"), F.col("l._bk") == F.col("r._bk")]), "inner")
+            band = band.filter(F.abs(F.col("l.n") - F.col("r.n")) <= width[F.col("l.i")])
+            parts.append(band.select(F.col("l.i").alias("i"), (F.col("l.cnt") * F.col("r.cnt")).alias("eq")))
+        for i in set_ids:
+            comp = self.fields[i].comparison
+            li, ri = lv.filter(F.col("i") == i).alias("l"), rv.filter(F.col("i") == i).alias("r")
+            sj = li.join(ri, _and(keys_eq), "inner")
+            same = ~C.pair_differs(comp, F.col("l.c"), F.col("r.c"), la=F.col("l.x"), rp=F.col("r.x"))
+            parts.append(sj.filter(same).select(F.lit(i).alias("i"), (F.col("l.cnt") * F.col("r.cnt")).alias("eq")))
+        eq = parts[0]
+        for p in parts[1:]:
+            eq = eq.unionByName(p)
+        eq_by_field = eq.groupBy("i").agg(F.sum("eq").alias("eq"))
+        fields = spark.createDataFrame([(i, r.left_field, int(r.position)) for i, r in enumerate(self.fields)],
+                                       "i int, field string, position long")
+        per_field = fields.join(eq_by_field, "i", "left")
+        k_of = F.create_map(*[x for i in range(n) for x in (F.lit(i), F.col(f"_k{i}"))]) if n else F.create_map()
+        # Both sides carry one constant join key: the one-row totals meet every
+        # field row in an equi-join.
+        out = per_field.withColumn("_one", F.lit(1)).join(F.broadcast(totals.withColumn("_one", F.lit(1))), "_one", "left")
+        return out.select("field", "position", k_of[F.col("i")].cast("long").alias("keys"),
+                          (F.col("_all") - F.coalesce(F.col("eq"), F.lit(0))).cast("long").alias("pairs"))
+
     def conflicting_copies(self, side: str) -> DataFrame:
         """Keys repeated within one side whose copies disagree in a field.
 

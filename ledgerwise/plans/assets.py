@@ -395,22 +395,9 @@ def reconciliation_preview(spark: SparkSession, folder: str, missing: int = 5, e
 
 
 def field_difference_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Per field rule: keys with a differing pair and the number of such pairs."""
-    rec = reconciliation(spark, folder)
-    st = rec.key_status(with_flags=True, valid_only=True)
-    n = len(rec.fields)
-    key_counts = st.agg(*[F.count_if(F.col(f"diff_{i}")).alias(f"k{i}") for i in range(n)])
-    pair_counts = rec.pairs().agg(*[F.count_if(F.col(f"differs_{i}")).alias(f"p{i}") for i in range(n)])
-    per_field = [
-        F.struct(F.lit(r.left_field).alias("field"), F.lit(r.position).cast("long").alias("position"),
-                 F.col(f"k{i}").cast("long").alias("keys"), F.col(f"p{i}").cast("long").alias("pairs"))
-        for i, r in enumerate(rec.fields)
-    ]
-    both = key_counts.unionByName(pair_counts, allowMissingColumns=True)
-    merged = both.agg(*[F.max(F.col(f"k{i}")).alias(f"k{i}") for i in range(n)], *[F.max(F.col(f"p{i}")).alias(f"p{i}") for i in range(n)])
-    merged = merged.select(*[F.coalesce(F.col(f"k{i}"), F.lit(0)).alias(f"k{i}") for i in range(n)],
-                           *[F.coalesce(F.col(f"p{i}"), F.lit(0)).alias(f"p{i}") for i in range(n)])
-    return merged.select(F.inline(F.array(*per_field)))
+    """Per field rule: keys with a differing pair and the number of such
+    pairs, counted from per-value counts without forming row pairs."""
+    return reconciliation(spark, folder).differing_pair_counts()
 
 
 def reconciliation_by_company(spark: SparkSession, folder: str) -> DataFrame:

@@ -287,3 +287,27 @@ def test_duplicate_key_counts(spark):
                        R.Rule(2, "v", "v", None, None, False, None, R.Comparison(R.TOLERANCE, Decimal(0)))))
     s = Reconciliation(l, r, rules, None, ("id",), ("id",)).summary().collect()[0]
     assert (s.common, s.different, s.equal) == (1, 1, 0)
+
+
+@pytest.mark.parametrize("seed", [21, 22])
+def test_differing_pair_counts_match_brute_force(spark, seed):
+    left, right = make_ledgers(seed)
+    lk, rk = {}, {}
+    for row in left:
+        if row[1]:
+            lk.setdefault(row[1], []).append(row)
+    for row in right:
+        k = None if row[1] is None or row[2] is None else row[1] + row[2]
+        if k:
+            rk.setdefault(k, []).append(row)
+    pairs = {f: 0 for f in FIELDS}
+    keys = {f: set() for f in FIELDS}
+    for k in set(lk) & set(rk):
+        for lrow in lk[k]:
+            for rrow in rk[k]:
+                for j, f in enumerate(FIELDS):
+                    if compared(f, lrow[2 + j], rrow[3 + j])[2]:
+                        pairs[f] += 1
+                        keys[f].add(k)
+    got = {r.field: (r.keys, r.pairs) for r in reconcile(spark, left, right).differing_pair_counts().collect()}
+    assert got == {f: (len(keys[f]), pairs[f]) for f in FIELDS}
