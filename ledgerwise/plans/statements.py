@@ -36,27 +36,28 @@ def pair_totals(spark: SparkSession, folder: str) -> DataFrame:
     return S.pair_totals(statement_detail_lines(spark, folder))
 
 
-def counterparty_statement(spark: SparkSession, folder: str) -> DataFrame:
-    """Per (unit, counterparty): debit and credit beside the mirror pair's."""
-    _, statement = S.counterparty_statement(_journal(spark, folder), _vouchers(spark, folder))
-    return statement
+def statement(spark: SparkSession, folder: str) -> DataFrame:
+    """Per (unit, counterparty): debit and credit beside the mirror pair's (lazy)."""
+    _, st = S.counterparty_statement(_journal(spark, folder), _vouchers(spark, folder))
+    return st
 
 
-def written_statement(spark: SparkSession, folder: str) -> DataFrame:
-    """The statement written in (unit, org) order to the shared work folder."""
+def counterparty_statement(spark: SparkSession, folder: str) -> DataFrame:
+    """The statement, written sorted by unit then counterparty (a range-
+    partitioned sort) to the shared work folder, and read back."""
     path = work_folder(spark, "counterparty-statement")
-    counterparty_statement(spark, folder).orderBy("unit", "org").write.parquet(path)
+    statement(spark, folder).orderBy("unit", "org").write.parquet(path)
     return spark.read.parquet(path)
 
 
 def ordered_statement(spark: SparkSession, folder: str) -> DataFrame:
     """The statement with its 1-based presentation rank by unit, then org."""
-    ranked = global_rank(counterparty_statement(spark, folder), ["unit", "org"])
+    ranked = global_rank(statement(spark, folder), ["unit", "org"])
     return ranked.select("rank", "unit", "org", "debit", "credit", "mirror_unit", "mirror_org", "mirror_debit", "mirror_credit")
 
 
 def intercompany_mismatches(spark: SparkSession, folder: str) -> DataFrame:
-    return S.intercompany_mismatches(counterparty_statement(spark, folder))
+    return S.intercompany_mismatches(statement(spark, folder))
 
 
 def monthly_counterparty_statement(spark: SparkSession, folder: str) -> DataFrame:
