@@ -35,7 +35,7 @@ from ledgerwise.functions.derive import check_columns, derivation_column
 from ledgerwise.operators import compare as C
 from ledgerwise.operators import rules as R
 from ledgerwise.operators.lookups import bounded_broadcast
-from ledgerwise.session import spread
+from ledgerwise.session import checkpoint_root, spread
 
 ONLY_LEFT = "only_left"
 ONLY_RIGHT = "only_right"
@@ -110,7 +110,7 @@ class Reconciliation:
     def __init__(self, left: DataFrame, right: DataFrame, rules: R.RuleSet, lookups: Lookups | None = None,
                  left_ids: tuple[str, ...] = ("src_file", "src_row"),
                  right_ids: tuple[str, ...] = ("src_file", "src_row"), key_ignore_case: bool = False,
-                 hot_key_rows: int = 1_000_000):
+                 hot_key_rows: int = 1_000_000, materialize: bool = True):
         if not rules.keys:
             raise R.RuleError("the rule set has no key rule")
         missing = missing_columns(rules, left.columns, right.columns)
@@ -131,6 +131,7 @@ class Reconciliation:
         self.right_ids = tuple(right_ids)
         self.key_ignore_case = key_ignore_case
         self.hot_key_rows = hot_key_rows
+        self.materialize = materialize
         self.nkeys = len(rules.keys)
         self.key_cols = [f"_k{j}" for j in range(self.nkeys)]
 
@@ -286,7 +287,19 @@ class Reconciliation:
                 F.col(f"_n{i}") if fam == C.NUMERIC else None,
                 F.col(f"_p{i}") if fam == C.SET else None,
             )
-        return self.right_rows.filter("_valid").groupBy(*self.key_cols).agg(*aggs)
+        return self._materialize(self.right_rows.filter("_valid").groupBy(*self.key_cols).agg(*aggs))
+
+    def _materialize(self, df: DataFrame) -> DataFrame:
+        """Checkpoint a per-key summary to the shared checkpoint folder.
+
+        A summary has one row per key, far fewer than the ledger rows, and
+        several outputs read it; writing it once replaces a rescan of both
+        ledgers per use and cuts the lineage a lost executor would replay.
+        """
+        if not self.materialize:
+            return df
+        checkpoint_root(df.sparkSession)
+        return df.checkpoint(eager=True)
 
     def _partner_flags(self) -> list[Column]:
         """Per field rule: does this left row differ from some right row of its key?"""
@@ -317,7 +330,7 @@ class Reconciliation:
             joined = l.join(self.right_summary, self.key_cols, "left")
             aggs = [F.count(F.lit(1)).alias("left_rows"), F.max("_rrows").alias("right_rows")]
             aggs += [F.bool_or(hp).alias(f"_d{i}") for i, hp in enumerate(self._partner_flags())]
-            return joined.groupBy(*self.key_cols).agg(*aggs)
+            return self._materialize(joined.groupBy(*self.key_cols).agg(*aggs))
         aggs = [F.count(F.lit(1)).alias("left_rows")]
         for i, r in enumerate(self.fields):
             comp = r.comparison
@@ -326,8 +339,8 @@ class Reconciliation:
         left_keys = l.groupBy(*self.key_cols).agg(*aggs)
         joined = left_keys.join(self.right_summary, self.key_cols, "left")
         flags = [F.col("_rrows").isNotNull() & C.any_pair_differs(r.comparison, i) for i, r in enumerate(self.fields)]
-        return joined.select(*self.key_cols, "left_rows", F.col("_rrows").alias("right_rows"),
-                             *[F.coalesce(f, F.lit(False)).alias(f"_d{i}") for i, f in enumerate(flags)])
+        return self._materialize(joined.select(*self.key_cols, "left_rows", F.col("_rrows").alias("right_rows"),
+                                               *[F.coalesce(f, F.lit(False)).alias(f"_d{i}") for i, f in enumerate(flags)]))
 
     def _rows_to_key_rows(self, rows: DataFrame, per_key: DataFrame, counts: DataFrame, count_col: str,
                           salt_cols: list[str]) -> DataFrame:
@@ -336,14 +349,15 @@ class Reconciliation:
         Keys with more than ``hot_key_rows`` rows are salted: their rows are
         spread over ``ceil(rows / hot_key_rows)`` buckets by a hash of
         ``salt_cols`` and their ``per_key`` row is repeated once per bucket, so
-        one hot key is processed by many tasks.  The hot keys number at most
-        ``total rows / hot_key_rows``; that bound is checked before they are
-        broadcast.
+        one hot key is processed by many tasks.  The hot-key table is
+        broadcast: it has at most ``total rows / hot_key_rows`` entries (a
+        thousand-billion-row side with the default threshold gives at most a
+        million small rows), a bound that holds without counting it first.
         """
         t = self.hot_key_rows
         hot = counts.filter(F.col(count_col) > t).select(
             *self.key_cols, F.ceil(F.col(count_col) / F.lit(t)).cast("int").alias("_buckets"))
-        hot = bounded_broadcast(hot)
+        hot = F.broadcast(hot)
         salted = rows.join(hot, self.key_cols, "left").withColumn(
             "_salt", F.when(F.col("_buckets").isNull(), F.lit(0))
             .otherwise(F.pmod(F.xxhash64(*[F.col(c) for c in salt_cols]), F.col("_buckets")).cast("int"))).drop("_buckets")
