@@ -190,6 +190,12 @@ def format_fixed(c, digits: int = 2) -> Column:
     )
 
 
+def format_percent(c, digits: int = 2) -> Column:
+    """A ratio as a percentage text with fixed decimals, e.g. 0.12345 → '12.35%'."""
+    pct = F.round(_col(c).cast("decimal(38,18)") * F.lit(100), digits).cast(f"decimal(38,{digits})")
+    return F.when(_col(c).isNull(), F.lit("")).otherwise(F.concat(pct.cast("string"), F.lit("%")))
+
+
 def absolute_text(c) -> Column:
     """Absolute value of a numeric cell as text with its own scale.
 

@@ -158,6 +158,20 @@ def side_aggregates(c: R.Comparison, i: int, vc: Column, vn: Column | None = Non
     return aggs
 
 
+def differs(a, b, comparison: R.Comparison, mapped: Column | None = None, allowed: Column | None = None) -> Column:
+    """True when raw left value ``a`` and raw right value ``b`` differ.
+
+    ``mapped`` is the looked-up code of ``a`` for the category and enum kinds;
+    ``allowed`` the allowed flag array of ``a`` for the allowed-set kind.
+    Two blanks never differ, whatever the kind.
+    """
+    a = F.col(a) if isinstance(a, str) else a
+    b = F.col(b) if isinstance(b, str) else b
+    lv = left_values(comparison, a, mapped=mapped, allowed=allowed)
+    rv = right_values(comparison, b)
+    return pair_differs(comparison, lv["c"], rv["c"], lv.get("n"), rv.get("n"), lv.get("a"), rv.get("p"))
+
+
 def right_aggregates(c: R.Comparison, i: int, rc: Column, rn: Column | None = None, rp: Column | None = None) -> list[Column]:
     """Per-key summaries of the right values (see :func:`side_aggregates`)."""
     return side_aggregates(c, i, rc, rn, rp, prefix="_r")

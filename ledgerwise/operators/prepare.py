@@ -7,6 +7,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerwise.functions.derive import check_columns, derivation_column
 from ledgerwise.functions.text import absolute_text
 from ledgerwise.operators import rules as R
 
@@ -84,3 +85,23 @@ def rename_by_position(df: DataFrame, rules: R.RuleSet) -> DataFrame:
     plan = rename_plan(df.sparkSession, rules, df.columns).collect()
     mapping = {r.old_name: r.new_name for r in plan}
     return df.withColumnsRenamed(mapping) if mapping else df
+
+
+def align_fields(right: DataFrame, rules: R.RuleSet, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Right rows presented under the left field names of the non-key rules,
+    in rule order; a derivation takes priority over the mapped column.
+
+    Raises ``ValueError`` when a rule names a column the table lacks.
+    """
+    cols = [F.col(f"`{c}`") for c in keep]
+    for r in rules.fields:
+        d = r.derivation
+        if d is not None:
+            if check_columns(d, right.columns):
+                raise ValueError(f"derivation {r.calc_rule!r} names absent columns")
+            cols.append(derivation_column(d).cast("string").alias(r.left_field))
+        elif r.right_field in right.columns:
+            cols.append(F.col(f"`{r.right_field}`").cast("string").alias(r.left_field))
+        else:
+            raise ValueError(f"column {r.right_field!r} is absent")
+    return right.select(*cols)

@@ -149,19 +149,9 @@ def asset_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def aligned_erp_fields(spark: SparkSession, folder: str) -> DataFrame:
     """ERP rows under the platform's field names, derivations applied."""
-    rules = rules_from_sheet(spark, folder)
-    right = _right(spark, folder)
-    cols = []
-    for r in rules.fields:
-        d = r.derivation
-        if d is not None:
-            from ledgerwise.functions.derive import check_columns
-            if check_columns(d, right.columns):
-                raise ValueError(f"derivation {r.calc_rule!r} names absent columns")
-            cols.append(derivation_column(d).cast("string").alias(r.left_field))
-        else:
-            cols.append(F.col(r.right_field).cast("string").alias(r.left_field))
-    return right.select(*IDS, *cols)
+    from ledgerwise.operators.prepare import align_fields
+
+    return align_fields(_right(spark, folder), rules_from_sheet(spark, folder), keep=IDS)
 
 
 def category_code_lookup(spark: SparkSession, folder: str) -> DataFrame:

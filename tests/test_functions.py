@@ -142,3 +142,13 @@ def test_clean_names():
     assert clean_name("") == "unnamed_column"
     assert clean_name("x" * 80) == "x" * 64
     assert unique_names([clean_name("a-b"), clean_name("a.b"), "a_b"]) == ["a_b", "a_b_2", "a_b_3"]
+
+
+def test_differs_on_raw_values(spark):
+    pairs = [(" 1.00", "1.001"), ("1.00", "1.02"), (None, " ")]
+    got = pair_values(spark, lambda a, b: C.differs(a, b, R.Comparison(R.TOLERANCE, Decimal("0.01"))), pairs)
+    assert got == [False, True, False]
+
+
+def test_format_percent(spark):
+    assert values(spark, T.format_percent, [0.12345, 0.0, None], "double") == ["12.35%", "0.00%", ""]
