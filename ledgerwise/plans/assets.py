@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwise.functions import text as T
-from ledgerwise.functions.derive import arithmetic_value, derivation_column, parse_derivation
+from ledgerwise.functions.derive import arithmetic_value, parse_derivation
 from ledgerwise.operators import keys as K
 from ledgerwise.operators import lookups as LK
 from ledgerwise.operators import rules as R

@@ -92,7 +92,6 @@ ALLOWED_FLAG_SETS = (
 
 # The asset ledger rules of the bundled rule sheet: left field, right
 # expression, compared left value, compared right value, differs predicate.
-_L, _R = "l", "r"
 
 
 def _category_code(a: str) -> str:
