@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwise.session import checkpoint_root
+from ledgerwise.session import checkpoint_root, reliable_checkpoint
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 100,
@@ -29,9 +29,9 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
     checkpoint_root(spark)
     e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
     both = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    both = both.checkpoint(eager=True)
+    both = reliable_checkpoint(both)
     labels = both.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node"))
-    labels = labels.checkpoint(eager=True)
+    labels = reliable_checkpoint(labels)
     for rnd in range(1, max_rounds + 1):
         hop = both.join(labels.select(F.col("node").alias("b"), F.col("label").alias("nl")), "b")
         nbr = hop.groupBy(F.col("a").alias("node")).agg(F.min("nl").alias("nl"))
@@ -40,7 +40,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
         target = stepped.select(F.col("node").alias("_t"), F.col("label").alias("_tl"))
         jumped = stepped.join(target, F.col("label") == F.col("_t"), "left").select(
             "node", F.least(F.col("label"), F.coalesce(F.col("_tl"), F.col("label"))).alias("label"))
-        new = jumped.checkpoint(eager=True) if rnd % checkpoint_every == 0 else jumped.cache()
+        new = reliable_checkpoint(jumped) if rnd % checkpoint_every == 0 else jumped.cache()
         changed = new.join(labels.select("node", F.col("label").alias("old")), "node").filter(
             F.col("label") != F.col("old")).limit(1).count()
         labels.unpersist()

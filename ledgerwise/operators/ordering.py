@@ -18,11 +18,10 @@ def global_rank(df: DataFrame, order_by: list[str], name: str = "rank", partitio
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    from ledgerwise.session import checkpoint_root
+    from ledgerwise.session import reliable_checkpoint
 
-    checkpoint_root(spark)
     ranged = df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by).withColumn("_pid", F.spark_partition_id())
-    ranged = ranged.checkpoint(eager=True)
+    ranged = reliable_checkpoint(ranged)
     local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order_by)))
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: a bounded table, so the running sum and the

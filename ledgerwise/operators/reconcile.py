@@ -35,7 +35,7 @@ from ledgerwise.functions.derive import check_columns, derivation_column
 from ledgerwise.operators import compare as C
 from ledgerwise.operators import rules as R
 from ledgerwise.operators.lookups import bounded_broadcast
-from ledgerwise.session import checkpoint_root, spread
+from ledgerwise.session import spread, written_table
 
 ONLY_LEFT = "only_left"
 ONLY_RIGHT = "only_right"
@@ -132,6 +132,7 @@ class Reconciliation:
         self.key_ignore_case = key_ignore_case
         self.hot_key_rows = hot_key_rows
         self.materialize = materialize
+        self._shared = False
         self.nkeys = len(rules.keys)
         self.key_cols = [f"_k{j}" for j in range(self.nkeys)]
 
@@ -287,19 +288,23 @@ class Reconciliation:
                 F.col(f"_n{i}") if fam == C.NUMERIC else None,
                 F.col(f"_p{i}") if fam == C.SET else None,
             )
-        return self._materialize(self.right_rows.filter("_valid").groupBy(*self.key_cols).agg(*aggs))
+        return self.right_rows.filter("_valid").groupBy(*self.key_cols).agg(*aggs)
 
-    def _materialize(self, df: DataFrame) -> DataFrame:
-        """Checkpoint a per-key summary to the shared checkpoint folder.
+    def _share_summaries(self) -> None:
+        """Write both per-key summaries to the shared checkpoint folder once,
+        for outputs that read them several times.
 
-        A summary has one row per key, far fewer than the ledger rows, and
-        several outputs read it; writing it once replaces a rescan of both
-        ledgers per use and cuts the lineage a lost executor would replay.
+        A summary has one row per key, far fewer than the ledger rows; writing
+        it once (one job each) replaces a rescan of both ledgers per use, cuts
+        the lineage a lost executor would replay and gives the planner the
+        summaries' real sizes.  Single-use outputs keep one fused plan.
         """
-        if not self.materialize:
-            return df
-        checkpoint_root(df.sparkSession)
-        return df.checkpoint(eager=True)
+        if not self.materialize or self._shared:
+            return
+        self.__dict__["right_summary"] = written_table(self.right_summary, "right-summary")
+        self.__dict__.pop("left_summary", None)
+        self.__dict__["left_summary"] = written_table(self.left_summary, "left-summary")
+        self._shared = True
 
     def _partner_flags(self) -> list[Column]:
         """Per field rule: does this left row differ from some right row of its key?"""
@@ -330,7 +335,7 @@ class Reconciliation:
             joined = l.join(self.right_summary, self.key_cols, "left")
             aggs = [F.count(F.lit(1)).alias("left_rows"), F.max("_rrows").alias("right_rows")]
             aggs += [F.bool_or(hp).alias(f"_d{i}") for i, hp in enumerate(self._partner_flags())]
-            return self._materialize(joined.groupBy(*self.key_cols).agg(*aggs))
+            return joined.groupBy(*self.key_cols).agg(*aggs)
         aggs = [F.count(F.lit(1)).alias("left_rows")]
         for i, r in enumerate(self.fields):
             comp = r.comparison
@@ -339,8 +344,8 @@ class Reconciliation:
         left_keys = l.groupBy(*self.key_cols).agg(*aggs)
         joined = left_keys.join(self.right_summary, self.key_cols, "left")
         flags = [F.col("_rrows").isNotNull() & C.any_pair_differs(r.comparison, i) for i, r in enumerate(self.fields)]
-        return self._materialize(joined.select(*self.key_cols, "left_rows", F.col("_rrows").alias("right_rows"),
-                                               *[F.coalesce(f, F.lit(False)).alias(f"_d{i}") for i, f in enumerate(flags)]))
+        return joined.select(*self.key_cols, "left_rows", F.col("_rrows").alias("right_rows"),
+                             *[F.coalesce(f, F.lit(False)).alias(f"_d{i}") for i, f in enumerate(flags)])
 
     def _rows_to_key_rows(self, rows: DataFrame, per_key: DataFrame, counts: DataFrame, count_col: str,
                           salt_cols: list[str]) -> DataFrame:
@@ -493,6 +498,7 @@ class Reconciliation:
         within the tolerance through a bucketed band join on distinct values,
         and allowed-set rules by testing distinct left and right values.
         """
+        self._share_summaries()
         n = len(self.fields)
         spark = self.left.sparkSession
         ls = self.left_summary
@@ -577,6 +583,7 @@ class Reconciliation:
         values that differ from some right value; its right part is the
         smallest right value that differs from that left value.
         """
+        self._share_summaries()
         n = len(self.fields)
         heads = self.left_heads.select(*self.key_cols, *[F.col(f"_u{i}").alias(f"_h{i}") for i in range(n)])
         r = self.right_rows.filter("_valid")
@@ -606,6 +613,7 @@ class Reconciliation:
 
     def difference_messages(self, ids=("src_file", "src_row")) -> DataFrame:
         """Per left row and differing field of its key: the report message."""
+        self._share_summaries()
         km = self.key_messages()
         l = self.left_rows.filter("_valid").select(*self.key_cols, *[F.col(f"_id{j}").alias(n) for j, n in enumerate(ids)])
         counts = self.left_summary.select(*self.key_cols, "left_rows")
@@ -623,6 +631,7 @@ class Reconciliation:
         Each row meets its key's status and messages in one join; hot keys
         are salted as in the message search.
         """
+        self._share_summaries()
         labels = labels or (LEFT_LABELS if side == "left" else RIGHT_LABELS)
         src = self.left if side == "left" else self.right
         ids = list(self.left_ids if side == "left" else self.right_ids)

@@ -85,3 +85,30 @@ def spread(df, min_partitions: int | None = None):
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df
+
+
+def written_table(df, name: str):
+    """Write ``df`` as Parquet to a new folder under the shared checkpoint
+    folder and read it back: the lineage is cut in one job, and the table
+    read back carries its real size for join planning."""
+    spark = df.sparkSession
+    path = work_folder(spark, name)
+    df.write.parquet(path)
+    # The schema is known, so reading back needs no footer-inference job.
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def reliable_checkpoint(df):
+    """``df.checkpoint(eager=True)`` computing the rows once.
+
+    A checkpoint first counts the rows and then writes them in a second job;
+    persisting in between lets the second job read the first one's blocks.
+    """
+    from pyspark import StorageLevel
+
+    checkpoint_root(df.sparkSession)
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
