@@ -40,18 +40,22 @@ def _right(spark, folder):
 
 
 def left_key(df: DataFrame | None = None):
+    """Key parts of a platform row: the asset code as stored."""
     return [F.col("orig_asset_code")]
 
 
 def right_key(df: DataFrame | None = None):
+    """Key parts of an ERP row: company code followed by asset number (NULL if either is NULL)."""
     return [F.concat(F.col("company_code"), F.col("asset_no"))]
 
 
 def rules_from_sheet(spark: SparkSession, folder: str) -> R.RuleSet:
+    """The cleaned rule sheet of ``folder`` with the asset preset applied."""
     return R.load_rules(read_table(spark, folder, "compare_rules"))
 
 
 def lookups(spark: SparkSession, folder: str) -> Lookups:
+    """The category map, voltage enum and allowed flag sets of ``folder``."""
     return Lookups(
         categories=LK.category_map(read_table(spark, folder, "category_codes")),
         enum=LK.enum_map(read_table(spark, folder, "voltage_codes")),
@@ -91,14 +95,17 @@ def rule_comparisons(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def category_map(spark: SparkSession, folder: str) -> DataFrame:
+    """One code per category full name: the first row's stripped code, blank codes ignored."""
     return LK.category_map(read_table(spark, folder, "category_codes"))
 
 
 def voltage_enum(spark: SparkSession, folder: str) -> DataFrame:
+    """Voltage name → code, both stripped; the last duplicate name wins."""
     return LK.enum_map(read_table(spark, folder, "voltage_codes"))
 
 
 def allowed_flag_sets(spark: SparkSession, folder: str) -> DataFrame:
+    """Per platform system code, the sorted distinct ERP flags it allows."""
     return LK.allowed_sets(read_table(spark, folder, "system_flags"))
 
 
@@ -109,22 +116,27 @@ def normalized_blanks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def normalized_yes_no(spark: SparkSession, folder: str) -> DataFrame:
+    """The ERP strategic flag in its canonical yes/no spelling (是/否)."""
     return _right(spark, folder).select(*IDS, T.normalize_yes_no("strategic_flag").alias("flag"))
 
 
 def method_aliases(spark: SparkSession, folder: str) -> DataFrame:
+    """ERP depreciation methods with 直线法 read as 年限平均法."""
     return _right(spark, folder).select(*IDS, T.apply_aliases("dep_method").alias("method"))
 
 
 def path_leaves(spark: SparkSession, folder: str) -> DataFrame:
+    """Leaf of each platform regulatory attribute path."""
     return _left(spark, folder).select(*IDS, T.last_segment("regulatory_attr").alias("leaf"))
 
 
 def normalized_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Platform booking and start dates in one ``YYYY-MM-DD`` spelling where the text allows."""
     return _left(spark, folder).select(*IDS, T.normalize_date("booked_on").alias("booked"), T.normalize_date("start_use_date").alias("started"))
 
 
 def formatted_amounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Platform cost and net value as two-decimal display text."""
     return _left(spark, folder).select(*IDS, T.format_fixed("end_cost", 2).alias("cost"), T.format_fixed("end_net_value", 2).alias("net"))
 
 
@@ -134,6 +146,7 @@ def depreciation_magnitudes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def derived_service_life(spark: SparkSession, folder: str) -> DataFrame:
+    """ERP service life in years: years + months / 12, four decimals, 0 when undefined."""
     d = parse_derivation("life_years+life_months/12", numeric=True)
     return _right(spark, folder).select(*IDS, arithmetic_value(d).alias("life"))
 
@@ -155,6 +168,7 @@ def aligned_erp_fields(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def category_code_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Each platform row with the code of its category name (else the name) and whether it was mapped."""
     return LK.category_code_lookup(_left(spark, folder), category_map(spark, folder))
 
 
@@ -185,6 +199,7 @@ def positional_rename(spark: SparkSession, folder: str) -> DataFrame:
 
 # ----------------------------------------------------------- key operations
 def matched_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every (platform row, ERP row) pair sharing a non-empty asset key."""
     rec = Reconciliation(_left(spark, folder), _right(spark, folder), R.RuleSet((KEY_RULE,)), None, IDS, IDS)
     return rec.matched_pairs()
 
@@ -202,14 +217,17 @@ def extra_assets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def common_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct asset keys present in both ledgers."""
     return K.common_keys(_left(spark, folder), left_key(), _right(spark, folder), right_key())
 
 
 def one_sided_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct asset keys present in only one ledger, with the side."""
     return K.one_sided_keys(_left(spark, folder), left_key(), _right(spark, folder), right_key())
 
 
 def duplicate_asset_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Asset keys occurring more than once within a ledger, with their row counts."""
     l = K.duplicate_keys(_left(spark, folder), left_key(), "left")
     r = K.duplicate_keys(_right(spark, folder), right_key(), "right")
     return l.unionByName(r).select("side", "match_key", F.col("rows").cast("long"))
@@ -217,71 +235,88 @@ def duplicate_asset_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 # --------------------------------------------------------- single-field checks
 def cost_differences(spark, folder):
+    """Matched pairs whose cost differs by more than 0.01."""
     return _field_pairs(spark, folder, "end_cost", "acquisition_value", R.Comparison(R.TOLERANCE, Decimal("0.01")))
 
 
 def depreciation_differences(spark, folder):
+    """Matched pairs whose accumulated depreciation differs in magnitude by more than 0.01."""
     return _field_pairs(spark, folder, "end_accum_dep", "accum_dep", R.Comparison(R.MAGNITUDE, Decimal("0.01")))
 
 
 def net_value_differences(spark, folder):
+    """Matched pairs whose net value differs by more than 0.01."""
     return _field_pairs(spark, folder, "end_net_value", "net_value", R.Comparison(R.TOLERANCE, Decimal("0.01")))
 
 
 def net_value_digit_differences(spark, folder):
+    """Matched pairs whose net values rounded to two decimals differ by more than 0.01."""
     return _field_pairs(spark, folder, "end_net_value", "net_value", R.Comparison(R.DIGITS, Decimal("0.01"), digits=2))
 
 
 def service_life_differences(spark, folder):
+    """Matched pairs whose expected life differs from ERP years + months / 12."""
     return _field_pairs(spark, folder, "expected_life", "life_years", R.Comparison(R.TOLERANCE, Decimal(0)),
                         calc_rule="life_years+life_months/12")
 
 
 def booked_date_differences(spark, folder):
+    """Matched pairs whose booking dates fall on different days after normalising formats."""
     return _field_pairs(spark, folder, "booked_on", "capitalized_on", R.Comparison(R.DATE))
 
 
 def start_date_differences(spark, folder):
+    """Matched pairs whose start-of-use dates fall on different days after normalising formats."""
     return _field_pairs(spark, folder, "start_use_date", "start_use_date", R.Comparison(R.DATE))
 
 
 def keeper_differences(spark, folder):
+    """Matched pairs whose keeper differs after stripping white space (case counts)."""
     return _field_pairs(spark, folder, "keeper", "keeper", R.Comparison(R.YES_NO))
 
 
 def keeper_differences_ignore_case(spark, folder):
+    """Matched pairs whose keeper differs after stripping white space, ignoring case."""
     return _field_pairs(spark, folder, "keeper", "keeper", R.Comparison(R.TEXT, ignore_case=True))
 
 
 def strategic_flag_differences(spark, folder):
+    """Matched pairs whose strategic-industry flag differs, yes/no spellings read alike."""
     return _field_pairs(spark, folder, "is_strategic", "strategic_flag", R.Comparison(R.YES_NO))
 
 
 def method_differences(spark, folder):
+    """Matched pairs whose depreciation method differs, the ERP 直线法 read as 年限平均法."""
     return _field_pairs(spark, folder, "dep_method", "dep_method", R.Comparison(R.ALIAS))
 
 
 def regulatory_leaf_differences(spark, folder):
+    """Matched pairs whose regulatory attribute paths end in different leaves."""
     return _field_pairs(spark, folder, "regulatory_attr", "regulatory_attr", R.Comparison(R.PATH_LEAF))
 
 
 def category_differences(spark, folder):
+    """Matched pairs whose mapped category code and ERP category differ in the first two characters."""
     return _field_pairs(spark, folder, "asset_category", "category_code", R.Comparison(R.CATEGORY_PREFIX))
 
 
 def voltage_code_differences(spark, folder):
+    """Opt-in check: matched pairs whose voltage name, translated by the enum, differs from the ERP code."""
     return _field_pairs(spark, folder, "station_voltage", "voltage_level", R.Comparison(R.ENUM))
 
 
 def flag_set_differences(spark, folder):
+    """Opt-in check: matched pairs whose ERP flags are not all allowed for the platform system code."""
     return _field_pairs(spark, folder, "system_code", "pm_abc_flags", R.Comparison(R.ALLOWED_SET))
 
 
 def wbs_raw_differences(spark, folder):
+    """Matched pairs whose WBS codes differ as raw text (the rule's type is unknown)."""
     return _field_pairs(spark, folder, "wbs_code", "wbs_element", R.Comparison(R.RAW))
 
 
 def project_prefix_differences(spark, folder):
+    """Matched pairs whose project code differs from the first twelve characters of the WBS element."""
     return _field_pairs(spark, folder, "project_code", "wbs_element", R.Comparison(R.YES_NO), calc_rule="wbs_element[:12]")
 
 
@@ -300,23 +335,28 @@ def asset_ledger_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reconciliation_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """The one-row summary: totals, missing, extra, common, different, equal keys and the ratio."""
     rec = reconciliation(spark, folder)
     return rec.summary()
 
 
 def field_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per matched pair and differing field, with raw and compared values."""
     return reconciliation(spark, folder).field_differences()
 
 
 def difference_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per platform row and differing field of its key, the report message."""
     return reconciliation(spark, folder).difference_messages()
 
 
 def annotated_platform_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Every platform row with its status label and one difference message per field rule."""
     return reconciliation(spark, folder).annotate("left")
 
 
 def annotated_erp_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Every ERP row with its status label and one difference message per field rule."""
     return reconciliation(spark, folder).annotate("right")
 
 

@@ -17,30 +17,36 @@ _NUMBER = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)"
 
 
 def blank(x: str) -> str:
+    """SQL for the blank-normalised text of ``x``."""
     return f"coalesce(regexp_replace({x}, '^{_WS}+|{_WS}+$', '', 'g'), '')"
 
 
 def num(x: str) -> str:
+    """SQL for the decimal value of ``x``, blank as 0, NULL for other text."""
     b = blank(x)
     return f"(CASE WHEN {b} = '' THEN 0::DECIMAL(38,18) WHEN regexp_full_match({b}, '{_NUMBER}') THEN TRY_CAST({b} AS DECIMAL(38,18)) END)"
 
 
 def dec(x: str) -> str:
+    """SQL for the decimal value of ``x``, NULL for blank and other text."""
     b = blank(x)
     return f"(CASE WHEN regexp_full_match({b}, '{_NUMBER}') THEN TRY_CAST({b} AS DECIMAL(38,18)) END)"
 
 
 def yes_no(x: str) -> str:
+    """SQL for the canonical yes/no spelling of ``x``."""
     b = blank(x)
     return f"(CASE WHEN {b} IN ('是', 'Y', 'y') THEN '是' WHEN {b} IN ('否', 'N', 'n') THEN '否' ELSE {b} END)"
 
 
 def alias(x: str) -> str:
+    """SQL for the right-side depreciation method with its synonym replaced."""
     b = blank(x)
     return f"(CASE WHEN {b} = '直线法' THEN '年限平均法' ELSE {b} END)"
 
 
 def leaf(x: str) -> str:
+    """SQL for the leaf of the path ``x``."""
     b = blank(x)
     return (f"(CASE WHEN contains({b}, '\\') THEN {blank(f'string_split({b}, chr(92))[-1]')} "
             f"WHEN contains({b}, '-') THEN {blank(f'string_split({b}, chr(45))[-1]')} ELSE {b} END)")
@@ -52,6 +58,7 @@ def _pad(p: str) -> str:
 
 
 def norm_date(x: str) -> str:
+    """SQL for the normalised date text of ``x``."""
     nt = f"regexp_replace({blank(x)}, '{_WS}+[0-9]{{1,2}}:[0-9]{{2}}:[0-9]{{2}}$', '')"
     digits = f"regexp_replace({nt}, '[^\\p{{Nd}}]', '', 'g')"
     parts = f"string_split({nt}, '-')"
@@ -63,11 +70,13 @@ def norm_date(x: str) -> str:
 
 
 def life(y: str, m: str) -> str:
+    """SQL for years + months / 12 rounded to four decimals, 0 when undefined."""
     return (f"(CASE WHEN {dec(y)} IS NULL OR {dec(m)} IS NULL THEN 0::DECIMAL(20,4) "
             f"ELSE round(({dec(y)} + {dec(m)} / 12)::DECIMAL(38,10), 4)::DECIMAL(20,4) END)")
 
 
 def numeric_differs(a: str, b: str, tol: str, magnitude: bool = False, digits: int | None = None) -> str:
+    """SQL deciding whether two numeric cells differ under a tolerance."""
     na, nb = num(a), num(b)
     if magnitude:
         na, nb = f"abs({na})", f"abs({nb})"

@@ -33,6 +33,7 @@ def statement_detail_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pair_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Debit, credit and line count per (unit, counterparty) over kept journal lines."""
     return S.pair_totals(statement_detail_lines(spark, folder))
 
 
@@ -57,6 +58,7 @@ def ordered_statement(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def intercompany_mismatches(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs (unit ≠ counterparty) whose amounts do not offset the mirror pair's."""
     return S.intercompany_mismatches(statement(spark, folder))
 
 
@@ -69,19 +71,23 @@ def monthly_counterparty_statement(spark: SparkSession, folder: str) -> DataFram
 
 
 def voucher_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Listed vouchers found in the journal, listed only, and journal only, with lines and amounts."""
     return S.voucher_coverage(_journal(spark, folder), _vouchers(spark, folder))
 
 
 def late_journal_lines(spark: SparkSession, folder: str, days: int = 7) -> DataFrame:
+    """Journal lines that arrived more than ``days`` days after their posting date."""
     return S.late_lines(_journal(spark, folder), days)
 
 
 def journal_as_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Every journal value as the text a spreadsheet export holds."""
     tz = spark.conf.get("spark.sql.session.timeZone")
     return S.as_text(_journal(spark, folder), tz)
 
 
 def duplicate_journal_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Journal line keys (voucher, line number) occurring more than once."""
     return S.duplicate_lines(_journal(spark, folder))
 
 
