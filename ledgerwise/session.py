@@ -36,13 +36,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     folder of its own; a cluster session without one is an error, since a
     machine-local folder is not visible to every executor.
     """
-    sc = spark.sparkContext
+    conf_dir = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # Sessions without a local context name the folder in their conf.
+        if conf_dir:
+            return conf_dir
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     d = sc.getCheckpointDir()
-    if not d:
-        d = spark.conf.get("spark.checkpoint.dir", None)
-        if d:
-            sc.setCheckpointDir(d)
-            d = sc.getCheckpointDir()
+    if not d and conf_dir:
+        sc.setCheckpointDir(conf_dir)
+        d = sc.getCheckpointDir()
     if d:
         return d
     if not sc.master.startswith("local"):
@@ -81,8 +86,13 @@ def spread(df, min_partitions: int | None = None):
     multi-file table on a cluster is, passes through untouched.
     """
     spark = df.sparkSession
-    target = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    try:
+        target = min_partitions or spark.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access plan the input as it is.
+        return df
+    if current < target:
         return df.repartition(target)
     return df
 
