@@ -19,7 +19,7 @@ from ledgerwise.operators import keys as K
 from ledgerwise.operators import lookups as LK
 from ledgerwise.operators import rules as R
 from ledgerwise.operators.reconcile import DIFFERENT, EQUAL, ONLY_LEFT, ONLY_RIGHT, Lookups, Reconciliation
-from ledgerwise.session import work_folder
+from ledgerwise.session import written_table
 from ledgerwise.sources.tables import read_table
 
 LEFT = "platform_assets"
@@ -324,9 +324,7 @@ def project_prefix_differences(spark, folder):
 def _status_table(spark: SparkSession, rec: Reconciliation) -> DataFrame:
     """Write the per-key result to the shared work folder and read it back,
     so later outputs reuse it instead of recomputing its lineage."""
-    path = work_folder(spark, "asset-reconciliation")
-    rec.key_status().write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return written_table(rec.key_status(), "asset-reconciliation")
 
 
 def asset_ledger_reconciliation(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ledgerwise.operators import statement as S
 from ledgerwise.operators.graph import connected_components
 from ledgerwise.operators.ordering import global_rank
-from ledgerwise.session import work_folder
+from ledgerwise.session import written_table
 from ledgerwise.sources.tables import read_table
 
 JOURNAL_REQUIRED = S.JOURNAL_REQUIRED
@@ -46,9 +46,7 @@ def statement(spark: SparkSession, folder: str) -> DataFrame:
 def counterparty_statement(spark: SparkSession, folder: str) -> DataFrame:
     """The statement, written sorted by unit then counterparty (a range-
     partitioned sort) to the shared work folder, and read back."""
-    path = work_folder(spark, "counterparty-statement")
-    statement(spark, folder).orderBy("unit", "org").write.parquet(path)
-    return spark.read.parquet(path)
+    return written_table(statement(spark, folder).orderBy("unit", "org"), "counterparty-statement")
 
 
 def ordered_statement(spark: SparkSession, folder: str) -> DataFrame:
