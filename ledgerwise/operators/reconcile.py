@@ -110,7 +110,7 @@ class Reconciliation:
     def __init__(self, left: DataFrame, right: DataFrame, rules: R.RuleSet, lookups: Lookups | None = None,
                  left_ids: tuple[str, ...] = ("src_file", "src_row"),
                  right_ids: tuple[str, ...] = ("src_file", "src_row"), key_ignore_case: bool = False,
-                 hot_key_rows: int = 1_000_000, materialize: bool = True):
+                 hot_key_rows: int = 1_000_000, materialize: bool | None = None):
         if not rules.keys:
             raise R.RuleError("the rule set has no key rule")
         missing = missing_columns(rules, left.columns, right.columns)
@@ -290,6 +290,20 @@ class Reconciliation:
             )
         return self.right_rows.filter("_valid").groupBy(*self.key_cols).agg(*aggs)
 
+    def _should_materialize(self) -> bool:
+        """Whether outputs reading the per-key summaries several times should
+        write them first: yes when asked, and by default when the ledgers span
+        more scan partitions than twice the cluster's cores (large inputs,
+        where a rescan costs far more than writing one row per key)."""
+        if self.materialize is not None:
+            return self.materialize
+        try:
+            sc = self.left.sparkSession.sparkContext
+            parts = self.left.rdd.getNumPartitions() + self.right.rdd.getNumPartitions()
+            return parts > 2 * sc.defaultParallelism
+        except Exception:
+            return True
+
     def _share_summaries(self) -> None:
         """Write both per-key summaries to the shared checkpoint folder once,
         for outputs that read them several times.
@@ -297,9 +311,10 @@ class Reconciliation:
         A summary has one row per key, far fewer than the ledger rows; writing
         it once (one job each) replaces a rescan of both ledgers per use, cuts
         the lineage a lost executor would replay and gives the planner the
-        summaries' real sizes.  Single-use outputs keep one fused plan.
+        summaries' real sizes.  Single-use outputs keep one fused plan, and
+        small inputs are rescanned instead (see :meth:`_should_materialize`).
         """
-        if not self.materialize or self._shared:
+        if self._shared or not self._should_materialize():
             return
         self.__dict__["right_summary"] = written_table(self.right_summary, "right-summary")
         self.__dict__.pop("left_summary", None)
