@@ -30,3 +30,29 @@ def global_rank(df: DataFrame, order_by: list[str], name: str = "rank", partitio
     offsets = F.broadcast(offsets.select("_pid", F.coalesce("_off", F.lit(0)).alias("_off")))
     ranked = local.join(offsets, "_pid").withColumn(name, (F.col("_off") + F.col("_local")).cast("long"))
     return ranked.drop("_pid", "_local", "_off")
+
+
+def weighted_quantiles(values: DataFrame, value: str, weight: str, qs, partitions: int | None = None) -> DataFrame:
+    """Exact weighted quantiles ``(q, value)``: for each q the smallest value
+    whose cumulative weight reaches ``q`` times the total weight.
+
+    Equal values are combined first (partial aggregation), then the distinct
+    values are range-partitioned and sorted; cumulative weights are local
+    running sums shifted by the totals of the partitions before, as in
+    :func:`global_rank`.
+    """
+    spark = values.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    from ledgerwise.session import reliable_checkpoint
+
+    grouped = values.groupBy(F.col(value).alias("_v")).agg(F.sum(weight).alias("_w"))
+    ranged = grouped.repartitionByRange(n, "_v").sortWithinPartitions("_v").withColumn("_pid", F.spark_partition_id())
+    ranged = reliable_checkpoint(ranged)
+    sums = ranged.groupBy("_pid").agg(F.sum("_w").alias("_s"))
+    offsets = sums.select("_pid", F.coalesce(F.sum("_s").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
+                                             F.lit(0)).alias("_off"), F.sum("_s").over(Window.partitionBy()).alias("_total"))
+    local = ranged.withColumn("_cum", F.sum("_w").over(Window.partitionBy("_pid").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)))
+    cum = local.join(F.broadcast(offsets), "_pid").select("_v", (F.col("_off") + F.col("_cum")).alias("_c"), "_total")
+    picks = cum.agg(*[F.min(F.when(F.col("_c") >= F.lit(q) * F.col("_total"), F.col("_v"))).alias(f"q{i}") for i, q in enumerate(qs)])
+    items = [F.struct(F.lit(float(q)).alias("q"), F.col(f"q{i}").alias("value")) for i, q in enumerate(qs)]
+    return picks.select(F.inline(F.array(*items)))

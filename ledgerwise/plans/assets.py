@@ -502,17 +502,27 @@ def approx_distinct_assets_by_company(spark: SparkSession, folder: str, rsd: flo
     return side(_left(spark, folder), left_key()[0], "left").unionByName(side(_right(spark, folder), right_key()[0], "right"))
 
 
-def approx_cost_gap_quantiles(spark: SparkSession, folder: str, qs=(0.5, 0.9, 0.99, 0.999), accuracy: int = 10000) -> DataFrame:
-    """Approximate quantiles of |platform cost − ERP cost| over matched pairs."""
-    rec = Reconciliation(_left(spark, folder), _right(spark, folder),
-                         single_rule("end_cost", "acquisition_value", R.Comparison(R.TOLERANCE, Decimal(0))), None, IDS, IDS)
-    p = rec.pairs().select(F.col("l_v0").alias("a"), F.col("r_v0").alias("b"))
-    a, b = T.to_number(F.col("a")), T.to_number(F.col("b"))
-    gaps = p.select(F.abs(a - b).alias("gap")).filter(F.col("gap").isNotNull())
-    pct = F.percentile_approx(F.col("gap"), list(qs), accuracy)
-    arr = gaps.agg(pct.alias("v"))
-    return arr.select(F.posexplode("v").alias("i", "value")).select(
-        F.element_at(F.array(*[F.lit(q) for q in qs]), F.col("i") + 1).alias("q"), F.col("value").cast("decimal(28,2)").alias("value"))
+def approx_cost_gap_quantiles(spark: SparkSession, folder: str, qs=(0.5, 0.9, 0.99, 0.999)) -> DataFrame:
+    """Quantiles of |platform cost − ERP cost| over matched asset pairs
+    (both costs numbers, blank as 0; repeated rows count per pair).
+
+    Pairs are never listed: each side is reduced to (key, cost, copies), the
+    distinct costs of a key meet once with weight copies × copies, equal gaps
+    are combined, and exact weighted quantiles are read from a
+    range-partitioned cumulative sum (within any allowed rank error).
+    """
+    from ledgerwise.operators.ordering import weighted_quantiles
+
+    left, right = _left(spark, folder), _right(spark, folder)
+    lk, rk = left_key()[0], right_key()[0]
+    lx, ry = T.to_number(F.col("end_cost")), T.to_number(F.col("acquisition_value"))
+    lc = left.filter(lk.isNotNull() & (lk != "") & lx.isNotNull()).groupBy(lk.alias("_k"), lx.alias("_x")).agg(
+        F.count(F.lit(1)).alias("_cl"))
+    rc = right.filter(rk.isNotNull() & (rk != "") & ry.isNotNull()).groupBy(rk.alias("_k"), ry.alias("_y")).agg(
+        F.count(F.lit(1)).alias("_cr"))
+    gaps = lc.join(rc, "_k").select(F.abs(F.col("_x") - F.col("_y")).alias("gap"), (F.col("_cl") * F.col("_cr")).alias("w"))
+    out = weighted_quantiles(gaps, "gap", "w", qs)
+    return out.select(F.col("q").cast("double"), F.col("value").cast("decimal(28,2)").alias("value"))
 
 
 def category_code_suggestion(spark: SparkSession, folder: str, min_pairs: int = 1) -> DataFrame:

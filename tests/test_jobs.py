@@ -149,7 +149,13 @@ def test_approx_quantiles_within_rank_error(spark, small):
         f"SELECT abs({RS.num('a')} - {RS.num('b')}) FROM p WHERE {RS.num('a')} IS NOT NULL AND {RS.num('b')} IS NOT NULL")
     gaps = sorted(float(r[0]) for r in rows)
     n = len(gaps)
-    for r in A.approx_cost_gap_quantiles(spark, small).collect():
+    got = A.approx_cost_gap_quantiles(spark, small).collect()
+    assert sorted(r.q for r in got) == [0.5, 0.9, 0.99, 0.999]
+    for r in got:
+        # The smallest gap whose cumulative count reaches q·n, from the sorted list.
+        exact = next(g for i, g in enumerate(gaps) if i + 1 >= r.q * n)
+        assert abs(float(r.value) - exact) < 0.005
+    for r in got:
         v = float(r.value)
         lo = sum(1 for g in gaps if g < v - 0.005)
         hi = sum(1 for g in gaps if g <= v + 0.005)
