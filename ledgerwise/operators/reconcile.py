@@ -27,6 +27,7 @@ from dataclasses import dataclass
 from decimal import Decimal
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -133,6 +134,7 @@ class Reconciliation:
         self.hot_key_rows = hot_key_rows
         self.materialize = materialize
         self._shared = False
+        self._persisted: list[DataFrame] = []
         self.nkeys = len(rules.keys)
         self.key_cols = [f"_k{j}" for j in range(self.nkeys)]
 
@@ -305,22 +307,34 @@ class Reconciliation:
             return True
 
     def _share_summaries(self) -> None:
-        """Write both per-key summaries to the shared checkpoint folder once,
-        for outputs that read them several times.
-
-        A summary has one row per key, far fewer than the ledger rows; writing
-        it once (one job each) replaces a rescan of both ledgers per use, cuts
-        the lineage a lost executor would replay and gives the planner the
-        summaries' real sizes.  Single-use outputs keep one fused plan, and
-        small inputs are rescanned instead (see :meth:`_should_materialize`).
+        """Keep both per-key summaries for outputs that read them several times.
+
+        A summary has one row per key, far fewer than the ledger rows.  Large
+        inputs write it once to the shared checkpoint folder (one job each):
+        that replaces a rescan of both ledgers per use, cuts the lineage a lost
+        executor would replay and gives the planner the summaries' real sizes.
+        Small inputs persist it instead (see :meth:`_should_materialize`); a
+        lost block is recomputed from its lineage.
         """
-        if self._shared or not self._should_materialize():
+        if self._shared:
             return
-        self.__dict__["right_summary"] = written_table(self.right_summary, "right-summary")
-        self.__dict__.pop("left_summary", None)
-        self.__dict__["left_summary"] = written_table(self.left_summary, "left-summary")
+        if self._should_materialize():
+            self.__dict__["right_summary"] = written_table(self.right_summary, "right-summary")
+            self.__dict__.pop("left_summary", None)
+            self.__dict__["left_summary"] = written_table(self.left_summary, "left-summary")
+        else:
+            self.__dict__["right_summary"] = self.right_summary.persist(StorageLevel.MEMORY_AND_DISK)
+            self.__dict__.pop("left_summary", None)
+            self.__dict__["left_summary"] = self.left_summary.persist(StorageLevel.MEMORY_AND_DISK)
+            self._persisted = [self.__dict__["right_summary"], self.__dict__["left_summary"]]
         self._shared = True
 
+    def release(self) -> None:
+        """Drop the persisted summaries, if any."""
+        for df in self._persisted:
+            df.unpersist()
+        self._persisted = []
+
     def _partner_flags(self) -> list[Column]:
         """Per field rule: does this left row differ from some right row of its key?"""
         flags = []

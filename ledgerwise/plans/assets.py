@@ -98,7 +98,7 @@ def reconciliation(spark: SparkSession, folder: str, rules: R.RuleSet | None = N
                          lookups(spark, folder), IDS, IDS)
     if key is not None:
         if len(_BUILT) >= _BUILT_LIMIT:
-            _BUILT.pop(next(iter(_BUILT)))
+            _BUILT.pop(next(iter(_BUILT))).release()
         _BUILT[key] = rec
     return rec
 
