@@ -112,6 +112,7 @@ def rule_set():
 
 
 def make_ledgers(seed, n_left=60, n_right=60, hot=25):
+    # Made-up ledgers for the test: random keys and cell values, one hot key.
     rnd = random.Random(seed)
     keys = [f"K{i:03d}" for i in range(12)] + [None, ""]
     pools = {"cost": NUMBERS, "dep": NUMBERS, "d": DATES, "flag": FLAGS, "method": METHODS, "path": PATHS, "raw": RAWS, "cat": CATS}
