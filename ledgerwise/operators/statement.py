@@ -161,7 +161,25 @@ def as_text(df: DataFrame, session_tz: str = "UTC") -> DataFrame:
 
 
 def duplicate_lines(journal: DataFrame, keys=("voucher_no", "line_item")) -> DataFrame:
-    """Line keys occurring more than once, with row and distinct-row counts."""
+    """Line keys occurring more than once, with row and distinct-row counts.
+
+    Repeated keys are found with a partially aggregated count; only the rows
+    of those keys are then compared whole, so the journal is not shuffled row
+    by row to count distinct rows of keys that occur once.
+    """
+    counts = journal.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows")).filter("rows > 1")
+    dup_keys = counts.select(*[F.col(k).alias(f"_d{i}") for i, k in enumerate(keys)])
+    cond = None
+    for i, k in enumerate(keys):
+        c = journal[k].eqNullSafe(dup_keys[f"_d{i}"])
+        cond = c if cond is None else cond & c
+    repeated = journal.join(dup_keys, cond, "left_semi")
     whole = F.struct(*[F.col(f"`{c}`") for c in journal.columns])
-    return journal.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(whole).alias("distinct_rows")).filter(
-        "rows > 1").select(*keys, F.col("rows").cast("long"), F.col("distinct_rows").cast("long"))
+    distinct = repeated.groupBy(*[F.col(k).alias(f"_d{i}") for i, k in enumerate(keys)]).agg(
+        F.count_distinct(whole).alias("distinct_rows"))
+    jcond = None
+    for i, k in enumerate(keys):
+        c = counts[k].eqNullSafe(distinct[f"_d{i}"])
+        jcond = c if jcond is None else jcond & c
+    return counts.join(distinct, jcond, "inner").select(*[counts[k] for k in keys], counts["rows"].cast("long").alias("rows"),
+                                                        F.col("distinct_rows").cast("long"))
