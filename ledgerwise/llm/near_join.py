@@ -35,10 +35,12 @@ from ledgerwise.session import written_table
 
 #: Longest list of common shingles that tasks get to order prefixes by.
 COMMON = 200_000
+#: Shingles that a task counts at a time.
+RUN = 1 << 22
 #: Lists of up to so many sets are compared pairwise, longer ones by way of a hub.
 FEW = 40
-#: Bits of the bitmaps that bound the overlap of two sets.
-BITS = 2048
+#: Bits of the bitmap that tells tasks whose sets are wanted.
+FILTER = 1 << 22
 
 
 def _sets(texts: pa.Array) -> list[np.ndarray]:
@@ -54,18 +56,28 @@ def _sets(texts: pa.Array) -> list[np.ndarray]:
 def common_shingles(docs: DataFrame, text: str = "text", most: int = COMMON) -> np.ndarray:
     """Hashes of the most frequent shingles, rarer ones first.
 
-    A shingle counts where it occurs at least four times in a run of rows.
+    A shingle counts where it occurs at least three times in a run of about
+    ``RUN`` shingles of one task.
     """
 
+    def repeated(parts: list[np.ndarray]) -> pa.RecordBatch:
+        hashes = np.sort(np.concatenate([np.zeros(0, np.uint64), *parts]))
+        first = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1])) if len(hashes) else np.zeros(0, int)
+        times = np.diff(np.append(first, len(hashes)))
+        many = times >= 3
+        return pa.RecordBatch.from_arrays(
+            [pa.array(hashes[first[many]].view(np.int64)), pa.array(times[many].astype(np.int64))], ["shingle", "times"])
+
     def count(batches):
+        parts, size = [], 0
         for batch in batches:
             for part in slices(batch, text):
-                hashes = np.sort(shingles_of(words_of(part.column(text)))[0])
-                first = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]])) if len(hashes) else np.zeros(0, int)
-                times = np.diff(np.append(first, len(hashes)))
-                many = times >= 4
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes[first[many]].view(np.int64)), pa.array(times[many].astype(np.int64))], ["shingle", "times"])
+                parts.append(shingles_of(words_of(part.column(text)))[0])
+                size += len(parts[-1])
+                if size >= RUN:
+                    yield repeated(parts)
+                    parts, size = [], 0
+        yield repeated(parts)
 
     top = (docs.select(text).mapInArrow(count, "shingle long, times long")
            .groupBy("shingle").agg(F.sum("times").alias("times"))
@@ -96,9 +108,24 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
 
 
 def _bitmap(s: np.ndarray) -> bytes:
-    """Parity of the set's elements in each of ``BITS`` slots: two sets differ
-    in at least as many elements as their bitmaps differ in bits."""
-    return np.packbits(np.bincount((s >> np.uint64(20)).astype(np.int64) % BITS, minlength=BITS) & 1).tobytes()
+    """Parity of the set's elements in each of some slots, two per element at least.
+
+    Two sets differ in at least as many elements as their bitmaps in bits.
+    """
+    size = max(1024, 1 << int(2 * len(s)).bit_length())
+    slots = (s >> np.uint64(20)).astype(np.int64) & (size - 1)
+    return np.packbits(np.bincount(slots, minlength=size) & 1).tobytes()
+
+
+def _differing(a: bytes, b: bytes) -> int:
+    """Bits that differ, once the longer bitmap is folded to the shorter one's slots."""
+    x, y = (a, b) if len(a) >= len(b) else (b, a)
+    number = int.from_bytes(x)
+    bits = 8 * len(x)
+    while bits > 8 * len(y):
+        bits //= 2
+        number = number >> bits ^ number & (1 << bits) - 1
+    return (number ^ int.from_bytes(y)).bit_count()
 
 
 def _prefixes(docs: DataFrame, text: str, id: str, percent: int, common) -> DataFrame:
@@ -125,21 +152,38 @@ def prefix_length(n, percent: int):
 
 
 def _whole_sets(docs: DataFrame, wanted: DataFrame, text: str, id: str, common) -> DataFrame:
-    """Whole ordered sets of the documents named in ``wanted`` (node)."""
-    chosen = docs.select(F.col(id).alias("node"), F.col(text).alias(text)).join(wanted, "node", "left_semi")
-    found = add_columns(chosen, text, "shingles array<long>",
-                        lambda batch: {"shingles": _lists(_ordered_sets(batch.column(text), common.value)[0])}, (text,))
-    return found
+    """Whole ordered sets of the documents named in ``wanted`` (node), and of a few others.
+
+    Tasks get a bitmap of ``FILTER`` bits over the ids' hashes, so the texts
+    themselves need no shuffle to find the ones that are wanted.
+    """
+    slot = F.pmod(F.xxhash64("node"), F.lit(FILTER))
+    words = wanted.select(F.shiftright(slot, 5).alias("word"), F.expr(f"shiftleft(1L, int(pmod(xxhash64(node), {FILTER}) & 31))").alias("bit"))
+    bitmap = np.zeros(FILTER // 32, np.int64)
+    for r in words.groupBy("word").agg(F.bit_or("bit").alias("bits")).toLocalIterator():
+        bitmap[r.word] = r.bits
+    shared = docs.sparkSession.sparkContext.broadcast(bitmap)
+
+    def compute(batches):
+        for batch in batches:
+            slots = batch.column("slot").to_numpy()
+            batch = batch.filter(pa.array((shared.value[slots >> 5] >> (slots & 31) & 1).astype(bool)))
+            for part in slices(batch, "text"):
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("node"), _lists(_ordered_sets(part.column("text"), common.value)[0])], ["node", "shingles"])
+
+    return docs.select(F.col(id).alias("node"), F.col(text).alias("text")).withColumn("slot", slot).mapInArrow(
+        compute, "node long, shingles array<long>")
 
 
 def _may_link(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) whose bitmaps leave room for the overlap that a link needs."""
-    side = lambda c: nodes.select(F.col("node").alias(c), F.col("n").alias(f"n{c}"), F.col("bits").alias(f"bits_{c}"))
+    side = lambda c: nodes.select(F.col("doc").alias(c), F.col("n").alias(f"n{c}"), F.col("bits").alias(f"bits_{c}"))
 
     def keep(batches):
         for batch in batches:
-            bits = [np.frombuffer(b"".join(batch.column(f"bits_{c}").to_pylist()), np.uint64).reshape(len(batch), -1) for c in "ab"]
-            differ = np.bitwise_count(bits[0] ^ bits[1]).sum(axis=1, dtype=np.int64)
+            bits = zip(batch.column("bits_a").to_pylist(), batch.column("bits_b").to_pylist(), strict=True)
+            differ = np.array([_differing(a, b) for a, b in bits], np.int64)
             total = batch.column("na").to_numpy() + batch.column("nb").to_numpy()
             yield batch.select(["a", "b"]).filter(pa.array(((total - differ) // 2) * (100 + percent) >= total * percent))
 
@@ -185,15 +229,15 @@ def near_duplicates(docs: DataFrame, text: str = "text", id: str = "doc_id", per
     filled = table.where("n > 0")
 
     # One node for each distinct set, one group for each prefix and size.
-    firsts = filled.groupBy("n", "prefix_key", "set_a", "set_b").agg(F.min("doc").alias("node"))
-    firsts = written_table(firsts, "near-nodes")
-    nodes = filled.join(firsts.select(F.col("node").alias("doc")), "doc", "left_semi").select(F.col("doc").alias("node"), "n", "rare", "bits")
+    same_set = ["n", "prefix_key", "set_a", "set_b"]
+    firsts = written_table(filled.groupBy(*same_set).agg(F.min("doc").alias("node"), F.min("rare").alias("rare")), "near-nodes")
     groups = firsts.groupBy("n", "prefix_key").agg(F.min("node").alias("grp"), F.count("*").alias("sets"))
-    members = (firsts.join(groups, ["n", "prefix_key"]).select("grp", "node", "sets")
-               .join(nodes.select("node", "n", "rare"), "node"))
+    members = written_table(firsts.join(groups, ["n", "prefix_key"]).select("grp", "node", "n", "rare", "sets"), "near-members")
+    copies = filled.select("doc", *same_set).join(firsts, same_set).where("doc <> node").select("doc")
+    others = written_table(copies.union(members.where("node <> grp").select("node")), "near-others")
 
     # Groups that share a prefix shingle; shingles with the same groups make one list.
-    posts = filled.join(groups.select(F.col("grp").alias("doc")), "doc", "left_semi").select(
+    posts = filled.select("doc", "prefix").join(others, "doc", "left_anti").select(
         F.explode("prefix").alias("shingle"), F.col("doc").alias("grp"))
     same = Window.partitionBy("shingle")
     shared = posts.select("grp", F.count("*").over(same).alias("groups"), F.sum(F.shiftright(F.xxhash64("grp"), 20)).over(same).alias("who"))
@@ -202,7 +246,7 @@ def near_duplicates(docs: DataFrame, text: str = "text", id: str = "doc_id", per
     lists = shared.unionByName(alone).join(members, "grp").select("list", "node", "n", "rare")
     lists = _by_length(lists, "near-lists")
 
-    likely = written_table(_may_link(_pairs(lists.where(F.col("long") <= FEW), percent), nodes, percent), "near-likely")
+    likely = written_table(_may_link(_pairs(lists.where(F.col("long") <= FEW), percent), filled, percent), "near-likely")
     wanted = likely.select(F.col("a").alias("node")).union(likely.select("b")).union(lists.where(F.col("long") > FEW).select("node")).distinct()
     sets = written_table(_whole_sets(docs, wanted, text, id, common), "near-sets")
     links = [_links(likely, sets, percent)]
