@@ -113,8 +113,8 @@ def _arith(node: ast.AST) -> Column:
 
 
 def arithmetic_value(d: Derivation) -> Column:
-    """Decimal result rounded half up to four places; 0 when undefined."""
-    value = F.round(_arith(d.tree), 4).cast(DERIVED_NUMBER_TYPE)
+    """Decimal result rounded half up to four places; 0 when undefined or too large."""
+    value = F.round(_arith(d.tree), 4).try_cast(DERIVED_NUMBER_TYPE)
     return F.coalesce(value, F.lit(0).cast(DERIVED_NUMBER_TYPE))
 
 

@@ -9,21 +9,22 @@ reliable checkpoint every few rounds.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwise.session import checkpoint_root, reliable_checkpoint
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 100,
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
                          checkpoint_every: int = 3) -> DataFrame:
     """(node, component) where component is the smallest node name reachable.
 
     ``edges`` are undirected; self-loops are allowed.  Each round a node takes
     the smallest label among itself and its neighbours, then jumps to its
     label's label (pointer jumping), which shortens chains geometrically, so
-    rounds grow with the logarithm of the graph's diameter.  Raises if the
-    labels have not settled after ``max_rounds`` rounds.
+    rounds grow with the logarithm of the graph's diameter.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
@@ -32,7 +33,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
     both = reliable_checkpoint(both)
     labels = both.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node"))
     labels = reliable_checkpoint(labels)
-    for rnd in range(1, max_rounds + 1):
+    for rnd in count(1):
         hop = both.join(labels.select(F.col("node").alias("b"), F.col("label").alias("nl")), "b")
         nbr = hop.groupBy(F.col("a").alias("node")).agg(F.min("nl").alias("nl"))
         stepped = labels.join(nbr, "node", "left").select(
@@ -47,4 +48,3 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
         labels = new
         if changed == 0:
             return labels.select("node", F.col("label").alias("component"))
-    raise RuntimeError(f"components did not settle in {max_rounds} rounds")

@@ -1,9 +1,8 @@
 """Lookup sheets: category codes, an enum map and allowed flag sets.
 
 Each loader turns a dirty sheet into a clean map with one row per name, so a
-lookup join can never multiply ledger rows.  Maps are joined by broadcast only
-after their row count has been checked against a bound; beyond it the join is
-an ordinary shuffle join.
+lookup join can never multiply ledger rows.  Spark chooses the join by the
+maps' sizes.
 """
 
 from __future__ import annotations
@@ -13,21 +12,6 @@ from pyspark.sql import functions as F
 
 from ledgerwise.functions.text import normalize_blank, strip_ws
 
-# Maps up to this many rows are broadcast to every task.
-BROADCAST_ROW_LIMIT = 200_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(df)`` when it provably has at most ``max_rows`` rows.
-
-    The check runs a bounded count (it stops after ``max_rows + 1`` rows);
-    larger inputs are returned unchanged and join by shuffle.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def category_map(sheet: DataFrame, name: str = "category_full_name", code: str = "category_map_code",
                  order: str = "row_no") -> DataFrame:
     """One code per category full name: the first row's stripped code.
@@ -61,7 +45,7 @@ def lookup_code(df: DataFrame, value: Column, mapping: DataFrame, out: str = "ma
     The map has one row per name, so the row count never changes.  ``out`` is
     NULL when the value is not in the map.
     """
-    m = bounded_broadcast(mapping.select(F.col("name").alias("_lk_name"), F.col("code").alias(out)))
+    m = mapping.select(F.col("name").alias("_lk_name"), F.col("code").alias(out))
     return df.join(m, value == F.col("_lk_name"), "left").drop("_lk_name")
 
 

@@ -35,13 +35,17 @@ def clean_name(raw: str | None) -> str:
 
 
 def unique_names(names: list[str]) -> list[str]:
-    """Later repeats of a name get _2, _3, ... in order."""
-    seen: dict[str, int] = {}
-    out = []
+    """Later repeats of a name get _2, _3, ... in order, skipping names in use."""
+    used, seen, out = set(names), {}, []
     for n in names:
         k = seen.get(n, 0) + 1
+        name = n if k == 1 else f"{n}_{k}"
+        while k > 1 and name in used:
+            k += 1
+            name = f"{n}_{k}"
         seen[n] = k
-        out.append(n if k == 1 else f"{n}_{k}")
+        used.add(name)
+        out.append(name)
     return out
 
 

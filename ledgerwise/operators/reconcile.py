@@ -27,7 +27,6 @@ from dataclasses import dataclass
 from decimal import Decimal
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,8 +34,7 @@ from ledgerwise.functions import text as T
 from ledgerwise.functions.derive import check_columns, derivation_column
 from ledgerwise.operators import compare as C
 from ledgerwise.operators import rules as R
-from ledgerwise.operators.lookups import bounded_broadcast
-from ledgerwise.session import spread, written_table
+from ledgerwise.session import written_table
 
 ONLY_LEFT = "only_left"
 ONLY_RIGHT = "only_right"
@@ -111,7 +109,7 @@ class Reconciliation:
     def __init__(self, left: DataFrame, right: DataFrame, rules: R.RuleSet, lookups: Lookups | None = None,
                  left_ids: tuple[str, ...] = ("src_file", "src_row"),
                  right_ids: tuple[str, ...] = ("src_file", "src_row"), key_ignore_case: bool = False,
-                 hot_key_rows: int = 1_000_000, materialize: bool | None = None):
+                 hot_key_rows: int = 1_000_000):
         if not rules.keys:
             raise R.RuleError("the rule set has no key rule")
         missing = missing_columns(rules, left.columns, right.columns)
@@ -132,9 +130,7 @@ class Reconciliation:
         self.right_ids = tuple(right_ids)
         self.key_ignore_case = key_ignore_case
         self.hot_key_rows = hot_key_rows
-        self.materialize = materialize
         self._shared = False
-        self._persisted: list[DataFrame] = []
         self.nkeys = len(rules.keys)
         self.key_cols = [f"_k{j}" for j in range(self.nkeys)]
 
@@ -149,21 +145,21 @@ class Reconciliation:
                 if mapping is None:
                     df = df.withColumn(f"_map{i}", F.lit(None).cast("string"))
                     continue
-                m = bounded_broadcast(mapping.select(F.col("name").alias(f"_mn{i}"), F.col("code").alias(f"_map{i}")))
+                m = mapping.select(F.col("name").alias(f"_mn{i}"), F.col("code").alias(f"_map{i}"))
                 df = df.join(m, name == F.col(f"_mn{i}"), "left").drop(f"_mn{i}")
             elif kind == R.ALLOWED_SET:
                 if self.lookups.allowed is None:
                     df = df.withColumn(f"_map{i}", F.lit(None).cast("array<string>"))
                     continue
-                m = bounded_broadcast(self.lookups.allowed.select(F.col("code").alias(f"_mn{i}"), F.col("allowed").alias(f"_map{i}")))
+                m = self.lookups.allowed.select(F.col("code").alias(f"_mn{i}"), F.col("allowed").alias(f"_map{i}"))
                 df = df.join(m, name == F.col(f"_mn{i}"), "left").drop(f"_mn{i}")
         return df
 
     def _project(self, side: str) -> DataFrame:
         if side == "left":
-            src, ids = self._with_lookups(spread(self.left)), self.left_ids
+            src, ids = self._with_lookups(self.left), self.left_ids
         else:
-            src, ids = spread(self.right), self.right_ids
+            src, ids = self.right, self.right_ids
         parts = _key_parts(self.rules, side, self.key_ignore_case)
         valid = F.lit(True)
         for p in parts:
@@ -292,49 +288,21 @@ class Reconciliation:
             )
         return self.right_rows.filter("_valid").groupBy(*self.key_cols).agg(*aggs)
 
-    def _should_materialize(self) -> bool:
-        """Whether outputs reading the per-key summaries several times should
-        write them first: yes when asked, and by default when the ledgers span
-        more scan partitions than twice the cluster's cores (large inputs,
-        where a rescan costs far more than writing one row per key)."""
-        if self.materialize is not None:
-            return self.materialize
-        try:
-            sc = self.left.sparkSession.sparkContext
-            parts = self.left.rdd.getNumPartitions() + self.right.rdd.getNumPartitions()
-            return parts > 2 * sc.defaultParallelism
-        except Exception:
-            return True
-
     def _share_summaries(self) -> None:
-        """Keep both per-key summaries for outputs that read them several times.
-
-        A summary has one row per key, far fewer than the ledger rows.  Large
-        inputs write it once to the shared checkpoint folder (one job each):
-        that replaces a rescan of both ledgers per use, cuts the lineage a lost
-        executor would replay and gives the planner the summaries' real sizes.
-        Small inputs persist it instead (see :meth:`_should_materialize`); a
-        lost block is recomputed from its lineage.
+        """Write both per-key summaries for outputs that read them several times.
+
+        A summary has one row per key, far fewer than the ledger rows.  Writing
+        it to the shared checkpoint folder replaces a rescan of both ledgers
+        per use, cuts the lineage that a lost executor would replay and gives
+        the planner the summaries' real sizes.
         """
         if self._shared:
             return
-        if self._should_materialize():
-            self.__dict__["right_summary"] = written_table(self.right_summary, "right-summary")
-            self.__dict__.pop("left_summary", None)
-            self.__dict__["left_summary"] = written_table(self.left_summary, "left-summary")
-        else:
-            self.__dict__["right_summary"] = self.right_summary.persist(StorageLevel.MEMORY_AND_DISK)
-            self.__dict__.pop("left_summary", None)
-            self.__dict__["left_summary"] = self.left_summary.persist(StorageLevel.MEMORY_AND_DISK)
-            self._persisted = [self.__dict__["right_summary"], self.__dict__["left_summary"]]
+        self.__dict__["right_summary"] = written_table(self.right_summary, "right-summary")
+        self.__dict__.pop("left_summary", None)
+        self.__dict__["left_summary"] = written_table(self.left_summary, "left-summary")
         self._shared = True
 
-    def release(self) -> None:
-        """Drop the persisted summaries, if any."""
-        for df in self._persisted:
-            df.unpersist()
-        self._persisted = []
-
     def _partner_flags(self) -> list[Column]:
         """Per field rule: does this left row differ from some right row of its key?"""
         flags = []
@@ -391,7 +359,6 @@ class Reconciliation:
         t = self.hot_key_rows
         hot = counts.filter(F.col(count_col) > t).select(
             *self.key_cols, F.ceil(F.col(count_col) / F.lit(t)).cast("int").alias("_buckets"))
-        hot = F.broadcast(hot)
         salted = rows.join(hot, self.key_cols, "left").withColumn(
             "_salt", F.when(F.col("_buckets").isNull(), F.lit(0))
             .otherwise(F.pmod(F.xxhash64(*[F.col(c) for c in salt_cols]), F.col("_buckets")).cast("int"))).drop("_buckets")

@@ -36,11 +36,12 @@ def check_columns(journal: DataFrame, vouchers: DataFrame) -> None:
 
 
 def exact_amounts(df: DataFrame, cols=("debit", "credit"), dtype: str = "decimal(18,2)") -> DataFrame:
-    """Amount columns as exact decimals; text is cast, junk raises under ANSI."""
+    """Amount columns as exact decimals; text is cast, blank is NULL, junk raises under ANSI."""
     out = df
     for c in cols:
         if not df.schema[c].dataType.typeName().startswith("decimal"):
-            out = out.withColumn(c, F.col(c).cast(dtype))
+            value = F.nullif(F.trim(F.col(c)), F.lit("")) if df.schema[c].dataType.typeName() == "string" else F.col(c)
+            out = out.withColumn(c, value.cast(dtype))
     return out
 
 
@@ -149,11 +150,13 @@ def as_text(df: DataFrame, session_tz: str = "UTC") -> DataFrame:
     ``YYYY-MM-DD HH:MM:SS`` (a fraction only when non-zero).
     """
     cols = []
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     for f in df.schema.fields:
         t = f.dataType.typeName()
         c = F.col(f"`{f.name}`")
         if t == "timestamp":
-            c = F.to_utc_timestamp(c, session_tz).cast("timestamp_ntz").cast("string")
+            c = epoch + F.make_dt_interval(secs=F.unix_micros(c).cast("decimal(20,0)") / F.lit(1_000_000).cast("decimal(7,0)"))
+            c = c.cast("string")
         else:
             c = c.cast("string")
         cols.append(c.alias(f.name))

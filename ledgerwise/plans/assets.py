@@ -8,7 +8,6 @@ Each returns a lazy DataFrame.
 
 from __future__ import annotations
 
-import os
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,8 +19,8 @@ from ledgerwise.operators import keys as K
 from ledgerwise.operators import lookups as LK
 from ledgerwise.operators import rules as R
 from ledgerwise.operators.reconcile import DIFFERENT, EQUAL, ONLY_LEFT, ONLY_RIGHT, Lookups, Reconciliation
-from ledgerwise.session import local_path, written_table
-from ledgerwise.sources.tables import read_table, table_path
+from ledgerwise.session import written_table
+from ledgerwise.sources.tables import read_table
 
 LEFT = "platform_assets"
 RIGHT = "erp_assets"
@@ -64,43 +63,10 @@ def lookups(spark: SparkSession, folder: str) -> Lookups:
     )
 
 
-# Built reconciliations per (application, folder, input file stamps): several
-# outputs of one session share the built plans instead of rebuilding the wide
-# rule expressions.  Only plans are kept, never data.
-_BUILT: dict = {}
-_BUILT_LIMIT = 4
-_INPUTS = (LEFT, RIGHT, "compare_rules", "category_codes", "voltage_codes", "system_flags")
-
-
-def _input_stamp(folder: str):
-    """Modification times and sizes of the input tables, or None when they
-    cannot be read from this process (then nothing is reused)."""
-    stamps = []
-    for name in _INPUTS:
-        try:
-            st = os.stat(local_path(table_path(folder, name)))
-        except OSError:
-            return None
-        stamps.append((st.st_mtime_ns, st.st_size))
-    return tuple(stamps)
-
-
 def reconciliation(spark: SparkSession, folder: str, rules: R.RuleSet | None = None) -> Reconciliation:
     """The rule-sheet reconciliation of the two asset ledgers."""
-    key = None
-    if rules is None:
-        stamp = _input_stamp(folder)
-        if stamp is not None:
-            key = (spark.sparkContext.applicationId, folder, stamp)
-            if key in _BUILT:
-                return _BUILT[key]
-    rec = Reconciliation(_left(spark, folder), _right(spark, folder), rules or rules_from_sheet(spark, folder),
-                         lookups(spark, folder), IDS, IDS)
-    if key is not None:
-        if len(_BUILT) >= _BUILT_LIMIT:
-            _BUILT.pop(next(iter(_BUILT))).release()
-        _BUILT[key] = rec
-    return rec
+    return Reconciliation(_left(spark, folder), _right(spark, folder), rules or rules_from_sheet(spark, folder),
+                          lookups(spark, folder), IDS, IDS)
 
 
 def single_rule(left_field: str, right_field: str, comparison: R.Comparison, calc_rule: str | None = None) -> R.RuleSet:
@@ -488,7 +454,7 @@ def category_crosswalk(spark: SparkSession, folder: str) -> DataFrame:
     rc = right.filter(rvalid).groupBy(rk.alias("_k"), F.substring(T.normalize_blank("category_code"), 1, 2).alias("prefix")).agg(
         F.count(F.lit(1)).alias("_rn"))
     pairs = lc.join(rc, "_k").groupBy("name", "prefix").agg(F.sum(F.col("_ln") * F.col("_rn")).cast("long").alias("pairs"))
-    cmap = LK.bounded_broadcast(category_map(spark, folder).select(F.col("name").alias("_mn"), F.col("code").alias("mapped_code")))
+    cmap = category_map(spark, folder).select(F.col("name").alias("_mn"), F.col("code").alias("mapped_code"))
     return pairs.join(cmap, F.col("name") == F.col("_mn"), "left").select("name", "prefix", "pairs", "mapped_code")
 
 

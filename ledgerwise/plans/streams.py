@@ -11,15 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwise.session import work_folder
-from ledgerwise.sources.tables import read_table
+from ledgerwise.sources.tables import read_table, table_path
 from ledgerwise.streaming import journal as J
 
-JOURNAL_GLOB = "journal_lines*.parquet"
-
 
 def _stream(spark: SparkSession, folder: str) -> DataFrame:
     schema = read_table(spark, folder, "journal_lines").schema
-    return J.journal_stream(spark, folder, schema, glob=JOURNAL_GLOB)
+    return J.journal_stream(spark, table_path(folder, "journal_lines"), schema)
 
 
 def journal_stream_statement(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,4 +34,4 @@ def journal_stream_dedup(spark: SparkSession, folder: str) -> DataFrame:
     base = work_folder(spark, "journal-dedup")
     q = J.start_dedup_stream(_stream(spark, folder), f"{base}/lines", f"{base}/checkpoint")
     q.awaitTermination()
-    return spark.read.parquet(f"{base}/lines")
+    return J.unique_lines(spark, f"{base}/lines", read_table(spark, folder, "journal_lines").schema)

@@ -64,11 +64,13 @@ def work_folder(spark: SparkSession, name: str) -> str:
 
 
 def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme for Python-side file access."""
+    """Path of a ``file:`` location, or of one without a scheme, for Python-side access."""
     if path.startswith("file://"):
         return path[len("file://"):]
     if path.startswith("file:"):
         return path[len("file:"):]
+    if "://" in path:
+        raise ValueError(f"{path} is no mounted folder: tasks write workbooks through the file system")
     return path
 
 
@@ -76,27 +78,6 @@ def makedirs(path: str) -> None:
     os.makedirs(local_path(path), exist_ok=True)
 
 
-def spread(df, min_partitions: int | None = None):
-    """Spread an input that arrives in too few partitions over all cores.
-
-    A large table stored as a few unsplittable files (one row group each)
-    scans in a handful of tasks, and every per-row expression after the scan
-    would run there too.  Such an input is shuffled round-robin to the default
-    parallelism; an input already split into enough scan tasks, as a
-    multi-file table on a cluster is, passes through untouched.
-    """
-    spark = df.sparkSession
-    try:
-        target = min_partitions or spark.sparkContext.defaultParallelism
-        current = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access plan the input as it is.
-        return df
-    if current < target:
-        return df.repartition(target)
-    return df
-
-
 def written_table(df, name: str):
     """Write ``df`` as Parquet to a new folder under the shared checkpoint
     folder and read it back: the lineage is cut in one job, and the table

@@ -7,10 +7,9 @@
   state live under the checkpoint location, so a restarted query neither
   loses nor double-counts a line; a replayed batch rewrites its own version.
 * :func:`start_dedup_stream` drops repeated arrivals of the same line.  Copies
-  of a line are identical, arrival time included, so the de-duplication key
-  carries the arrival time and the watermark on it bounds the state.  The
-  watermark is on arrival, not posting, so lines posted weeks earlier are
-  kept.  The Parquet file sink commits each batch exactly once.
+  of a line are identical, arrival time included, so each micro-batch is
+  compared with the lines already written for its own arrival days, however
+  late its files come; a replayed batch rewrites its own output.
 """
 
 from __future__ import annotations
@@ -18,10 +17,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from ledgerwise.operators import statement as S
 
 VERSION_COLUMN = "batch_id"
+DAY_COLUMN = "arrival_day"
 
 
 def journal_stream(spark: SparkSession, source: str, schema, glob: str | None = None, files_per_batch: int | None = None) -> DataFrame:
@@ -45,9 +46,12 @@ def start_statement_stream(lines: DataFrame, vouchers: DataFrame, out: str, chec
     def publish(batch: DataFrame, batch_id: int) -> None:
         t = batch.select("unit", "org", F.coalesce("_d", F.lit(0)).cast(S.TOTAL_TYPE).alias("debit"),
                          F.coalesce("_c", F.lit(0)).cast(S.TOTAL_TYPE).alias("credit"))
-        statement = S.mirror_pairs(t)
-        # Overwriting its own version makes a replayed batch idempotent.
-        statement.write.mode("overwrite").parquet(f"{out.rstrip('/')}/{VERSION_COLUMN}={batch_id:012d}")
+        t.persist()  # the mirror join reads it twice
+        try:
+            # Overwriting its own version makes a replayed batch idempotent.
+            S.mirror_pairs(t).write.mode("overwrite").parquet(f"{out.rstrip('/')}/{VERSION_COLUMN}={batch_id:012d}")
+        finally:
+            t.unpersist()
 
     w = totals.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint)
     if available_now:
@@ -65,10 +69,32 @@ def latest_statement(spark: SparkSession, out: str) -> DataFrame:
 
 
 def start_dedup_stream(lines: DataFrame, out: str, checkpoint: str, key: str = "line_id", arrival: str = "loaded_at",
-                       delay: str = "3 days", available_now: bool = True) -> StreamingQuery:
-    """Append one copy of each line to the Parquet table at ``out``."""
-    unique = lines.withWatermark(arrival, delay).dropDuplicates([key, arrival])
-    w = unique.writeStream.format("parquet").outputMode("append").option("path", out).option("checkpointLocation", checkpoint)
+                       available_now: bool = True) -> StreamingQuery:
+    """Keep one copy of each line in the table at ``out`` (see :func:`unique_lines`)."""
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        unique = batch.dropDuplicates([key, arrival]).withColumn(DAY_COLUMN, F.to_date(arrival)).persist()
+        try:
+            new = unique
+            if batch_id:
+                days = [r[0] for r in unique.select(DAY_COLUMN).distinct().collect()]
+                schema = StructType([*unique.schema.fields, StructField(VERSION_COLUMN, LongType())])
+                earlier = spark.read.schema(schema).parquet(out).where(
+                    (F.col(VERSION_COLUMN) < batch_id) & (F.col(DAY_COLUMN).isin(days) | F.col(DAY_COLUMN).isNull()))
+                same = [unique[c].eqNullSafe(earlier[c]) for c in (key, arrival)]
+                new = unique.join(earlier, same, "left_anti")
+            new.write.mode("overwrite").partitionBy(DAY_COLUMN).parquet(f"{out.rstrip('/')}/{VERSION_COLUMN}={batch_id:012d}")
+        finally:
+            unique.unpersist()
+
+    w = lines.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)
     if available_now:
         w = w.trigger(availableNow=True)
     return w.start()
+
+
+def unique_lines(spark: SparkSession, out: str, schema: StructType) -> DataFrame:
+    """The lines written by :func:`start_dedup_stream`, in the journal's columns."""
+    stored = StructType([*schema.fields, StructField(DAY_COLUMN, DateType()), StructField(VERSION_COLUMN, LongType())])
+    return spark.read.schema(stored).parquet(out).select(*schema.names)

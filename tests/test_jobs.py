@@ -221,7 +221,7 @@ def test_dedup_stream_keeps_one_copy_per_line(spark, small):
     for _ in range(2):  # a second run after a stop must add nothing
         q = J.start_dedup_stream(J.journal_stream(spark, land, schema, files_per_batch=1), f"{base}/lines", f"{base}/ckpt")
         q.awaitTermination()
-    out = spark.read.parquet(f"{base}/lines")
+    out = J.unique_lines(spark, f"{base}/lines", schema)
     ids = [r.line_id for r in out.select("line_id").collect()]
     assert len(ids) == len(set(ids))
     assert set(ids) == {r.line_id for r in spark.read.parquet(os.path.join(small, "journal_lines.parquet")).select("line_id").collect()}

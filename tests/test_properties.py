@@ -53,7 +53,7 @@ def py_fixed(x):
     if b == "":
         return ""
     if re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)", b):
-        return str(Decimal(b).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
+        return str(Decimal(b).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP) + 0)  # + 0 turns -0.00 into 0.00
     return b
 
 

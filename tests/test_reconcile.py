@@ -158,22 +158,20 @@ def brute_force(left, right):
     return out
 
 
-def reconcile(spark, left, right, partitions=None, hot_key_rows=1_000_000, materialize=None):
+def reconcile(spark, left, right, partitions=None, hot_key_rows=1_000_000):
     l = spark.createDataFrame(left, LEFT_SCHEMA)
     r = spark.createDataFrame(right, RIGHT_SCHEMA)
     if partitions:
         l, r = l.repartition(partitions), r.repartition(partitions)
     cmap = spark.createDataFrame(list(CATEGORY_MAP.items()), "name string, code string")
-    return Reconciliation(l, r, rule_set(), Lookups(categories=cmap), ("id",), ("id",), hot_key_rows=hot_key_rows,
-                          materialize=materialize)
+    return Reconciliation(l, r, rule_set(), Lookups(categories=cmap), ("id",), ("id",), hot_key_rows=hot_key_rows)
 
 
-@pytest.mark.parametrize("seed,hot_key_rows,materialize", [(1, 1_000_000, None), (2, 1_000_000, True), (3, 1_000_000, False),
-                                                          (4, 4, True)])
-def test_status_and_messages_match_brute_force(spark, seed, hot_key_rows, materialize):
+@pytest.mark.parametrize("seed,hot_key_rows", [(1, 1_000_000), (2, 1_000_000), (4, 4)])
+def test_status_and_messages_match_brute_force(spark, seed, hot_key_rows):
     left, right = make_ledgers(seed)
     want = brute_force(left, right)
-    rec = reconcile(spark, left, right, hot_key_rows=hot_key_rows, materialize=materialize)
+    rec = reconcile(spark, left, right, hot_key_rows=hot_key_rows)
     got = {r.match_key: (r.left_rows, r.right_rows, r.status, r.differing_fields)
            for r in rec.key_status().collect() if r.match_key}
     assert got == {k: v[:4] for k, v in want.items()}
@@ -312,5 +310,5 @@ def test_differing_pair_counts_match_brute_force(spark, seed):
                     if compared(f, lrow[2 + j], rrow[3 + j])[2]:
                         pairs[f] += 1
                         keys[f].add(k)
-    got = {r.field: (r.keys, r.pairs) for r in reconcile(spark, left, right, materialize=(seed % 2 == 0)).differing_pair_counts().collect()}
+    got = {r.field: (r.keys, r.pairs) for r in reconcile(spark, left, right).differing_pair_counts().collect()}
     assert got == {f: (len(keys[f]), pairs[f]) for f in FIELDS}
