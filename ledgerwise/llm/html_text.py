@@ -8,9 +8,8 @@ two-means threshold on the smoothed ratios separates content from the rest.
 What the markup itself names as a menu, header, footer, sidebar, notice,
 advert, form or comment never counts as content.
 
-The article is the innermost element that holds most of the content found (the
-smallest ``article`` or ``main`` around it where there is one), with all lines
-in it that the markup does not rule out, so that short paragraphs stay.
+The article is the innermost element that holds most of the content found (an
+``article`` or ``main`` where one does), with all lines in it that the markup does not rule out, so that short paragraphs stay.
 
 Null and empty pages, and pages without running text, have the empty text.
 """
@@ -38,6 +37,8 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 SKIPPED = frozenset(
     "aside button canvas datalist dialog footer form head iframe input label math menu nav noscript object option script select style "
     "svg template textarea title video audio".split())
+#: Elements that may hold an article's blocks; "" is the page itself.
+HOMES = frozenset(["", "body", "center", "div", "html", "section", "table", "tbody", "td", "tr"])
 #: Roles and words in class or id that mark an element as no part of the article.
 ROLES = frozenset("alert banner complementary contentinfo dialog form menu menubar navigation search toolbar".split())
 MARKS = frozenset(
@@ -189,17 +190,19 @@ def main_text(html: str | None) -> str:
     able = [x for x in lines if x.open]
     if not able:
         return ""
-    ratios = smoothed_ratios(lines)
+    ratios = smoothed_ratios(able)
     border = content_threshold(ratios)
-    chosen = [x for x, r in zip(lines, ratios, strict=True) if x.open and r >= border] or able
-    total = sum(len(x.text) for x in chosen)
-    inside: dict[int, int] = {}
+    chosen = [x for x, r in zip(able, ratios, strict=True) if r >= border]
+    inside: dict[int, list[int]] = {}
     for x in chosen:
         for e in x.path:
-            inside[e] = inside.get(e, 0) + len(x.text)
+            here = inside.setdefault(e, [0, 0])
+            here[0] += len(x.text)
+            here[1] += 1
+    length, number = inside[0]
     # Elements are numbered as they open, so the largest number is the innermost.
-    articles = [e for e, n in inside.items() if names[e] in ("article", "main") and 2 * n > total]
-    home = max(articles or [e for e, n in inside.items() if 5 * n > 4 * total])
+    articles = [e for e, (n, _) in inside.items() if names[e] in ("article", "main") and 2 * n > length]
+    home = max(articles or [e for e, (n, k) in inside.items() if names[e] in HOMES and 5 * n >= 4 * length and 5 * k >= 4 * number])
     return "\n".join(x.text for x in able if home in x.path)
 
 
