@@ -17,7 +17,9 @@ from ledgerwise.streaming import journal as J
 
 def _stream(spark: SparkSession, folder: str) -> DataFrame:
     schema = read_table(spark, folder, "journal_lines").schema
-    return J.journal_stream(spark, table_path(folder, "journal_lines"), schema)
+    # As a pattern that only its own name matches, the path may be a file or a folder.
+    path = table_path(folder, "journal_lines")
+    return J.journal_stream(spark, f"{path[:-1]}[{path[-1]}]", schema)
 
 
 def journal_stream_statement(spark: SparkSession, folder: str) -> DataFrame:
