@@ -13,6 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerwise.operators.ordering import global_rank
+from ledgerwise.session import written_table
+
 JOURNAL_REQUIRED = ["voucher_no", "unit", "counterparty", "debit", "credit"]
 VOUCHER_REQUIRED = ["voucher_no"]
 TOTAL_TYPE = "decimal(28,2)"
@@ -186,3 +189,35 @@ def duplicate_lines(journal: DataFrame, keys=("voucher_no", "line_item")) -> Dat
         jcond = c if jcond is None else jcond & c
     return counts.join(distinct, jcond, "inner").select(*[counts[k] for k in keys], counts["rows"].cast("long").alias("rows"),
                                                         F.col("distinct_rows").cast("long"))
+
+
+def confirmation_balances(statement: DataFrame) -> DataFrame:
+    """Per pair of different parties: its balance, the same balance as the
+    other side's lines show it (0 without any), and the gap between the two."""
+    balance = (F.col("debit") - F.col("credit")).cast("decimal(29,2)")
+    mirror = (F.col("mirror_credit") - F.col("mirror_debit")).cast("decimal(29,2)")
+    return statement.filter(F.col("unit") != F.col("org")).select(
+        "unit", "org", balance.alias("balance"), mirror.alias("mirror_balance"),
+        (balance - mirror).cast("decimal(30,2)").alias("gap"), F.col("mirror_unit").isNotNull().alias("has_mirror"))
+
+
+def match_lines(lines: DataFrame) -> DataFrame:
+    """Lines between two different parties, each with the line that offsets it.
+
+    A line of (A, B) and one of (B, A) with the opposite amount offset each
+    other; within a pair and amount, lines meet in the order of posting date
+    and line id, one to one.  ``matched_line_id`` is NULL for a line left over.
+
+    Places within a pair and amount come from one ranking over range
+    partitions, so no task holds all lines of a busy pair.
+    """
+    amount = (F.coalesce("debit", F.lit(0)) - F.coalesce("credit", F.lit(0))).cast("decimal(19,2)")
+    between = lines.filter(F.col("unit") != F.col("counterparty")).select(
+        "line_id", "voucher_no", "unit", F.col("counterparty").alias("org"), "posting_date", amount.alias("amount")).filter("amount <> 0")
+    group = ["unit", "org", "amount"]
+    ranked = written_table(global_rank(between, [*group, "posting_date", "line_id"]), "ranked-lines")
+    placed = ranked.join(ranked.groupBy(*group).agg(F.min("rank").alias("_first")), group).withColumn("_place", F.col("rank") - F.col("_first"))
+    partners = placed.select(F.col("org").alias("unit"), F.col("unit").alias("org"), (-F.col("amount")).cast("decimal(19,2)").alias("amount"),
+                             "_place", F.col("line_id").alias("matched_line_id"))
+    return placed.join(partners, [*group, "_place"], "left").select(
+        "line_id", "voucher_no", "unit", "org", "posting_date", "amount", "matched_line_id")

@@ -19,6 +19,7 @@ from ledgerwise.operators import keys as K
 from ledgerwise.operators import lookups as LK
 from ledgerwise.operators import rules as R
 from ledgerwise.operators.reconcile import DIFFERENT, EQUAL, ONLY_LEFT, ONLY_RIGHT, Lookups, Reconciliation
+from ledgerwise.operators.trend import status_trend
 from ledgerwise.session import written_table
 from ledgerwise.sources.tables import read_table
 
@@ -491,6 +492,54 @@ def approx_cost_gap_quantiles(spark: SparkSession, folder: str, qs=(0.5, 0.9, 0.
     return out.select(F.col("q").cast("double"), F.col("value").cast("decimal(28,2)").alias("value"))
 
 
+class RepeatedKeyError(ValueError):
+    """A ledger that must have unique keys repeats one."""
+
+
+def keyed_asset_ledgers(spark: SparkSession, folder: str, fail_on_repeats: bool = False) -> DataFrame:
+    """Both ledgers under a unique asset key: which rows are loaded, copies, in conflict or without a key.
+
+    Each ledger is written as a table partitioned by outcome, so that
+    ``outcome=loaded`` holds the ledger with unique keys and the other folders
+    the rows set aside.  With ``fail_on_repeats`` a repeated key is an error.
+    """
+    sides = []
+    for side, ledger, key in (("left", _left(spark, folder), left_key()), ("right", _right(spark, folder), right_key())):
+        rows = written_table(K.key_outcomes(ledger, key, IDS), f"keyed-{side}", "outcome")
+        if fail_on_repeats:
+            repeated = [r.match_key for r in rows.filter(F.col("outcome").isin(K.COPY, K.CONFLICT)).select("match_key").limit(5).collect()]
+            if repeated:
+                raise RepeatedKeyError(f"{side} ledger repeats keys, among them {repeated}")
+        sides.append(rows.select(F.lit(side).alias("side"), *IDS, "match_key", "outcome"))
+    return sides[0].unionByName(sides[1])
+
+
+def recoded_asset_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Assets found only in one ledger beside assets found only in the other
+    with the same project element and cost, and how many fields agree."""
+    def keyed(rows, key, project, cost):
+        return rows.withColumn("_asset", key[0]).withColumn("_project", T.strip_ws(project)).withColumn(
+            "_cost", T.parse_decimal(cost).cast("string"))
+
+    left = keyed(missing_assets(spark, folder), left_key(), "wbs_code", "end_cost")
+    right = keyed(extra_assets(spark, folder), right_key(), "wbs_element", "acquisition_value")
+    same = tuple(R.Rule(0, c, c, None, None, True, None, R.Comparison(R.KEY)) for c in ("_project", "_cost"))
+    rules = R.RuleSet((*same, *rules_from_sheet(spark, folder).fields))
+    pairs = Reconciliation(left, right, rules, lookups(spark, folder), (*IDS, "_asset"), (*IDS, "_asset")).pairs()
+    agreeing = sum(((~F.col(f"differs_{i}")).cast("int") for i in range(len(rules.fields))), F.lit(0))
+    names = ("file", "row", "key")
+    columns = {f"{side}_{n}": F.col(f"{side[0]}_id{j}") for side in ("left", "right") for j, n in enumerate(names)}
+    order = ("left_file", "left_row", "right_file", "right_row", "left_key", "right_key")
+    return pairs.select(*[columns[c].alias(c) for c in order], agreeing.cast("int").alias("agreeing_fields"))
+
+
+def reconciliation_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Per asset key, the status across successive exports of both ledgers."""
+    exports = (read_table(spark, folder, t) for t in ("platform_exports", "erp_exports"))
+    categories = Lookups(categories=LK.category_map(read_table(spark, folder, "category_codes")))
+    return status_trend(*exports, rules_from_sheet(spark, folder), categories)
+
+
 def category_code_suggestion(spark: SparkSession, folder: str, min_pairs: int = 1) -> DataFrame:
     """Suggested category-code prefix for platform category names that the
     category map lacks, learned from the ERP categories of matched assets.

@@ -442,6 +442,64 @@ def _copies(side: str) -> str:
 
 CONFLICTING_ASSET_COPIES = f"SELECT * FROM ({_copies('left')}) UNION ALL SELECT * FROM ({_copies('right')})"
 
+UNIT_CONFIRMATION_LETTERS = (
+    "SELECT unit, org, (debit - credit)::DECIMAL(29,2) AS balance, (mirror_credit - mirror_debit)::DECIMAL(29,2) AS mirror_balance, "
+    "(debit - credit - mirror_credit + mirror_debit)::DECIMAL(30,2) AS gap, mirror_unit IS NOT NULL AS has_mirror "
+    f"FROM ({COUNTERPARTY_STATEMENT}) WHERE unit <> org"
+)
+INTERCOMPANY_LINE_MATCHING = (
+    f"WITH {_KEPT}, a AS (SELECT line_id, voucher_no, unit, counterparty AS org, posting_date, "
+    "(coalesce(debit, 0) - coalesce(credit, 0))::DECIMAL(19,2) AS amount FROM kept WHERE unit <> counterparty), "
+    "p AS (SELECT *, row_number() OVER (PARTITION BY unit, org, amount ORDER BY posting_date, line_id) AS place FROM a WHERE amount <> 0) "
+    "SELECT l.line_id, l.voucher_no, l.unit, l.org, l.posting_date, l.amount, m.line_id AS matched_line_id FROM p l LEFT JOIN p m "
+    "ON m.unit = l.org AND m.org = l.unit AND m.amount = -l.amount AND m.place = l.place"
+)
+
+
+def _keyed_ledger(side: str, table: str, key: str) -> str:
+    return (
+        f"SELECT '{side}' AS side, src_file, src_row, k AS match_key, CASE WHEN k IS NULL OR k = '' THEN 'blank_key' "
+        "WHEN count(DISTINCT content) OVER (PARTITION BY k) > 1 THEN 'conflict' "
+        "WHEN row_number() OVER (PARTITION BY k ORDER BY src_file, src_row) = 1 THEN 'loaded' ELSE 'copy' END AS outcome "
+        f"FROM (SELECT src_file, src_row, {key} AS k, [*COLUMNS(* EXCLUDE (src_file, src_row))]::VARCHAR[] AS content FROM {table})"
+    )
+
+
+KEYED_ASSET_LEDGERS = (
+    f"{_keyed_ledger('left', 'platform_assets', 'orig_asset_code')} UNION ALL {_keyed_ledger('right', 'erp_assets', 'company_code || asset_no')}"
+)
+RECODED_ASSET_CANDIDATES = (
+    f"WITH {_KEYED}, l AS (SELECT * FROM lk WHERE k IS NULL OR k = '' OR k NOT IN (SELECT k FROM rk WHERE k IS NOT NULL)), "
+    "r AS (SELECT * FROM rk WHERE k IS NULL OR k = '' OR k NOT IN (SELECT k FROM lk WHERE k IS NOT NULL)) "
+    "SELECT l.src_file AS left_file, l.src_row AS left_row, r.src_file AS right_file, r.src_row AS right_row, l.k AS left_key, "
+    "r.k AS right_key, (" + " + ".join(f"(NOT ({d}))::INTEGER" for *_, d in FIELD_RULES) + ") AS agreeing_fields FROM l JOIN r "
+    f"ON {blank('l.wbs_code')} = {blank('r.wbs_element')} AND {blank('l.wbs_code')} <> '' "
+    f"AND {blank('l.end_cost')} <> '' AND {blank('r.acquisition_value')} <> '' "
+    f"AND {num('l.end_cost')} AND {num('r.acquisition_value')} AND {dec('l.end_cost')} = {dec('r.acquisition_value')}"
+)
+_N = range(len(FIELD_RULES))
+RECONCILIATION_TREND = (
+    f"WITH cmap AS ({CATEGORY_MAP}), days AS (SELECT exported_on AS d, row_number() OVER (ORDER BY exported_on) AS n FROM "
+    "(SELECT exported_on FROM platform_exports INTERSECT SELECT exported_on FROM erp_exports)), "
+    "lk AS (SELECT *, orig_asset_code AS k FROM platform_exports WHERE orig_asset_code <> ''), "
+    "rk AS (SELECT *, company_code || asset_no AS k FROM erp_exports WHERE company_code || asset_no <> ''), "
+    "dk AS (SELECT l.k, l.exported_on AS d, " + ", ".join(f"bool_or({r[4]}) AS f{i}" for i, r in enumerate(FIELD_RULES)) +
+    " FROM lk l JOIN rk r ON l.k = r.k AND l.exported_on = r.exported_on GROUP BY 1, 2), "
+    "sides AS (SELECT k, d, bool_or(a) AS a, bool_or(b) AS b FROM (SELECT k, exported_on AS d, true AS a, false AS b FROM lk "
+    "UNION ALL SELECT k, exported_on, false, true FROM rk) GROUP BY 1, 2), "
+    "st AS (SELECT k, d, n, " + ", ".join(f"coalesce(f{i}, false) AS f{i}" for i in _N) +
+    ", (" + " + ".join(f"coalesce(f{i}, false)::INTEGER" for i in _N) + ")::INTEGER AS nd, "
+    "CASE WHEN NOT a THEN 'only_right' WHEN NOT b THEN 'only_left' WHEN nd > 0 THEN 'different' ELSE 'equal' END AS status "
+    "FROM sides JOIN days USING (d) LEFT JOIN dk USING (k, d)), "
+    "before AS (SELECT l.*, p.status AS was, (" + " + ".join(f"coalesce(l.f{i} AND p.f{i}, false)::INTEGER" for i in _N) +
+    ")::INTEGER AS again FROM st l LEFT JOIN st p ON p.k = l.k AND p.n = l.n - 1) "
+    "SELECT k AS match_key, d AS exported_on, status, nd AS differing_fields, "
+    "(n - max(CASE WHEN was IS DISTINCT FROM status THEN n END) OVER upto + 1)::INTEGER AS run, again AS repeated_fields, "
+    "(count(*) FILTER (status = 'different') OVER upto)::INTEGER AS times_different "
+    "FROM before WINDOW upto AS (PARTITION BY k ORDER BY n)"
+)
+
+
 # Query name → reference SQL, for the queries whose result SQL can state.
 ORACLES = {
     "normalized_blanks": NORMALIZED_BLANKS,
@@ -507,4 +565,9 @@ ORACLES = {
     "journal_as_text": JOURNAL_AS_TEXT,
     "sheet_catalog": SHEET_CATALOG,
     "conflicting_asset_copies": CONFLICTING_ASSET_COPIES,
+    "unit_confirmation_letters": UNIT_CONFIRMATION_LETTERS,
+    "intercompany_line_matching": INTERCOMPANY_LINE_MATCHING,
+    "keyed_asset_ledgers": KEYED_ASSET_LEDGERS,
+    "recoded_asset_candidates": RECODED_ASSET_CANDIDATES,
+    "reconciliation_trend": RECONCILIATION_TREND,
 }

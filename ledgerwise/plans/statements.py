@@ -60,6 +60,11 @@ def intercompany_mismatches(spark: SparkSession, folder: str) -> DataFrame:
     return S.intercompany_mismatches(statement(spark, folder))
 
 
+def intercompany_line_matching(spark: SparkSession, folder: str) -> DataFrame:
+    """Kept lines between two parties, paired off with the lines that offset them."""
+    return S.match_lines(statement_detail_lines(spark, folder))
+
+
 def monthly_counterparty_statement(spark: SparkSession, folder: str) -> DataFrame:
     """The statement per posting month; mirrors come from the same month."""
     lines = statement_detail_lines(spark, folder).withColumn("month", F.trunc("posting_date", "month"))

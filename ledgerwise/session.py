@@ -78,13 +78,14 @@ def makedirs(path: str) -> None:
     os.makedirs(local_path(path), exist_ok=True)
 
 
-def written_table(df, name: str):
+def written_table(df, name: str, *partition_by: str):
     """Write ``df`` as Parquet to a new folder under the shared checkpoint
-    folder and read it back: the lineage is cut in one job, and the table
-    read back carries its real size for join planning."""
+    folder, partitioned by the columns named, and read it back: the lineage is
+    cut in one job, and the table read back carries its real size for join
+    planning."""
     spark = df.sparkSession
     path = work_folder(spark, name)
-    df.write.parquet(path)
+    df.write.partitionBy(*partition_by).parquet(path)
     # The schema is known, so reading back needs no footer-inference job.
     return spark.read.schema(df.schema).parquet(path)
 
