@@ -120,20 +120,23 @@ def _logistic(margin: np.ndarray, good: np.ndarray) -> tuple[float, float]:
     return max(a, 1e-3), b
 
 
-def learn_quality(labelled: DataFrame, most: int = 12_000, cost: float = 0.05, rounds: int = 20) -> QualityModel:
-    """A model from the columns ``text`` and ``quality`` (1: good, 0: bad).
+def learn_quality(docs: DataFrame, labels: DataFrame, most: int = 12_000, cost: float = 0.05, rounds: int = 20, id: str = "doc_id") -> QualityModel:
+    """A model from ``docs`` (``id``, ``text``) and ``labels`` (``id``, ``quality``, 1: good, 0: bad).
 
-    At most about ``most`` rows are used, half of each label where there are
-    enough, chosen by a hash of the text; their features come to the driver.
+    At most about ``most`` labels are used, half of each kind where there are
+    enough, chosen by a hash of the id.  So few are sent to all tasks, and no
+    text is shuffled to find its label; the chosen texts' features come to the
+    driver.
     """
-    rows = labelled.where("quality in (0, 1)").select(F.coalesce("text", F.lit("")).alias("text"), F.col("quality").cast("int").alias("quality"))
-    counts = {r.quality: r["count"] for r in rows.groupBy("quality").count().collect()}
+    known = labels.where("quality in (0, 1)").select(id, F.col("quality").cast("int").alias("quality"))
+    counts = {r.quality: r["count"] for r in known.groupBy("quality").count().collect()}
     total = sum(counts.values())
     share = (counts.get(1, 0) + 1) / (total + 2)
     if len(counts) < 2:
         return QualityModel(np.zeros(SLOTS), 0.0, 1.0, float(np.log(share / (1 - share))), share)
     keep = {k: min(1.0, most / 2 / v) for k, v in counts.items()}
-    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < F.when(F.col("quality") == 1, keep[1]).otherwise(keep[0]) * (1 << 20))
+    chosen = known.where(F.pmod(F.xxhash64(id), F.lit(1 << 20)) < F.when(F.col("quality") == 1, keep[1]).otherwise(keep[0]) * (1 << 20))
+    rows = docs.select(id, F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), id).select("text", "quality")
 
     def extract(batches):
         for batch in batches:
@@ -143,7 +146,7 @@ def learn_quality(labelled: DataFrame, most: int = 12_000, cost: float = 0.05, r
                     part.column("quality"),
                     pa.array([slots[a:b].astype(np.int32).tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)], pa.binary())], ["quality", "slots"])
 
-    got = chosen.mapInArrow(extract, "quality int, slots binary").orderBy("slots").collect()
+    got = rows.mapInArrow(extract, "quality int, slots binary").orderBy("slots").collect()
     slots = [np.frombuffer(r.slots, np.int32) for r in got]
     good = np.array([r.quality == 1 for r in got])
     weight = np.where(good, 1 / keep[1], 1 / keep[0])

@@ -47,7 +47,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every document, learned from four of five folds of the labelled ones."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     labels = read_table(spark, folder, "labels").where(_fold(5) != 0).select("doc_id", "quality")
-    model = quality.learn_quality(docs.join(labels, "doc_id"))
+    model = quality.learn_quality(docs, labels)
     scored = quality.score_quality(docs, model, drop=("text",))
     return scored.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", "predicted")
 
