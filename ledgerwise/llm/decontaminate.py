@@ -7,9 +7,10 @@ a time.  A window's 64 bits fall into ``BLOCKS`` blocks; fingerprints within
 ``RADIUS`` bits of each other are within ``RADIUS // BLOCKS`` bits in one block
 at least, so looking up every block among the items' blocks and their near
 values finds all fingerprints within the radius.  The passage around each such
-window is then compared with the item exactly: five-word shingles weigh less
-the more items share them, and the weighted Jaccard similarity must reach
-``SIMILARITY``.
+window is then compared with the item exactly, by the Jaccard similarity of
+their five-word shingles.  It is taken twice: plain, and with shingles that
+weigh less the more items of the benchmark share them.  The larger one must
+reach ``SIMILARITY``.
 
 Items are searched for in runs of ``ITEMS`` at a time, whose index tasks
 receive whole; a larger benchmark takes more passes over the documents.
@@ -17,7 +18,7 @@ receive whole; a larger benchmark takes more passes over the documents.
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -91,15 +92,29 @@ def _shingles(words: np.ndarray) -> np.ndarray:
     return out
 
 
+def _item_words(items: list[tuple[int, str]]) -> list[np.ndarray]:
+    words = _words(pa.array([t or "" for _, t in items], pa.large_string()))
+    return [words.hashes[a:b] for a, b in zip(words.first[:-1], words.first[1:], strict=True)]
+
+
+def shared_shingles(items: list[tuple[int, str]]) -> dict[int, int]:
+    """Number of items that hold a shingle, for those in more than one."""
+    held = [np.zeros(0, np.uint64)]
+    for low in range(0, len(items), ITEMS):
+        held += [np.unique(_shingles(w)) for w in _item_words(items[low: low + ITEMS]) if len(w)]
+    found, times = np.unique(np.concatenate(held), return_counts=True)
+    return dict(zip(found[times > 1].tolist(), times[times > 1].tolist(), strict=True))
+
+
 class Index:
-    """Fingerprints of items by window size, looked up by blocks."""
-
-    def __init__(self, items: list[tuple[int, str]]):
-        words = _words(pa.array([t or "" for _, t in items], pa.large_string()))
-        own = [words.hashes[a:b] for a, b in zip(words.first[:-1], words.first[1:], strict=True)]
-        spread = Counter(s for w in own if len(w) for s in set(_shingles(w).tolist()))
-        self.items = [Item(i, w, {s: 1 / spread[s] for s in set(_shingles(w).tolist())}) if len(w) else Item(i, w, {})
-                      for (i, _), w in zip(items, own, strict=True)]
+    """Fingerprints of items by window size, looked up by blocks.
+
+    ``spread`` has the ``shared_shingles`` of the whole benchmark.
+    """
+
+    def __init__(self, items: list[tuple[int, str]], spread: dict[int, int]):
+        self.items = [Item(i, w, {s: 1 / spread.get(s, 1) for s in set(_shingles(w).tolist())} if len(w) else {})
+                      for (i, _), w in zip(items, _item_words(items), strict=True)]
         targets = defaultdict(list)
         for number, item in enumerate(self.items):
             if len(item.words):
@@ -123,9 +138,11 @@ class Index:
             self.sizes[size] = prints, [f[1:] for f in found], tables
 
     def _similarity(self, item: Item, passage: np.ndarray) -> float:
+        """The larger of the plain and the weighted Jaccard similarity."""
         there = set(_shingles(passage).tolist()) if len(passage) else set()
-        shared = sum(w for s, w in item.weights.items() if s in there)
-        return shared / (sum(item.weights.values()) + sum(1.0 for s in there if s not in item.weights))
+        shared = [w for s, w in item.weights.items() if s in there]
+        others = len(there) - len(shared)
+        return max(len(shared) / (len(item.weights) + others), sum(shared) / (sum(item.weights.values()) + others))
 
     def search(self, hashes: np.ndarray, first: np.ndarray) -> dict[tuple[int, int], tuple[float, int, int]]:
         """(similarity, first word, end word) by (row, item number)."""
@@ -173,9 +190,10 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", id:
     schema = "doc long, item_id long, similarity double, start long, end long"
     rows = docs.select(F.col(id).cast("long").alias("doc"), F.col(text).alias("text"))
     items = [(r.item_id, r.text) for r in benchmark.where("text is not null").select("item_id", "text").distinct().orderBy("item_id", "text").toLocalIterator()]
+    spread = shared_shingles(items)
     found = None
     for low in range(0, max(len(items), 1), ITEMS):
-        index = spark.sparkContext.broadcast(Index(items[low: low + ITEMS]))
+        index = spark.sparkContext.broadcast(Index(items[low: low + ITEMS], spread))
 
         def search(batches, index=index):
             for batch in batches:
