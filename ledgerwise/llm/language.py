@@ -7,6 +7,10 @@ The language whose profile has the largest cosine with the text wins.
 
 Null texts and texts without a letter get ``und`` and score 0.  Equal cosines
 go to the language first in alphabetical order.
+
+The score of a text in a learned language grows with its distinct trigrams n,
+much like n / (n + half); in any other language it stays low.  ``learn_limits``
+finds both from texts that the profiles have not seen.
 """
 
 from __future__ import annotations
@@ -16,7 +20,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwise.llm.columns import add_columns
@@ -25,6 +29,10 @@ from ledgerwise.llm.words import column_bytes
 UNKNOWN = "und"
 DIMENSIONS = 512
 _SYMBOLS = 4096
+#: Texts with fewer distinct trigrams, about five words, score alike in all languages.
+TELLING = 32
+#: Share of the texts in a learned language that may score below its limit.
+MISSED = 0.001
 
 
 @dataclass
@@ -35,6 +43,23 @@ class Profiles:
     vectors: np.ndarray
 
 
+@dataclass
+class Limits:
+    """Least scores of texts in a learned language, as shares of the usual score."""
+
+    half: float
+    shares: dict[str, float]
+
+    def is_known(self) -> Column:
+        """Whether a row of ``identify_language`` is in a learned language, or too short to tell."""
+        named = F.col("lang_pred") != UNKNOWN
+        if not self.shares:
+            return named
+        share = F.element_at(F.create_map(*[F.lit(x) for pair in self.shares.items() for x in pair]), F.col("lang_pred"))
+        usual = F.col("trigrams") / (F.col("trigrams") + self.half)
+        return named & ((F.col("trigrams") < TELLING) | (F.col("score") >= share * usual))
+
+
 @lru_cache(1)
 def _letters() -> np.ndarray:
     """Symbol of every code point: 0 for what is no letter, else 1 to 4095.
@@ -55,8 +80,8 @@ def _letter_vectors() -> np.ndarray:
     return (rng.integers(0, 2, (_SYMBOLS, DIMENSIONS), dtype=np.int8) * 2 - 1).astype(np.float32)
 
 
-def _bundle(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Bundled vector and number of letters of each text."""
+def _bundle(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Bundled vector, number of letters and of distinct trigrams of each text."""
     data, offsets = column_bytes(texts)
     n = len(offsets) - 1
     points = np.frombuffer(data.tobytes().decode("utf-8", "replace").encode("utf-32-le"), np.uint32)
@@ -67,9 +92,9 @@ def _bundle(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     keep = symbols > 0
     keep[1:] |= symbols[:-1] > 0
     symbols, row = symbols[keep], row[keep]
-    vectors = np.zeros((n, DIMENSIONS), dtype=np.float32)
+    vectors, distinct = np.zeros((n, DIMENSIONS), dtype=np.float32), np.zeros(n, dtype=np.int64)
     if len(symbols) < 3:
-        return vectors, letters
+        return vectors, letters, distinct
     used = np.flatnonzero(np.bincount(symbols, minlength=_SYMBOLS))
     size = len(used)
     small = np.zeros(_SYMBOLS, dtype=np.int64)
@@ -97,7 +122,8 @@ def _bundle(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
             cells = (at[a:b][mine] - top) * len(part) + grams[a:b][mine] - low
             counts = np.bincount(cells, minlength=rows * len(part)).reshape(rows, len(part))
             vectors[top: top + rows] += counts.astype(np.float32) @ bound
-    return vectors, letters
+            distinct[top: top + rows] += np.count_nonzero(counts, axis=1)
+    return vectors, letters, distinct
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -105,18 +131,25 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.where(length > 0, length, 1)
 
 
+def _sample(labelled: DataFrame, per_language: int) -> DataFrame | None:
+    """About so many rows of each language, chosen by a hash of the text; None without any."""
+    rows = labelled.select("text", "lang").where("text is not null and lang is not null")
+    counts = {r.lang: r["count"] for r in labelled.where("lang is not null").groupBy("lang").count().collect()}
+    if not counts:
+        return None
+    share = F.create_map(*[F.lit(x) for k, v in counts.items() for x in (k, min(1.0, per_language / v))])
+    return rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < F.element_at(share, F.col("lang")) * (1 << 20))
+
+
 def learn_profiles(labelled: DataFrame, per_language: int = 5000) -> Profiles:
     """Language profiles from the columns ``text`` and ``lang``.
 
     About ``per_language`` rows of each language are used, chosen by a hash of
     the text.  Rows with a null in either column teach nothing.
     """
-    rows = labelled.select("text", "lang").where("text is not null and lang is not null")
-    counts = {r.lang: r["count"] for r in labelled.where("lang is not null").groupBy("lang").count().collect()}
-    if not counts:
+    chosen = _sample(labelled, per_language)
+    if chosen is None:
         return Profiles([], np.zeros((0, DIMENSIONS), np.float32))
-    share = F.create_map(*[F.lit(x) for k, v in counts.items() for x in (k, min(1.0, per_language / v))])
-    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < F.element_at(share, F.col("lang")) * (1 << 20))
 
     def bundle(batches):
         sums: dict[str, np.ndarray] = {}
@@ -135,18 +168,41 @@ def learn_profiles(labelled: DataFrame, per_language: int = 5000) -> Profiles:
     return Profiles(names, _unit(np.array([sums[k] for k in names])).astype(np.float32))
 
 
+def learn_limits(labelled: DataFrame, per_language: int = 5000) -> Limits:
+    """Score limits from the columns ``text`` and ``lang``.
+
+    Half of the texts, by checksum, are scored with profiles of the other half.
+    A language's limit is a low quantile of its scores, or that of all
+    languages where this is lower, as few texts may miss a language's odd ones.
+    """
+    half = F.pmod(F.crc32("text"), F.lit(2))
+    unseen = _sample(labelled.where(half == 1), per_language)
+    if unseen is None:
+        return Limits(0.0, {})
+    scored = identify_language(unseen, learn_profiles(labelled.where(half == 0), per_language), ("text", "lang"))
+    found = scored.where((F.col("trigrams") >= TELLING) & (F.col("score") > 0)).toPandas()
+    if found.empty:
+        return Limits(0.0, {})
+    middle = float((found["trigrams"] * (1 / found["score"] - 1)).median())
+    found["share"] = found["score"] * (1 + middle / found["trigrams"])
+    lowest = lambda shares: float(shares.quantile(MISSED, "lower"))
+    every, own = lowest(found["share"]), {k: lowest(v) for k, v in found.groupby("lang_pred")["share"]}
+    languages = [r.lang for r in labelled.where("lang is not null").select("lang").distinct().collect()]
+    return Limits(middle, {k: min(every, own.get(k, every)) for k in languages})
+
+
 def identify_language(df: DataFrame, profiles: Profiles, drop: tuple[str, ...] = ()) -> DataFrame:
-    """``df`` with ``lang_pred`` and ``score``, the cosine cut to 0 to 1."""
+    """``df`` with ``lang_pred``, ``score``, the cosine cut to 0 to 1, and ``trigrams``, the distinct ones."""
 
     def compute(batch: pa.RecordBatch) -> dict[str, pa.Array]:
-        vectors, letters = _bundle(batch.column("text"))
+        vectors, letters, distinct = _bundle(batch.column("text"))
         if not profiles.languages:
-            return {"lang_pred": pa.array([UNKNOWN] * len(batch)), "score": pa.array(np.zeros(len(batch)))}
+            return {"lang_pred": pa.array([UNKNOWN] * len(batch)), "score": pa.array(np.zeros(len(batch))), "trigrams": pa.array(distinct)}
         cosines = _unit(vectors) @ profiles.vectors.T
         best = cosines.argmax(axis=1)
         known = letters > 0
         names = np.where(known, np.array(profiles.languages, dtype=object)[best], UNKNOWN)
         score = np.where(known, np.clip(cosines[np.arange(len(best)), best], 0, 1), 0).astype(np.float64)
-        return {"lang_pred": pa.array(names, pa.string()), "score": pa.array(score)}
+        return {"lang_pred": pa.array(names, pa.string()), "score": pa.array(score), "trigrams": pa.array(distinct)}
 
-    return add_columns(df, "text", "lang_pred string, score double", compute, drop, 1 << 20)
+    return add_columns(df, "text", "lang_pred string, score double, trigrams long", compute, drop, 1 << 20)
