@@ -6,6 +6,8 @@ and long hexadecimal strings.  Beyond them, every run of at least
 ``WINDOW`` characters slides over it with counts that are updated, not
 recounted, at each step, and where the Shannon entropy in some window reaches
 the limit for the candidate's character class, the candidate is a secret.
+Strings of letters, or of one letter case with some digits, may be words joined
+together: those are secrets only if few of their letter pairs are common ones.
 Strings on the allow list (digests of public files, identifiers, links) are not.
 
 Spans count code points, end exclusive.  Null texts are empty.
@@ -32,21 +34,39 @@ CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 
 MIN_LENGTH, WINDOW = 20, 20
 #: Bits per character from which a window of each character class is random.
-ENTROPY = {"digits": 3.2, "hex": 3.3, "mixed": 3.9}
-#: Public strings that look random: UUIDs, data URIs' media types, digests named as such.
-ALLOWED = (re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"), re.compile(r"(sha\d+|md5)[-_=].*", re.I))
+ENTROPY = {"digits": 3.2, "hex": 3.3, "mixed": 3.9, "letters": 3.2}
+#: Letter pairs common in European languages: at least three of five in words, three of ten in random letters.
+PAIRS = frozenset(
+    "ab ac ad ag ai al am an ap ar as at au av ay be bi bl bo br ca ce ch ci ck cl co cr ct cu da de di do du ea ec ed ee ef eg ei el em en "
+    "ep er es et eu ev ex fe ff fi fo fr ga ge gh gi gl gn go gr gu ha he hi ho ht ia ic id ie if ig il im in io ir is it iv ke ki la ld le "
+    "li ll lo lt lu ly ma me mi mm mo mp mu na nc nd ne ng ni nn no ns nt nu ob oc od of og oi ol om on oo op or os ot ou ov ow pa pe ph pi "
+    "pl po pp pr pu qu ra rd re ri rk rm rn ro rr rs rt ru ry sa sc se sh si so sp ss st su ta te th ti to tr ts tt tu ty tz ub uc ue ui ul "
+    "um un up ur us ut va ve vi vo wa we wh wi wo".split())
+#: Stretches long enough to tell random letters from abbreviations.
+STRETCH = re.compile(r"[a-z0-9]{10,}")
+#: Public strings that look random: UUIDs, digests named as such, alphabets.
+ALLOWED = (re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"), re.compile(r"(sha\d+|md5)[-_=].*", re.I),
+           re.compile(r"(abcdefghijklmnopqrstuvwxyz|qwertyuiopasdfghjklzxcvbnm)+[\d+/_=-]*", re.I))
+
+
+def reads_as_words(s: str) -> bool:
+    """Whether the letter pairs of ``s`` are mostly common ones, or too few to tell."""
+    pairs = [a + b for run in STRETCH.findall(s.lower()) for a, b in zip(run, run[1:], strict=False) if a.isalpha() and b.isalpha()]
+    return len(pairs) < 8 or sum(p in PAIRS for p in pairs) * 5 >= len(pairs) * 3
 
 
 def character_class(s: str) -> str | None:
-    """Class of a candidate; None for what reads as words: no digit in it, or only one letter case and few digits."""
+    """Class of a candidate; None for words, with few digits if any."""
     digits = sum(c.isdigit() for c in s)
     if digits == len(s):
         return "digits"
-    if not digits:
-        return None
-    if all(c in "0123456789abcdef" for c in s.lower()):
+    if digits and all(c in "0123456789abcdef" for c in s.lower()):
         return "hex"
-    return "mixed" if s.lower() != s and s.upper() != s or digits * 5 >= len(s) else None
+    if digits and s.lower() != s and s.upper() != s:
+        return "mixed"
+    if not reads_as_words(s):
+        return "letters"
+    return "mixed" if digits * 5 >= len(s) else None
 
 
 def peak_entropy(s: str, window: int = WINDOW) -> float:
