@@ -6,7 +6,9 @@ before.  A line's text-to-tag ratio is high in running text and low in menus.
 Gaussian smoothing along the page lifts short lines amid long ones, and a
 two-means threshold on the smoothed ratios separates content from the rest.
 What the markup itself names as a menu, header, footer, sidebar, notice,
-advert, form or comment never counts as content.
+advert, form or comment does not count as content.  A form, or a word in a
+class or id, may also stand on an element around the article; it is ignored
+there if the element holds more dense text than the rest of the page.
 
 The article is the innermost element that holds most of the content found (an
 ``article`` or ``main`` where one does), with all lines in it that the markup does not rule out, so that short paragraphs stay.
@@ -35,7 +37,7 @@ BLOCKS = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose text is no part of the article.
 SKIPPED = frozenset(
-    "aside button canvas datalist dialog footer form head iframe input label math menu nav noscript object option script select style "
+    "aside button canvas datalist dialog footer head iframe input label math menu nav noscript object option script select style "
     "svg template textarea title video audio".split())
 #: Elements that may hold an article's blocks; "" is the page itself.
 HOMES = frozenset(["", "body", "center", "div", "html", "section", "table", "tbody", "td", "tr"])
@@ -55,12 +57,24 @@ KEPT, LINES_OUT, DROPPED = range(3)
 
 @dataclass
 class Line:
-    """A block's text, the tags before it, the element it lies in and whether it may be content."""
+    """A block's text, the tags before it, the element it lies in and whether it may be content.
+
+    ``mark`` is the innermost element whose name rules the line out, or 0.
+    """
 
     text: str
     tags: int
     path: tuple[int, ...]
     open: bool
+    mark: int = 0
+
+
+@dataclass
+class Mark:
+    """An element ruled out by its name: the next such one around it, and whether the name says nothing else."""
+
+    outer: int
+    plain: bool
 
 
 class _Page(HTMLParser):
@@ -70,8 +84,9 @@ class _Page(HTMLParser):
         self.parts: list[str] = []
         self.tags = 0
         self.names: dict[int, str] = {0: ""}
-        # Open elements: (tag, number, KEPT, or how its text is left out).
-        self.stack: list[tuple[str, int, int]] = [("", 0, KEPT)]
+        self.marks: dict[int, Mark] = {}
+        # Open elements: (tag, number, KEPT, or how its text is left out, its mark if only a name leaves it out).
+        self.stack: list[tuple[str, int, int, int]] = [("", 0, KEPT, 0)]
 
     def _flush(self) -> None:
         if not self.parts:
@@ -79,10 +94,11 @@ class _Page(HTMLParser):
         text = " ".join("".join(self.parts).split())
         self.parts = []
         if text:
-            self.lines.append(Line(text, self.tags, tuple([e[1] for e in self.stack]), self.stack[-1][2] == KEPT))
+            self.lines.append(Line(text, self.tags, tuple([e[1] for e in self.stack]), self.stack[-1][2] == KEPT, self.stack[-1][3]))
             self.tags = 0
 
     def _left_out(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+        """Whether an element is no part of the article, whatever it holds."""
         if tag in SKIPPED:
             return True
         if tag == "header":
@@ -96,10 +112,20 @@ class _Page(HTMLParser):
                 return True
             if name == "style" and value and re.search(r"display\s*:\s*none", value):
                 return True
-            if name in ("class", "id") and value and any(w.lower() in MARKS for w in _WORDS.findall(value)):
-                return True
         return False
 
+    def _mark(self, tag: str, attrs: list[tuple[str, str | None]], outer: int) -> Mark | None:
+        """The mark of an element whose name rules it out."""
+        if tag in ("html", "body", "article", "main", "header"):
+            return None
+        found = Mark(outer, False) if tag == "form" else None
+        for name, value in attrs:
+            for part in value.split() if name in ("class", "id") and value else ():
+                listed = [w.lower() in MARKS for w in _WORDS.findall(part)]
+                if any(listed):
+                    found = Mark(outer, all(listed) or found is not None and found.plain)
+        return found
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
         if tag in BLOCKS:
@@ -113,10 +139,17 @@ class _Page(HTMLParser):
         if tag not in VOID:
             number = len(self.names)
             self.names[number] = tag
-            state = self.stack[-1][2]
-            if state == KEPT and self._left_out(tag, attrs):
-                state = LINES_OUT if tag in BLOCKS else DROPPED
-            self.stack.append((tag, number, state))
+            state, mark = self.stack[-1][2:]
+            if tag == "main" and mark:
+                state, mark = KEPT, 0
+            if state == KEPT or mark and state == LINES_OUT:
+                out = LINES_OUT if tag in BLOCKS else DROPPED
+                if self._left_out(tag, attrs):
+                    state, mark = out, 0
+                elif named := self._mark(tag, attrs, mark):
+                    self.marks[number] = named
+                    state, mark = out, number
+            self.stack.append((tag, number, state, mark))
 
     def _close(self, tags: set[str], within: str = "") -> None:
         """Close the innermost open element of ``tags``, unless a list, table or section opened since."""
@@ -155,9 +188,44 @@ def page_lines(html: str) -> tuple[list[Line], dict[int, str]]:
     page = _Page()
     page.feed(html)
     page.close()
+    _open_wrappers(page.lines, page.names, page.marks)
     return page.lines, page.names
 
 
+def _open_wrappers(lines: list[Line], names: dict[int, str], marks: dict[int, Mark]) -> None:
+    """Ignore the marks of elements that hold the article.
+
+    Such an element has more dense text than the lines that no other mark rules
+    out.  Where its name says nothing but what it is, as ``comments`` does, it
+    must hold an ``article`` too, or several paragraphs that are all there is.
+    """
+    able = [x for x in lines if x.open or x.mark]
+    if not any(x.mark for x in able):
+        return
+    ratios = smoothed_ratios(able)
+    border = content_threshold(ratios)
+    dense = [x for x, r in zip(able, ratios, strict=True) if r >= border]
+    in_article = lambda x: any(names[e] in ("article", "main") for e in x.path)
+    for number in sorted({m for x in able for m in x.path if m in marks}, reverse=True):
+        mark, around = marks[number], {0}
+        outer = mark.outer
+        while outer:
+            around.add(outer)
+            outer = marks[outer].outer
+        inside = [x for x in dense if x.mark == number]
+        outside = [x for x in dense if x.mark in around and number not in x.path]
+        article = any(names[e] == "article" and e > number for x in inside for e in x.path)
+        most = sum(len(x.text) for x in inside) > sum(len(x.text) for x in outside)
+        if mark.plain:
+            holds = most and (article or not outside and len(inside) >= 3)
+        else:
+            holds = most or article and not any(in_article(x) for x in outside)
+        if holds:
+            for x in able:
+                if x.mark == number:
+                    x.mark, x.open = mark.outer, not mark.outer
+
+
 def smoothed_ratios(lines: list[Line], deviation: float = 1.0) -> np.ndarray:
     """Text-to-tag ratios after Gaussian smoothing along the page."""
     ratios = np.array([len(x.text) / max(x.tags, 1) for x in lines])

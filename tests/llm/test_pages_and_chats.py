@@ -22,6 +22,22 @@ def test_main_text_leaves_the_rest_of_the_page_out(spark):
     assert got == {1: ("", 0), 2: ("", 0), 3: ("a", 1), 4: ("<<<&&", 5)}
 
 
+@pytest.mark.parametrize("around", [
+    '<div class="layout has-sidebar">{}</div>', '<div id="category-social">{}</div>', "<form action=/>{}</form>",
+    '<div class="sidebar"><main>{}</main></div>', '<form><div class="no-comments">{}</div></form>'])
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_article_inside_a_marked_element(around, tag):
+    article = f"<{tag}><h2>Title</h2><p>{LONG}<p>Ok.<p>{LONG}</{tag}>"
+    rest = f'<div class="sidebar"><p>{LONG}</div><div class="comments"><p>{LONG}</div><nav>Home</nav>'
+    assert main_text(f"<body><nav>Home</nav>{around.format(article + rest)}<footer>(c)</footer></body>") == f"Title\n{LONG}\nOk.\n{LONG}"
+
+
+def test_named_parts_stay_out_however_long():
+    comments = f'<div id="comments" class="comments-area">{f"<div><p>{LONG}</div>" * 9}</div>'
+    assert main_text(f"<body><div><p>{LONG}</div>{comments}</body>") == LONG
+    assert main_text(f'<body><nav>Home</nav><div class="cookie-notice">{LONG}</div></body>') == ""
+
+
 @pytest.mark.parametrize("range_bytes", [1 << 20, 300])
 def test_archives_round_trip(spark, range_bytes):
     rng = random.Random(1)
