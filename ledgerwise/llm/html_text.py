@@ -12,6 +12,7 @@ there if the element holds more dense text than the rest of the page.
 
 The article is the innermost element that holds most of the content found (an
 ``article`` or ``main`` where one does), with all lines in it that the markup does not rule out, so that short paragraphs stay.
+Content found elsewhere stays as well, with the other lines of its container.
 
 Null and empty pages, and pages without running text, have the empty text.
 """
@@ -271,7 +272,16 @@ def main_text(html: str | None) -> str:
     # Elements are numbered as they open, so the largest number is the innermost.
     articles = [e for e, (n, _) in inside.items() if names[e] in ("article", "main") and 2 * n > length]
     home = max(articles or [e for e, (n, k) in inside.items() if names[e] in HOMES and 5 * n >= 4 * length and 5 * k >= 4 * number])
-    return "\n".join(x.text for x in able if home in x.path)
+    around = next(x.path[: x.path.index(home) + 1] for x in chosen if home in x.path)
+    homes, single = {home}, set()
+    for x in chosen:
+        if homes.isdisjoint(x.path):
+            container = max(e for e in x.path if names[e] in HOMES or names[e] in ("article", "main"))
+            if container in around:
+                single.add(id(x))
+            else:
+                homes.add(container)
+    return "\n".join(x.text for x in able if id(x) in single or not homes.isdisjoint(x.path))
 
 
 def extract_main_text(pages: DataFrame, html: str = "html", drop: tuple[str, ...] = ("html",)) -> DataFrame:

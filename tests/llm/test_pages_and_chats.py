@@ -38,6 +38,13 @@ def test_named_parts_stay_out_however_long():
     assert main_text(f'<body><nav>Home</nav><div class="cookie-notice">{LONG}</div></body>') == ""
 
 
+@pytest.mark.parametrize("tag", ["article", "div", "section"])
+def test_article_that_goes_on_in_a_second_container(tag):
+    first, second = "".join(f"<p>{i} {LONG}" for i in range(14)), "".join(f"<p>{i} {LONG}" for i in range(14, 17)) + "<p>End."
+    page = f'<body>{"<div><a href=/>Link</a></div>" * 6}<{tag}>{first}</{tag}><div class="ad">Buy this.</div><{tag}>{second}</{tag}><footer>(c)</footer></body>'
+    assert main_text(page) == "\n".join([*(f"{i} {LONG}" for i in range(17)), "End."])
+
+
 @pytest.mark.parametrize("range_bytes", [1 << 20, 300])
 def test_archives_round_trip(spark, range_bytes):
     rng = random.Random(1)
