@@ -1,16 +1,24 @@
-"""Adding computed columns to a DataFrame one Arrow batch at a time."""
+"""Column helpers: ASCII lower case, and columns computed one Arrow batch at a time."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from string import ascii_lowercase, ascii_uppercase
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, _parse_datatype_string
 
 from ledgerwise.llm.words import slices
 
 
+def ascii_lower(text: Column) -> Column:
+    """``text`` with the letters A to Z in lower case and all others as they are."""
+    # Text of ASCII only takes the faster function; the result is the same.
+    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
+
+
 def add_columns(
     df: DataFrame,
     text: str,

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwise.llm import chat, decontaminate, fingerprints, html_text, language, near_join, packing, quality, secret_scan, warc
+from ledgerwise.llm import chat, decontaminate, fingerprints, html_text, language, lexical_search, line_dedup, near_join, packing, quality, secret_scan, warc
 from ledgerwise.sources.tables import read_table
 
 
@@ -89,3 +89,14 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     archives = warc.write_archives(read_table(spark, folder, "pages"))
     return warc.read_archives(archives, with_payload=False).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def documents_without_shared_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents without the lines that ten or more of them share, as a checksum."""
+    kept = line_dedup.drop_shared_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def benchmark_rankings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by their words."""
+    return lexical_search.rank_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))

@@ -82,12 +82,12 @@ def column_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0]: offsets[-1]], offsets - offsets[0]
 
 
-def _block_end(data: np.ndarray, offsets: np.ndarray, begin: int) -> int:
-    """End of a block that cuts no word: a row boundary or white space."""
+def _block_end(data: np.ndarray, offsets: np.ndarray, begin: int, gaps: np.ndarray) -> int:
+    """End of a block that cuts no word: a row boundary or a gap."""
     size = _BLOCK
     while begin + size < len(data):
         row = offsets[np.searchsorted(offsets, begin + size, side="right") - 1]
-        spaces = np.flatnonzero(_SPACE[data[begin: begin + size]])
+        spaces = np.flatnonzero(gaps[data[begin: begin + size]])
         end = max(int(row), begin + int(spaces[-1]) if len(spaces) else 0)
         if end > begin:
             return end
@@ -95,20 +95,20 @@ def _block_end(data: np.ndarray, offsets: np.ndarray, begin: int) -> int:
     return len(data)
 
 
-def words_of(texts: pa.Array, split_marks: bool = False) -> Words:
+def words_of(texts: pa.Array, split_marks: bool = False, gaps: np.ndarray = _SPACE) -> Words:
     """All words of a text column.
 
     With ``split_marks``, one closing ``.,;:!?`` after an ASCII letter or digit
-    is a word of its own.
+    is a word of its own.  ``gaps`` tells which of the 256 byte values end words.
     """
     data, offsets = column_bytes(texts)
     hashes, starts, ends = [], [], []
     begin = 0
     while begin < len(data):
-        end = _block_end(data, offsets, begin)
+        end = _block_end(data, offsets, begin, gaps)
         block = data[begin:end]
         up, down = _POWERS if len(block) <= _BLOCK else (_powers(_ODD, len(block)), _powers(_INVERSE, len(block)))
-        solid = ~_SPACE[block]
+        solid = ~gaps[block]
         edge = np.zeros(len(block) + 1, dtype=bool)
         edge[0] = edge[-1] = True
         rows = offsets[np.searchsorted(offsets, begin): np.searchsorted(offsets, end, side="right")] - begin
