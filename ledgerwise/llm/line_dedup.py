@@ -16,7 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwise.llm.columns import ascii_lower
+from ledgerwise.session import written_table
 
+#: A key is hot when a document in so many has it.  There are then at most so
+#: many times a document's mean number of lines, few enough to broadcast.
+HOT = 1000
 _SPACES = " \t\n\v\f\r"
 
 
@@ -53,8 +57,15 @@ def drop_shared_lines(docs: DataFrame, documents: int = 10, text: str = "text",
     """
     rows = docs.drop("n_lines", "n_dropped").withColumn("_same", F.xxhash64(text))
     found = rows.select(F.col(id).alias("_id"), "_same", F.posexplode(_key_hashes(text)).alias("_at", "_key")).where("_key is not null")
-    shared = found.groupBy("_key").agg(F.count_distinct(F.struct("_id", F.when(F.col("_id").isNull(), F.col("_same")))).alias("n"))
-    dropped = found.join(shared.where(F.col("n") >= documents), "_key").groupBy("_id", "_same").agg(F.array_sort(F.collect_set("_at")).alias("_dropped"))
+    shared = found.groupBy("_key").agg(F.count_distinct(F.struct("_id", F.when(F.col("_id").isNull(), F.col("_same")))).alias("_n"))
+    shared = written_table(shared.where(F.col("_n") >= documents), "shared-lines")
+    # The lines of very common keys are dealt to many tasks, each with about a thousandth of the documents.
+    buckets = F.ceil(F.col("_n") * HOT / max(docs.count(), 1)).cast("int")
+    common = shared.select("_key", buckets.alias("_buckets"))
+    hot = F.broadcast(common.where("_buckets > 1"))
+    dealt = found.join(hot, "_key", "left").withColumn("_bucket", F.coalesce(F.pmod("_same", "_buckets"), F.lit(0)).cast("int")).drop("_buckets")
+    repeated = common.select("_key", F.explode(F.sequence(F.lit(0), F.col("_buckets") - 1)).alias("_bucket"))
+    dropped = dealt.join(repeated, ["_key", "_bucket"]).groupBy("_id", "_same").agg(F.array_sort(F.collect_set("_at")).alias("_dropped"))
     # Rows that share both id and text have their dropped lines at the same positions.
     at = dropped.withColumnRenamed("_same", "_text")
     joined = rows.join(at, F.col(id).eqNullSafe(F.col("_id")) & (F.col("_same") == F.col("_text")), "left")
