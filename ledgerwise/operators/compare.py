@@ -18,6 +18,7 @@ every output agrees on what "differs" means.  All predicates are never NULL.
 from __future__ import annotations
 
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -135,86 +136,127 @@ def pair_differs(c: R.Comparison, lc: Column, rc: Column, ln: Column | None = No
     return text_diff
 
 
-def side_aggregates(c: R.Comparison, i: int, vc: Column, vn: Column | None = None, vp: Column | None = None,
-                    prefix: str = "_r") -> list[Column]:
-    """Per-key summaries of one side's values that decide whether any pair
-    differs: min/max of compared text and, for numbers, the count of
-    non-numbers, min/max of the numbers and min/max text of the non-numbers."""
-    p = prefix
-    aggs = [F.min(vc).alias(f"{p}min{i}"), F.max(vc).alias(f"{p}max{i}")]
+#: Flags that share one integer of a mask; the sign bit stays unused.
+_MASK_BITS = 63
+
+
+def _words(flags: list[str]) -> int:
+    """Integers that a mask of ``flags`` takes."""
+    return len(flags) // _MASK_BITS + 1
+
+
+def flag_masks(pieces: Column, flags: list[str]) -> list[Column]:
+    """The set ``pieces`` as bit masks, one integer for each 63 of ``flags``.
+
+    The first bit stands for every flag that is not among ``flags``, so a set
+    lies in another exactly when its masks do.
+    """
+    places = {flag: i + 1 for i, flag in enumerate(flags)}
+
+    def mask(word: int) -> Column:
+        other = F.lit(int(word == 0)).cast("long")
+        bits = [(F.lit(f), F.lit(1 << n % _MASK_BITS if n // _MASK_BITS == word else 0).cast("long")) for f, n in places.items()]
+        bit = lambda x: F.coalesce(F.try_element_at(F.create_map(*[c for pair in bits for c in pair]), x), other) if bits else other
+        return F.aggregate(pieces, F.lit(0).cast("long"), lambda found, x: found.bitwiseOR(bit(x)))
+
+    return [mask(word) for word in range(_words(flags))]
+
+
+def side_aggregates(c: R.Comparison, i: int, side: str, flags: list[str] | None = None) -> list[Column]:
+    """Per-key summaries of one side's values that decide whether any pair differs.
+
+    ``side`` is ``l`` or ``r``.  All kinds keep the smallest and the largest
+    compared text, on the left by the order of the messages they begin.
+    Numbers add the range of the numbers and of the texts that are none.  The
+    allowed-set kind adds the flags that all of a key's left codes allow, and
+    those that any right value has, as masks; left codes without a set add the
+    range of their texts.
+    """
+    p, text = f"_{side}", F.col(f"_c{i}")
+    head = F.concat(text, F.lit(T.MESSAGE_RIGHT)) if side == "l" else text
+    aggs = [F.min(head).alias(f"{p}min{i}"), F.max(head).alias(f"{p}max{i}")]
     fam = family(c)
+    plain = None
     if fam == NUMERIC:
-        nn = vn.isNull()
-        aggs += [
-            F.count_if(nn).alias(f"{p}nn{i}"),
-            F.count_if(~nn).alias(f"{p}num{i}"),
-            F.min(vn).alias(f"{p}lo{i}"),
-            F.max(vn).alias(f"{p}hi{i}"),
-            F.min(F.when(nn, vc)).alias(f"{p}tlo{i}"),
-            F.max(F.when(nn, vc)).alias(f"{p}thi{i}"),
-        ]
+        n = F.col(f"_n{i}")
+        aggs += [F.min(n).alias(f"{p}lo{i}"), F.max(n).alias(f"{p}hi{i}")]
+        plain = F.when(n.isNull(), text)
+    elif fam == SET and side == "l":
+        allowed = F.col(f"_a{i}")
+        aggs += [F.bit_and(F.when(allowed.isNotNull(), m)).alias(f"{p}m{i}_{k}") for k, m in enumerate(flag_masks(allowed, flags))]
+        plain = F.when(allowed.isNull(), text)
     elif fam == SET:
-        aggs.append(F.array_distinct(F.flatten(F.collect_set(vp))).alias(f"{p}ps{i}"))
+        aggs += [F.bit_or(m).alias(f"{p}m{i}_{k}") for k, m in enumerate(flag_masks(F.col(f"_p{i}"), flags))]
+    if plain is not None:
+        aggs += [F.min(plain).alias(f"{p}tlo{i}"), F.max(plain).alias(f"{p}thi{i}")]
     return aggs
 
 
-def differs(a, b, comparison: R.Comparison, mapped: Column | None = None, allowed: Column | None = None) -> Column:
-    """True when raw left value ``a`` and raw right value ``b`` differ.
-
-    ``mapped`` is the looked-up code of ``a`` for the category and enum kinds;
-    ``allowed`` the allowed flag array of ``a`` for the allowed-set kind.
-    Two blanks never differ, whatever the kind.
-    """
-    a = F.col(a) if isinstance(a, str) else a
-    b = F.col(b) if isinstance(b, str) else b
-    lv = left_values(comparison, a, mapped=mapped, allowed=allowed)
-    rv = right_values(comparison, b)
-    return pair_differs(comparison, lv["c"], rv["c"], lv.get("n"), rv.get("n"), lv.get("a"), rv.get("p"))
+def smallest_heads(i: int) -> list[Column]:
+    """The left texts whose messages come first and last, without the rest of the message."""
+    return [F.expr(f"left({name}, length({name}) - {len(T.MESSAGE_RIGHT)}) AS {name}") for name in (f"_lmin{i}", f"_lmax{i}")]
 
 
-def right_aggregates(c: R.Comparison, i: int, rc: Column, rn: Column | None = None, rp: Column | None = None) -> list[Column]:
-    """Per-key summaries of the right values (see :func:`side_aggregates`)."""
-    return side_aggregates(c, i, rc, rn, rp, prefix="_r")
+def _all_one(*texts: str) -> str:
+    """SQL: whether all the texts are the same one; false where one is missing."""
+    return f"coalesce({' AND '.join(f'{a} = {b}' for a, b in zip(texts, texts[1:]))}, false)"
 
 
-def any_pair_differs(c: R.Comparison, i: int) -> Column:
+def any_pair_differs(c: R.Comparison, i: int, flags: list[str] | None = None) -> Column:
     """True when some left value and some right value of a key differ,
-    decided from both sides' :func:`side_aggregates` (prefixes ``_l``, ``_r``).
+    decided from both sides' :func:`side_aggregates`.
 
     Equality kinds differ unless every compared text on both sides is the
     same.  Numbers differ when the widest numeric gap exceeds the tolerance,
     when a non-number meets a number, or when the non-numbers' texts are not
-    all one text.
+    all one text.  Flags differ when one lies outside what all codes allow.
     """
-    def col(p, n):
-        return F.col(f"{p}{n}{i}")
-
-    same_text = (col("_l", "min") == col("_l", "max")) & (col("_l", "max") == col("_r", "min")) & (col("_r", "min") == col("_r", "max"))
-    if family(c) != NUMERIC:
-        return ~same_text
-    tol = _tol(c)
-    lnum, rnum, lnn, rnn = col("_l", "num") > 0, col("_r", "num") > 0, col("_l", "nn") > 0, col("_r", "nn") > 0
-    gap = F.coalesce((col("_r", "hi") - col("_l", "lo") > tol) | (col("_l", "hi") - col("_r", "lo") > tol), F.lit(False))
-    texts_same = (col("_l", "tlo") == col("_l", "thi")) & (col("_l", "thi") == col("_r", "tlo")) & (col("_r", "tlo") == col("_r", "thi"))
-    return (lnum & rnum & gap) | (lnn & rnum) | (rnn & lnum) | (lnn & rnn & ~F.coalesce(texts_same, F.lit(False)))
+    fam, texts = family(c), (f"_ltlo{i}", f"_lthi{i}")
+    if fam == EQUALITY:
+        return F.expr("NOT " + _all_one(f"_lmin{i}", f"_lmax{i}", f"_rmin{i}", f"_rmax{i}"))
+    if fam == SET:
+        outside = " OR ".join(f"coalesce(_rm{i}_{k} & ~_lm{i}_{k} != 0, false)" for k in range(_words(flags)))
+        return F.expr(f"{outside} OR (_ltlo{i} IS NOT NULL AND NOT {_all_one(*texts, f'_rmin{i}', f'_rmax{i}')})")
+    gap = f"coalesce(greatest(_rhi{i} - _llo{i}, _lhi{i} - _rlo{i}) > {c.tolerance}BD, false)"
+    return F.expr(f"""{gap} OR (_ltlo{i} IS NOT NULL AND _rlo{i} IS NOT NULL) OR (_rtlo{i} IS NOT NULL AND _llo{i} IS NOT NULL)
+        OR (_ltlo{i} IS NOT NULL AND _rtlo{i} IS NOT NULL AND NOT {_all_one(*texts, f'_rtlo{i}', f'_rthi{i}')})""")
 
 
-def has_partner(c: R.Comparison, i: int, lc: Column, ln: Column | None = None, la: Column | None = None) -> Column:
-    """True when this left value differs from at least one right value of its key.
+def has_partner(c: R.Comparison, i: int, flags: list[str] | None = None) -> Column:
+    """True when a left row's value differs from at least one right value of its key.
 
-    Evaluated against the columns of :func:`right_aggregates`, so no row pairs
+    Evaluated against the right side's :func:`side_aggregates`, so no row pairs
     are formed.
     """
-    rmin, rmax = F.col(f"_rmin{i}"), F.col(f"_rmax{i}")
-    not_all_same = ~((rmin == rmax) & (rmin == lc))
+    not_all_same = F.expr("NOT " + _all_one(f"_rmin{i}", f"_rmax{i}", f"_c{i}"))
     fam = family(c)
     if fam == NUMERIC:
-        tol = _tol(c)
-        numeric_hit = (F.col(f"_rnn{i}") > 0) | F.coalesce(F.col(f"_rlo{i}") < ln - tol, F.lit(False)) | F.coalesce(
-            F.col(f"_rhi{i}") > ln + tol, F.lit(False)
-        )
-        return F.when(ln.isNotNull(), numeric_hit).otherwise(not_all_same)
+        n, tol = F.col(f"_n{i}"), _tol(c)
+        hit = F.col(f"_rtlo{i}").isNotNull() | F.coalesce((F.col(f"_rlo{i}") < n - tol) | (F.col(f"_rhi{i}") > n + tol), F.lit(False))
+        return F.when(n.isNotNull(), hit).otherwise(not_all_same)
     if fam == SET:
-        return F.when(la.isNotNull(), F.size(F.array_except(F.col(f"_rps{i}"), la)) > 0).otherwise(not_all_same)
+        allowed = F.col(f"_a{i}")
+        outside = [F.col(f"_rm{i}_{k}").bitwiseAND(F.bitwise_not(m)) != 0 for k, m in enumerate(flag_masks(allowed, flags))]
+        return F.when(allowed.isNotNull(), reduce(Column.__or__, outside)).otherwise(not_all_same)
     return not_all_same
 
+
+def first_message(c: R.Comparison, i: int) -> tuple[Column, Column]:
+    """The smallest message of a key whose values differ, and whether it is certain.
+
+    The smallest texts of both sides give it where they differ.  Where they
+    agree, the largest texts are tried too, which are all others that a key
+    with two values or rows a side can have.  Other keys stay uncertain, as
+    do several values of the allowed-set kind.
+    """
+    left, right = (F.col(f"_lmin{i}"), F.col(f"_lmax{i}")), (F.col(f"_rmin{i}"), F.col(f"_rmax{i}"))
+    single = (left[0] == left[1]) & (right[0] == right[1])
+    if family(c) == SET:
+        return T.difference_message(left[0], right[0]), single
+
+    def differ(a, b):
+        return pair_differs(c, a, b, *(_numeric_value(c, x) for x in (a, b))) if family(c) == NUMERIC else a != b
+
+    found = [F.when(differ(a, b), T.difference_message(a, b)) for a in left for b in right]
+    few = ((left[0] == left[1]) | (F.col("left_rows") <= 2)) & ((right[0] == right[1]) | (F.col("right_rows") <= 2))
+    return F.least(*found), found[0].isNotNull() | few

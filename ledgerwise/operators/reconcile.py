@@ -6,15 +6,14 @@ Design for scale
   raw value, compared text and number per rule), so Chinese, dotted or
   clashing field names never make a column ambiguous and only rule fields
   leave the scan.
-* Key statuses never form row pairs.  The right side is aggregated per key
-  (min/max of compared text, min/max of numbers, count of non-numbers), with
-  map-side partial aggregation, and each left row is tested against its key's
-  single summary row.  A key holding a third of all rows therefore costs one
-  pass, not a quadratic pair set; adaptive execution splits such a skewed
-  partition in the row-to-summary join.
-* The report's per-key message (the smallest message over differing pairs) is
-  found the same way: the smallest left part first, then the smallest right
-  value that differs from it.
+* Key statuses never form row pairs.  Each side is aggregated per key (range of
+  compared texts and numbers, masks of flags) with map-side partial
+  aggregation, and the two summaries meet one-to-one.  A key holding a third of
+  all rows therefore costs one pass, not a quadratic pair set.
+* The report's per-key message (the smallest message over differing pairs)
+  comes from the same summary.  Keys with more than two values on a side may
+  need a search: the smallest left part first, then the smallest right value
+  that differs from it.
 * Row pairs are formed only where the output itself is a list of pairs
   (matched pairs, field differences).
 * Rows whose key is NULL or has an empty part match nothing and never enter
@@ -25,7 +24,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from decimal import Decimal
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -275,123 +274,88 @@ class Reconciliation:
 
     # --------------------------------------------------------------- per key
     @cached_property
-    def right_summary(self) -> DataFrame:
-        """One row per valid right key: row count and per-rule summaries."""
-        aggs = [F.count(F.lit(1)).alias("_rrows")]
+    def _flags(self) -> list[str] | None:
+        """All flags of the allowed-set sheet, a few, that give masks their bits."""
+        if self.lookups.allowed is None or not any(C.family(r.comparison) == C.SET for r in self.fields):
+            return []
+        return sorted(r.flag for r in self.lookups.allowed.select(F.explode("allowed").alias("flag")).distinct().collect())
+
+    def _side_summary(self, side: str) -> DataFrame:
+        """One row per valid key of a side with its number of rows and values'
+        summaries, and one with null key parts that counts all other rows."""
+        rows = self.left_rows if side == "l" else self.right_rows
+        aggs = [F.count(F.lit(1)).alias(f"_{side}rows")]
         for i, r in enumerate(self.fields):
-            comp = r.comparison
-            fam = C.family(comp)
-            aggs += C.right_aggregates(
-                comp, i, F.col(f"_c{i}"),
-                F.col(f"_n{i}") if fam == C.NUMERIC else None,
-                F.col(f"_p{i}") if fam == C.SET else None,
-            )
-        return self.right_rows.filter("_valid").groupBy(*self.key_cols).agg(*aggs)
-
-    def _share_summaries(self) -> None:
-        """Write both per-key summaries for outputs that read them several times.
-
-        A summary has one row per key, far fewer than the ledger rows.  Writing
-        it to the shared checkpoint folder replaces a rescan of both ledgers
-        per use, cuts the lineage that a lost executor would replay and gives
-        the planner the summaries' real sizes.
-        """
-        if self._shared:
-            return
-        self.__dict__["right_summary"] = written_table(self.right_summary, "right-summary")
-        self.__dict__.pop("left_summary", None)
-        self.__dict__["left_summary"] = written_table(self.left_summary, "left-summary")
-        self._shared = True
-
-    def _partner_flags(self) -> list[Column]:
-        """Per field rule: does this left row differ from some right row of its key?"""
-        flags = []
-        for i, r in enumerate(self.fields):
-            comp = r.comparison
-            fam = C.family(comp)
-            lc = F.col(f"_c{i}")
-            ln = F.col(f"_n{i}") if fam == C.NUMERIC else None
-            la = F.col(f"_a{i}") if fam == C.SET else None
-            flags.append(F.col("_rrows").isNotNull() & C.has_partner(comp, i, lc, ln, la))
-        return flags
+            aggs += C.side_aggregates(r.comparison, i, side, self._flags)
+        return rows.groupBy(*[F.when(F.col("_valid"), F.col(k)).alias(k) for k in self.key_cols]).agg(*aggs)
 
     @cached_property
-    def left_summary(self) -> DataFrame:
-        """One row per valid left key: row counts and, per rule, whether any
-        pair of its rows differs.
+    def key_summary(self) -> DataFrame:
+        """One row per valid key of either side: ``left_rows``, ``right_rows``,
+        whether any pair differs by rule (``_d<i>``) and both sides' values'
+        summaries; rows without a valid key are counted in one more row for
+        each side, whose key parts are null.
 
         Both sides are summarised per key (map-side partial aggregation) and
-        the two summaries meet one-to-one, so neither side's rows are shuffled
-        unaggregated and a key holding a third of all rows costs no more than
-        any other.  Rules of the allowed-set kind need each left value tested
-        against the right flags, so with such a rule the left rows are joined
-        to the right summary instead.
+        the summaries meet one-to-one, so each ledger is read once and a key
+        holding a third of all rows costs no more than any other.
         """
-        l = self.left_rows.filter("_valid")
-        if any(C.family(r.comparison) == C.SET for r in self.fields):
-            joined = l.join(self.right_summary, self.key_cols, "left")
-            aggs = [F.count(F.lit(1)).alias("left_rows"), F.max("_rrows").alias("right_rows")]
-            aggs += [F.bool_or(hp).alias(f"_d{i}") for i, hp in enumerate(self._partner_flags())]
-            return joined.groupBy(*self.key_cols).agg(*aggs)
-        aggs = [F.count(F.lit(1)).alias("left_rows")]
-        for i, r in enumerate(self.fields):
-            comp = r.comparison
-            fam = C.family(comp)
-            aggs += C.side_aggregates(comp, i, F.col(f"_c{i}"), F.col(f"_n{i}") if fam == C.NUMERIC else None, prefix="_l")
-        left_keys = l.groupBy(*self.key_cols).agg(*aggs)
-        joined = left_keys.join(self.right_summary, self.key_cols, "left")
-        flags = [F.col("_rrows").isNotNull() & C.any_pair_differs(r.comparison, i) for i, r in enumerate(self.fields)]
-        return joined.select(*self.key_cols, "left_rows", F.col("_rrows").alias("right_rows"),
-                             *[F.coalesce(f, F.lit(False)).alias(f"_d{i}") for i, f in enumerate(flags)])
-
-    def _rows_to_key_rows(self, rows: DataFrame, per_key: DataFrame, counts: DataFrame, count_col: str,
-                          salt_cols: list[str]) -> DataFrame:
+        sides = [self._side_summary(side) for side in "lr"]
+        kept = [c for side in sides for c in side.columns if c not in (*self.key_cols, "_lrows", "_rrows")]
+        heads = {f"_l{end}{i}": column for i in range(len(self.fields)) for end, column in zip(("min", "max"), C.smallest_heads(i))}
+        joined = sides[0].join(sides[1], self.key_cols, "full_outer").select(
+            *self.key_cols, *[F.coalesce(f"_{s}rows", F.lit(0)).alias(f"{n}_rows") for s, n in (("l", "left"), ("r", "right"))],
+            *[heads.get(c, F.col(c)) for c in kept])
+        matched = (F.col("left_rows") > 0) & (F.col("right_rows") > 0)
+        return joined.select("*", *[(matched & C.any_pair_differs(r.comparison, i, self._flags)).alias(f"_d{i}") for i, r in enumerate(self.fields)])
+
+    def _share_summary(self) -> None:
+        """Write the per-key summary for outputs that read it several times.
+
+        It has one row per key, far fewer than the ledger rows.  Writing it to
+        the shared checkpoint folder replaces a rescan of both ledgers per use,
+        cuts the lineage that a lost executor would replay and gives the
+        planner its real size.
+        """
+        if not self._shared:
+            self.__dict__["key_summary"] = written_table(self.key_summary, "key-summary")
+            self._shared = True
+
+    def _valid_keys(self) -> DataFrame:
+        return self.key_summary.filter(F.col(self.key_cols[0]).isNotNull())
+
+    def _any_differs(self) -> Column:
+        return F.expr(" OR ".join([f"_d{i}" for i in range(len(self.fields))]) or "false")
+
+    def _status(self) -> Column:
+        """Status of a row of the per-key summary."""
+        return (
+            F.when(F.col("left_rows") == 0, F.lit(ONLY_RIGHT))
+            .when(F.col("right_rows") == 0, F.lit(ONLY_LEFT))
+            .when(self._any_differs(), F.lit(DIFFERENT))
+            .otherwise(F.lit(EQUAL))
+        )
+
+    def _rows_to_key_rows(self, rows: DataFrame, per_key: DataFrame, count_col: str, salt_cols: list[str]) -> DataFrame:
         """Inner join of ``rows`` to ``per_key`` (one row per key) on the key.
 
-        Keys with more than ``hot_key_rows`` rows are salted: their rows are
-        spread over ``ceil(rows / hot_key_rows)`` buckets by a hash of
-        ``salt_cols`` and their ``per_key`` row is repeated once per bucket, so
-        one hot key is processed by many tasks.  The hot-key table is
-        broadcast: it has at most ``total rows / hot_key_rows`` entries (a
-        thousand-billion-row side with the default threshold gives at most a
-        million small rows), a bound that holds without counting it first.
+        Keys with more than ``hot_key_rows`` rows, by ``count_col`` of
+        ``per_key``, are salted: their rows are spread over
+        ``ceil(rows / hot_key_rows)`` buckets by a hash of ``salt_cols`` and
+        their ``per_key`` row is repeated once per bucket, so one hot key is
+        processed by many tasks.  The hot-key table is broadcast: it has at
+        most ``total rows / hot_key_rows`` entries (a thousand-billion-row side
+        with the default threshold gives at most a million small rows), a
+        bound that holds without counting it first.
         """
-        t = self.hot_key_rows
-        hot = counts.filter(F.col(count_col) > t).select(
-            *self.key_cols, F.ceil(F.col(count_col) / F.lit(t)).cast("int").alias("_buckets"))
+        buckets = F.ceil(F.col(count_col) / F.lit(self.hot_key_rows)).cast("int")
+        hot = F.broadcast(per_key.filter(F.col(count_col) > self.hot_key_rows).select(*self.key_cols, buckets.alias("_buckets")))
         salted = rows.join(hot, self.key_cols, "left").withColumn(
             "_salt", F.when(F.col("_buckets").isNull(), F.lit(0))
             .otherwise(F.pmod(F.xxhash64(*[F.col(c) for c in salt_cols]), F.col("_buckets")).cast("int"))).drop("_buckets")
-        repeated = per_key.join(hot, self.key_cols, "left").withColumn(
-            "_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_buckets"), F.lit(1)) - 1))).drop("_buckets")
+        repeated = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.greatest(buckets, F.lit(1)) - 1))).drop(count_col)
         return salted.join(repeated, self.key_cols + ["_salt"], "inner")
 
-    @cached_property
-    def left_heads(self) -> DataFrame:
-        """Per valid key with a difference: for each rule, the smallest left
-        part of a differing pair's message (with the values it came from)."""
-        l = self.left_rows.filter("_valid")
-        counts = self.left_summary.select(*self.key_cols, "left_rows")
-        ids = [f"_id{j}" for j in range(len(self.left_ids))]
-        joined = self._rows_to_key_rows(l, self.right_summary, counts, "left_rows", ids)
-        aggs = []
-        for i, (r, hp) in enumerate(zip(self.fields, self._partner_flags())):
-            fam = C.family(r.comparison)
-            lc = F.col(f"_c{i}")
-            fields = [F.concat(lc, F.lit(T.MESSAGE_RIGHT)).alias("u"), lc.alias("c")]
-            if fam == C.NUMERIC:
-                fields.append(F.col(f"_n{i}").alias("n"))
-            if fam == C.SET:
-                fields.append(F.col(f"_a{i}").alias("a"))
-            aggs.append(F.min(F.when(hp, F.struct(*fields))).alias(f"_u{i}"))
-        if not aggs:
-            return joined.select(*self.key_cols).distinct()
-        heads = joined.groupBy(*self.key_cols).agg(*aggs)
-        any_head = F.lit(False)
-        for i in range(len(self.fields)):
-            any_head = any_head | F.col(f"_u{i}").isNotNull()
-        return heads.filter(any_head)
-
     def key_status(self, with_flags: bool = False, valid_only: bool = False) -> DataFrame:
         """Per-key result: one row per distinct valid key found on either side,
         plus one row per input row whose key is NULL or has an empty part.
@@ -399,27 +363,13 @@ class Reconciliation:
         Columns: match_key, left_rows, right_rows, status, differing_fields;
         with ``with_flags`` also the key parts and ``diff_<i>`` per field rule.
         """
-        ls = self.left_summary
-        rs = self.right_summary.select(*self.key_cols, F.col("_rrows").alias("_rr"))
-        full = ls.join(rs, self.key_cols, "full_outer")
         n = len(self.fields)
-        lrows = F.coalesce(F.col("left_rows"), F.lit(0)).cast("long")
-        rrows = F.coalesce(F.col("_rr"), F.lit(0)).cast("long")
-        flags = [F.coalesce(F.col(f"_d{i}"), F.lit(False)) for i in range(n)]
-        ndiff = sum((f.cast("int") for f in flags), F.lit(0)) if flags else F.lit(0)
-        status = (
-            F.when(lrows == 0, F.lit(ONLY_RIGHT))
-            .when(rrows == 0, F.lit(ONLY_LEFT))
-            .when(ndiff > 0, F.lit(DIFFERENT))
-            .otherwise(F.lit(EQUAL))
-        )
-        parts = [F.col(k) for k in self.key_cols]
-        key = _display_key(parts)
-        cols = [key.alias("match_key"), lrows.alias("left_rows"), rrows.alias("right_rows"), status.alias("status"),
-                ndiff.cast("int").alias("differing_fields")]
+        flags = [F.col(f"_d{i}") for i in range(n)]
+        cols = [_display_key([F.col(k) for k in self.key_cols]).alias("match_key"), "left_rows", "right_rows", self._status().alias("status"),
+                sum((f.cast("int") for f in flags), F.lit(0)).cast("int").alias("differing_fields")]
         if with_flags:
-            cols += parts + [f.alias(f"diff_{i}") for i, f in enumerate(flags)]
-        valid_part = full.select(*cols)
+            cols += self.key_cols + [f.alias(f"diff_{i}") for i, f in enumerate(flags)]
+        valid_part = self._valid_keys().select(*cols)
         if valid_only:
             return valid_part
 
@@ -436,38 +386,27 @@ class Reconciliation:
 
         return valid_part.unionByName(invalid("left")).unionByName(invalid("right"))
 
-    def summary(self, status: DataFrame | None = None) -> DataFrame:
+    def summary(self) -> DataFrame:
         """The one-row summary: totals, missing, extra, common, different,
         equal and the differing ratio.  Always exactly one row.
 
-        Computed as a single aggregate over the per-key statuses stacked with
-        one marker row per ledger row, so no join is needed.
+        A single aggregate over the per-key summary, in which every row without
+        a valid key counts as a key of its own.
         """
-        st = status if status is not None else self.key_status()
-        one, zero = F.lit(1).cast("long"), F.lit(0).cast("long")
-        stacked = (
-            st.select(F.col("status"), zero.alias("_l"), zero.alias("_r"))
-            .unionByName(self.left.select(F.lit(None).cast("string").alias("status"), one.alias("_l"), zero.alias("_r")))
-            .unionByName(self.right.select(F.lit(None).cast("string").alias("status"), zero.alias("_l"), one.alias("_r")))
-        )
-        totals = stacked.agg(
-            F.sum("_l").alias("left_rows"),
-            F.sum("_r").alias("right_rows"),
-            F.count_if(F.col("status") == ONLY_LEFT).alias("missing"),
-            F.count_if(F.col("status") == ONLY_RIGHT).alias("extra"),
+        valid = F.col(self.key_cols[0]).isNotNull()
+        number = lambda status, rows: F.sum(F.when(valid, (F.col("status") == status).cast("long")).otherwise(F.col(rows)))
+        totals = self.key_summary.withColumn("status", self._status()).agg(
+            F.sum("left_rows").alias("left_rows"),
+            F.sum("right_rows").alias("right_rows"),
+            number(ONLY_LEFT, "left_rows").alias("missing"),
+            number(ONLY_RIGHT, "right_rows").alias("extra"),
             F.count_if(F.col("status").isin(DIFFERENT, EQUAL)).alias("common"),
             F.count_if(F.col("status") == DIFFERENT).alias("different"),
         )
-        equal = F.greatest(F.col("common") - F.col("different"), F.lit(0))
         ratio = F.when(F.col("common") > 0, F.col("different").cast("double") / F.col("common").cast("double")).otherwise(F.lit(0.0))
-        return totals.select(
-            F.lit(self.rules.key_label).alias("key_label"),
-            F.coalesce(F.col("left_rows"), F.lit(0)).cast("long").alias("left_rows"),
-            F.coalesce(F.col("right_rows"), F.lit(0)).cast("long").alias("right_rows"),
-            F.col("missing").cast("long"), F.col("extra").cast("long"),
-            F.col("common").cast("long"), F.col("different").cast("long"),
-            equal.cast("long").alias("equal"), ratio.alias("diff_ratio"),
-        )
+        counts = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("left_rows", "right_rows", "missing", "extra", "common", "different")]
+        return totals.select(F.lit(self.rules.key_label).alias("key_label"), *counts,
+                             (F.col("common") - F.col("different")).cast("long").alias("equal"), ratio.alias("diff_ratio"))
 
     def _value_counts(self, side: str) -> DataFrame:
         """Rows per (key, field rule, compared value) on one side."""
@@ -494,11 +433,9 @@ class Reconciliation:
         within the tolerance through a bucketed band join on distinct values,
         and allowed-set rules by testing distinct left and right values.
         """
-        self._share_summaries()
         n = len(self.fields)
         spark = self.left.sparkSession
-        ls = self.left_summary
-        matched = ls.filter(F.col("right_rows").isNotNull())
+        matched = self._valid_keys().filter((F.col("left_rows") > 0) & (F.col("right_rows") > 0))
         totals = matched.agg(F.coalesce(F.sum(F.col("left_rows") * F.col("right_rows")), F.lit(0)).alias("_all"),
                              *[F.count_if(F.col(f"_d{i}")).alias(f"_k{i}") for i in range(n)])
         lv = self._value_counts("left").alias("l")
@@ -572,52 +509,63 @@ class Reconciliation:
 
     # ------------------------------------------------------------- messages
     def key_messages(self) -> DataFrame:
-        """Per valid key with a difference: ``_m<i>``, the smallest report
-        message over the differing pairs of field rule i ('' when none).
+        """Every valid key with its counts, its ``_status`` and ``_m<i>``, the
+        smallest report message over the differing pairs of field rule i ('' when none).
+
+        The summary gives the messages of nearly all keys.  Only for those with
+        more values are the ledgers read again.
+        """
+        self._share_summary()
+        keys = self._valid_keys().withColumn("_status", self._status())
+        firsts = [C.first_message(r.comparison, i) for i, r in enumerate(self.fields)]
+        certain = reduce(Column.__and__, [~F.col(f"_d{i}") | sure for i, (_, sure) in enumerate(firsts)], F.lit(True))
+        base = [*self.key_cols, "left_rows", "right_rows", "_status"]
+        messages = [F.when(F.col(f"_d{i}"), text).otherwise(F.lit("")).alias(f"_m{i}") for i, (text, _) in enumerate(firsts)]
+        open_keys = keys.filter(~certain)
+        if open_keys.isEmpty():
+            return keys.select(*base, *messages)
+        searched = open_keys.select(*base).join(self._searched_messages(open_keys), self.key_cols, "left").fillna("", [f"_m{i}" for i in range(len(firsts))])
+        return keys.filter(certain).select(*base, *messages).unionByName(searched)
+
+    def _searched_messages(self, keys: DataFrame) -> DataFrame:
+        """``_m<i>`` of the keys in ``keys``, rows of the per-key summary, from the ledgers' rows.
 
         The smallest message starts with the smallest left part among left
         values that differ from some right value; its right part is the
         smallest right value that differs from that left value.
         """
-        self._share_summaries()
-        n = len(self.fields)
-        heads = self.left_heads.select(*self.key_cols, *[F.col(f"_u{i}").alias(f"_h{i}") for i in range(n)])
-        r = self.right_rows.filter("_valid")
-        counts = self.right_summary.select(*self.key_cols, "_rrows")
-        ids = [f"_id{j}" for j in range(len(self.right_ids))]
-        joined = self._rows_to_key_rows(r, heads, counts, "_rrows", ids)
-        aggs = []
-        for i, rule in enumerate(self.fields):
-            comp = rule.comparison
-            fam = C.family(comp)
-            h = F.col(f"_h{i}")
-            d = C.pair_differs(
-                comp, h["c"], F.col(f"_c{i}"),
+        right_side = [c for c in keys.columns if c.startswith("_r")]
+        left = self.left_rows.filter("_valid")
+        joined = self._rows_to_key_rows(left, keys.select(*self.key_cols, "left_rows", *right_side), "left_rows", [f"_id{j}" for j in range(len(self.left_ids))])
+        heads = []
+        for i, r in enumerate(self.fields):
+            fam = C.family(r.comparison)
+            fields = [F.concat(F.col(f"_c{i}"), F.lit(T.MESSAGE_RIGHT)).alias("u"), F.col(f"_c{i}").alias("c")]
+            fields += [F.col(f"_n{i}").alias("n")] if fam == C.NUMERIC else [F.col(f"_a{i}").alias("a")] if fam == C.SET else []
+            heads.append(F.min(F.when(C.has_partner(r.comparison, i, self._flags), F.struct(*fields))).alias(f"_h{i}"))
+        heads = joined.groupBy(*self.key_cols).agg(*heads)
+        heads = heads.join(keys.select(*self.key_cols, "right_rows"), self.key_cols)
+        right = self.right_rows.filter("_valid")
+        joined = self._rows_to_key_rows(right, heads, "right_rows", [f"_id{j}" for j in range(len(self.right_ids))])
+        best = []
+        for i, r in enumerate(self.fields):
+            fam, h = C.family(r.comparison), F.col(f"_h{i}")
+            differs = C.pair_differs(
+                r.comparison, h["c"], F.col(f"_c{i}"),
                 h["n"] if fam == C.NUMERIC else None, F.col(f"_n{i}") if fam == C.NUMERIC else None,
-                h["a"] if fam == C.SET else None, F.col(f"_p{i}") if fam == C.SET else None,
-            )
-            aggs.append(F.min(F.when(h.isNotNull() & d, F.col(f"_c{i}"))).alias(f"_w{i}"))
-            aggs.append(F.first(h["u"], ignorenulls=True).alias(f"_hu{i}"))
-        if not aggs:
-            return heads.select(*self.key_cols)
-        best = joined.groupBy(*self.key_cols).agg(*aggs)
-        out = [F.col(k) for k in self.key_cols]
-        for i in range(n):
-            msg = F.when(F.col(f"_w{i}").isNotNull(), F.concat(F.lit(T.MESSAGE_LEFT), F.col(f"_hu{i}"), F.col(f"_w{i}")))
-            out.append(F.coalesce(msg, F.lit("")).alias(f"_m{i}"))
-        return best.select(*out)
+                h["a"] if fam == C.SET else None, F.col(f"_p{i}") if fam == C.SET else None)
+            best.append(F.min(F.when(h.isNotNull() & differs, T.difference_message(h["c"], F.col(f"_c{i}")))).alias(f"_m{i}"))
+        return joined.groupBy(*self.key_cols).agg(*best)
 
     def difference_messages(self, ids=("src_file", "src_row")) -> DataFrame:
         """Per left row and differing field of its key: the report message."""
-        self._share_summaries()
-        km = self.key_messages()
-        l = self.left_rows.filter("_valid").select(*self.key_cols, *[F.col(f"_id{j}").alias(n) for j, n in enumerate(ids)])
-        counts = self.left_summary.select(*self.key_cols, "left_rows")
-        joined = self._rows_to_key_rows(l, km, counts, "left_rows", list(ids))
+        if not self.fields:
+            return self.left_rows.select(*[F.col(f"_id{j}").alias(n) for j, n in enumerate(ids)], F.lit("").alias("field"), F.lit("").alias("message")).limit(0)
+        messages = self.key_messages().filter(F.col("_status") == DIFFERENT).drop("right_rows", "_status")
+        rows = self.left_rows.filter("_valid").select(*self.key_cols, *[F.col(f"_id{j}").alias(n) for j, n in enumerate(ids)])
+        joined = self._rows_to_key_rows(rows, messages, "left_rows", list(ids))
         items = [F.struct(F.lit(r.left_field).alias("field"), F.col(f"_m{i}").alias("message")) for i, r in enumerate(self.fields)]
-        if not items:
-            return joined.select(*ids, F.lit(None).cast("string").alias("field"), F.lit(None).cast("string").alias("message")).limit(0)
-        return joined.select(*ids, F.inline(F.filter(F.array(*items), lambda x: x["message"] != ""))).select(*ids, "field", "message")
+        return joined.select(*ids, F.inline(F.filter(F.array(*items), lambda x: x["message"] != "")))
 
     def annotate(self, side: str = "left", labels: dict[str, str] | None = None, status_column: str = "compare_result",
                  suffix: str = "_diff") -> DataFrame:
@@ -627,33 +575,21 @@ class Reconciliation:
         Each row meets its key's status and messages in one join; hot keys
         are salted as in the message search.
         """
-        self._share_summaries()
         labels = labels or (LEFT_LABELS if side == "left" else RIGHT_LABELS)
         src = self.left if side == "left" else self.right
         ids = list(self.left_ids if side == "left" else self.right_ids)
         one_sided = ONLY_LEFT if side == "left" else ONLY_RIGHT
         parts = _key_parts(self.rules, side, self.key_ignore_case)
-        valid = F.lit(True)
-        for p in parts:
-            valid = valid & p.isNotNull() & (p != "")
-        keyed = src.select("*", *[p.alias(k) for p, k in zip(parts, self.key_cols)], F.coalesce(valid, F.lit(False)).alias("_avalid"))
-        st = self.key_status(with_flags=True, valid_only=True)
-        n = len(self.fields)
-        per_key = st.select(*self.key_cols, F.col("status").alias("_st"),
-                            F.col("left_rows" if side == "left" else "right_rows").alias("_rows"))
-        km = self.key_messages().select(*self.key_cols, *[F.col(f"_m{i}") for i in range(n)])
-        per_key = per_key.join(km, self.key_cols, "left")
-        matched = self._rows_to_key_rows(keyed.filter("_avalid"), per_key.drop("_rows"), per_key, "_rows", ids)
-        unmatched_cols = [F.lit(None).cast("string").alias("_st")] + [F.lit(None).cast("string").alias(f"_m{i}") for i in range(n)]
-        rest = keyed.filter(~F.col("_avalid")).select("*", *unmatched_cols)
-        both = matched.drop("_salt").unionByName(rest)
-        label_map = F.create_map(*[x for k, v in labels.items() for x in (F.lit(k), F.lit(v))])
-        status = F.when(~F.col("_avalid"), F.lit(labels[one_sided])).otherwise(
-            F.coalesce(label_map[F.col("_st")], F.lit(labels[one_sided])))
-        details = []
-        for i, r in enumerate(self.fields):
-            details.append(F.when(F.col("_st") == DIFFERENT, F.coalesce(F.col(f"_m{i}"), F.lit(""))).otherwise(F.lit("")).alias(f"{r.left_field}{suffix}"))
-        return both.select(*[F.col(f"`{c}`") for c in src.columns], status.alias(status_column), *details)
+        valid = F.coalesce(reduce(Column.__and__, [p.isNotNull() & (p != "") for p in parts]), F.lit(False))
+        keyed = src.select("*", *[p.alias(k) for p, k in zip(parts, self.key_cols)], valid.alias("_avalid"))
+        rows = f"{side}_rows"
+        per_key = self.key_messages().filter(F.col(rows) > 0).drop("left_rows" if side == "right" else "right_rows")
+        matched = self._rows_to_key_rows(keyed.filter("_avalid"), per_key, rows, ids)
+        messages = [f"_m{i}" for i in range(len(self.fields))]
+        rest = keyed.filter(~F.col("_avalid")).select("*", F.lit(one_sided).alias("_status"), *[F.lit("").alias(m) for m in messages])
+        label = F.create_map(*[F.lit(x) for pair in labels.items() for x in pair])[F.col("_status")]
+        details = [F.col(m).alias(f"{r.left_field}{suffix}") for m, r in zip(messages, self.fields)]
+        return matched.drop("_salt").unionByName(rest).select(*[F.col(f"`{c}`") for c in src.columns], label.alias(status_column), *details)
 
 
 def _and(conds: list[Column]) -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerwise.functions import text as T
@@ -380,47 +380,33 @@ def _statuses_valid(rec: Reconciliation) -> DataFrame:
 def key_lists(spark: SparkSession, folder: str, limit: int = 1000, sep: str = "||") -> DataFrame:
     """Common, missing and extra keys, the first ``limit`` of each joined
     into one text in key order, with the full count of each."""
-    st = _statuses_valid(reconciliation(spark, folder))
-    labelled = st.select(
-        F.when(F.col("status").isin(DIFFERENT, EQUAL), F.lit("common"))
-        .when(F.col("status") == ONLY_LEFT, F.lit("missing"))
-        .otherwise(F.lit("extra")).alias("status"),
-        "match_key",
-    )
-    return _top_keys_joined(labelled, ["common", "missing", "extra"], limit, sep)
-
-
-def _top_keys_joined(labelled: DataFrame, statuses: list[str], limit: int, sep: str) -> DataFrame:
-    spark = labelled.sparkSession
-    totals = labelled.groupBy("status").agg(F.count(F.lit(1)).alias("total"))
-    tops = None
-    for s in statuses:
-        # orderBy + limit runs as a per-partition top-k merged on one task of
-        # at most `limit` rows per partition, never the whole status.
-        t = labelled.filter(F.col("status") == s).orderBy("match_key").limit(limit)
-        tops = t if tops is None else tops.unionByName(t)
-    joined = tops.groupBy("status").agg(F.array_join(F.sort_array(F.collect_list("match_key")), sep).alias("keys"))
-    base = spark.createDataFrame([(s,) for s in statuses], "status string")
-    return (
-        base.join(joined, "status", "left").join(totals, "status", "left")
-        .select("status", F.coalesce(F.col("keys"), F.lit("")).alias("keys"), F.coalesce(F.col("total"), F.lit(0)).cast("long").alias("total"))
-    )
+    kinds = {EQUAL: "common", DIFFERENT: "common", ONLY_LEFT: "missing", ONLY_RIGHT: "extra"}
+    kind = F.create_map(*[F.lit(x) for pair in kinds.items() for x in pair])[F.col("status")]
+    listed, totals = _first_keys(_statuses_valid(reconciliation(spark, folder)).withColumn("status", kind), {k: limit for k in kinds.values()})
+    joined = listed.groupBy("status").agg(F.array_join(F.sort_array(F.collect_list("match_key")), sep).alias("keys"))
+    base = spark.createDataFrame([(k,) for k in dict.fromkeys(kinds.values())], "status string")
+    return base.join(joined, "status", "left").join(totals, "status", "left").select(
+        "status", F.coalesce("keys", F.lit("")).alias("keys"), F.coalesce("total", F.lit(0)).alias("total"))
+
+
+def _first_keys(keys: DataFrame, limits: dict[str, int]) -> tuple[DataFrame, DataFrame]:
+    """The first keys of each ``status`` by ``rank``, and the ``total`` of each.
+
+    The rank limit applies within every task before keys are sent on, so the
+    task that ranks a status gets ``limit`` keys from each other one at most.
+    """
+    keys = written_table(keys.select("status", "match_key"), "keys-by-status")
+    ranked = keys.withColumn("rank", F.row_number().over(Window.partitionBy("status").orderBy("match_key"))).where(F.col("rank") <= max(limits.values()))
+    limit = F.create_map(*[F.lit(x) for pair in limits.items() for x in pair])[F.col("status")]
+    return ranked.where(F.col("rank") <= limit), keys.groupBy("status").agg(F.count("*").alias("total"))
 
 
 def reconciliation_preview(spark: SparkSession, folder: str, missing: int = 5, extra: int = 5, different: int = 10) -> DataFrame:
     """The first keys of each kind by key order and how many more there are."""
-    st = _statuses_valid(reconciliation(spark, folder))
-    counts = st.groupBy("status").agg(F.count(F.lit(1)).alias("_n"))
-    parts = None
-    for status, n in ((ONLY_LEFT, missing), (ONLY_RIGHT, extra), (DIFFERENT, different)):
-        t = st.filter(F.col("status") == status).select("status", "match_key").orderBy("match_key").limit(n)
-        parts = t if parts is None else parts.unionByName(t)
-    from pyspark.sql import Window
-
-    ranked = parts.withColumn("rank", F.row_number().over(Window.partitionBy("status").orderBy("match_key")).cast("int"))
-    listed = ranked.groupBy("status").agg(F.count(F.lit(1)).alias("_listed"))
-    out = ranked.join(counts, "status").join(listed, "status")
-    return out.select("status", "rank", "match_key", F.greatest(F.col("_n") - F.col("_listed"), F.lit(0)).cast("long").alias("remaining"))
+    limits = {ONLY_LEFT: missing, ONLY_RIGHT: extra, DIFFERENT: different}
+    listed, totals = _first_keys(_statuses_valid(reconciliation(spark, folder)).where(F.col("status") != EQUAL), limits)
+    limit = F.create_map(*[F.lit(x) for pair in limits.items() for x in pair])[F.col("status")]
+    return listed.join(totals, "status").select("status", "rank", "match_key", F.greatest(F.col("total") - limit, F.lit(0)).alias("remaining"))
 
 
 def field_difference_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -312,3 +312,45 @@ def test_differing_pair_counts_match_brute_force(spark, seed):
                         keys[f].add(k)
     got = {r.field: (r.keys, r.pairs) for r in reconcile(spark, left, right).differing_pair_counts().collect()}
     assert got == {f: (len(keys[f]), pairs[f]) for f in FIELDS}
+
+
+def test_allowed_flags_match_all_pairs(spark):
+    # More flags than one integer has bits; unknown flags, codes without a set, and repeated keys.
+    rnd = random.Random(3)
+    flags = [f"F{i}" for i in range(70)]
+    allowed = {f"S{i}": rnd.sample(flags, 60) for i in range(5)} | {"S9": flags}
+    rows = lambda n, value: [(i, f"K{rnd.randrange(40)}" if i % 4 else "HOT", value()) for i in range(n)]
+    left = rows(120, lambda: rnd.choice([*allowed, " S9 ", "none", "F1", None]))
+    right = rows(120, lambda: "|".join(rnd.sample(flags, rnd.randint(1, 3))) if rnd.random() < 0.9 else rnd.choice(["F1", "X", "", None, "none"]))
+    messages = {}
+    for _, k, code in left:
+        for _, key, own in right:
+            a, b = (code or "").strip(), own or ""
+            if k == key and (set(b.split("|")) - set(allowed[a]) if a in allowed else a != b):
+                text = f"不一致：平台表={a}, ERP表={b}"
+                messages[k] = min(messages.get(k, text), text)
+    key = R.Rule(1, "k", "k", R.TYPE_TEXT, None, True, None, R.Comparison(R.KEY))
+    rules = R.RuleSet((key, R.Rule(2, "v", "v", None, None, False, None, R.Comparison(R.ALLOWED_SET))))
+    sets = spark.createDataFrame(list(allowed.items()), "code string, allowed array<string>")
+    frame = lambda data: spark.createDataFrame(data, "id long, k string, v string")
+    rec = Reconciliation(frame(left), frame(right), rules, Lookups(allowed=sets), ("id",), ("id",))
+    assert {r.match_key for r in rec.key_status().filter("status = 'different'").collect()} == set(messages)
+    assert {(r.k, r.v_diff) for r in rec.annotate("left").collect()} == {(k, messages.get(k, "")) for _, k, _ in left}
+
+
+def test_summary_reads_each_ledger_once(spark, tmp_path):
+    left, right = make_ledgers(3)
+    paths = [str(tmp_path / side) for side in ("left", "right")]
+    for path, data, schema in zip(paths, (left, right), (LEFT_SCHEMA, RIGHT_SCHEMA)):
+        spark.createDataFrame(data, schema).write.parquet(path)
+    cmap = spark.createDataFrame(list(CATEGORY_MAP.items()), "name string, code string")
+    rec = Reconciliation(*map(spark.read.parquet, paths), rule_set(), Lookups(categories=cmap), ("id",), ("id",))
+    summary = rec.summary()
+    plan = summary._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 2, plan
+    want, row = brute_force(left, right), summary.collect()[0]
+    invalid = sum(not r[1] for r in left), sum(r[1] is None or not r[1] + (r[2] or "") or r[2] is None for r in right)
+    count = lambda *kinds: sum(v[2] in kinds for v in want.values())
+    assert (row.left_rows, row.right_rows) == (len(left), len(right))
+    assert (row.missing, row.extra) == (count("only_left") + invalid[0], count("only_right") + invalid[1])
+    assert (row.different, row.equal) == (count("different"), count("equal"))
