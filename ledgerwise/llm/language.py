@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwise.llm.columns import add_columns
-from ledgerwise.llm.words import column_bytes
+from ledgerwise.llm.words import column_bytes, slices
 
 UNKNOWN = "und"
 DIMENSIONS = 512
@@ -153,9 +153,9 @@ def learn_profiles(labelled: DataFrame, per_language: int = 5000) -> Profiles:
 
     def bundle(batches):
         sums: dict[str, np.ndarray] = {}
-        for batch in batches:
-            vectors = _unit(_bundle(batch.column("text"))[0])
-            langs = np.array(batch.column("lang").to_pylist(), dtype=object)
+        for part in (part for batch in batches for part in slices(batch, "text", 1 << 20)):
+            vectors = _unit(_bundle(part.column("text"))[0])
+            langs = np.array(part.column("lang").to_pylist(), dtype=object)
             for lang in set(langs):
                 sums[lang] = sums.get(lang, 0) + vectors[langs == lang].sum(axis=0, dtype=np.float64)
         yield pa.RecordBatch.from_arrays(

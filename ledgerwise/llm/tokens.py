@@ -1,4 +1,4 @@
-"""Token ids of whole text columns, each distinct word encoded once per worker.
+"""Token ids of whole text columns, each distinct word encoded once per table.
 
 For tokenizers that split at white space before anything else and forget it,
 such as lower-casing word-level BPE, a text's ids are its words' ids in order.
@@ -6,8 +6,6 @@ such as lower-casing word-level BPE, a text's ids are its words' ids in order.
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
@@ -88,9 +86,3 @@ class WordTokens:
         ends = np.concatenate([[0], np.cumsum(lengths)])
         ids = self.ids[np.arange(ends[-1]) + np.repeat(begin - ends[:-1], lengths)]
         return ids, ends[words.first]
-
-
-@lru_cache(2)
-def word_tokens(file: str) -> WordTokens:
-    """The worker's table for a tokenizer file."""
-    return WordTokens(file)
