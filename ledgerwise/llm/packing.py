@@ -4,8 +4,8 @@ Vector bin packing with the dot-product heuristic: an example takes tokens, one
 segment and loss-bearing tokens, and the open sequence has so much of each left.
 Of the waiting examples that fit, the one whose needs point most in the
 direction of what is left goes in.  Each task packs the rows of its partition
-as they stream by, holding at most ``waiting`` examples, so no row crosses the
-network and no task needs to see the whole table.
+as they stream by, holding ``waiting`` examples or as many as fill a sequence, so
+no row crosses the network and no task needs to see the whole table.
 
 Where examples may be cut, a sequence that nothing fits is filled with the head
 of a waiting example, and a task's last tokens form sequences whose lengths are
@@ -23,8 +23,9 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from ledgerwise.llm.tokens import word_tokens
+from ledgerwise.llm.tokens import WordTokens
 from ledgerwise.llm.words import slices
 
 END_OF_TEXT = 2
@@ -50,8 +51,9 @@ class Packer:
     def __init__(self, limits: Limits, cut: bool = True, waiting: int = 512):
         self.limits = np.array([limits.tokens, limits.segments, limits.loss_tokens], np.float64)
         self.whole = min(limits.tokens, limits.loss_tokens)
-        self.cut, self.waiting, self.sequence = cut, waiting, 0
-        self.needs = np.zeros((waiting, 3))
+        self.cut, self.waiting, self.sequence, self.tokens = cut, waiting, 0, 0
+        # Short examples wait until they fill a sequence, so there may be as many as it has segments.
+        self.needs = np.zeros((max(waiting, limits.segments), 3))
         self.items: list[tuple[object, int]] = []
         self.placed: list[tuple[object, int, int, int, int]] = []
 
@@ -63,10 +65,11 @@ class Packer:
             start += self.whole
         if not self.cut and (tokens > self.limits[0] or loss_tokens > self.limits[2]):
             raise ValueError(f"example {key!r} is larger than a sequence")
-        if tokens > start:
+        if tokens > start or not self.cut:
             self.needs[len(self.items)] = tokens - start, 1, tokens - start if self.cut else loss_tokens
             self.items.append((key, start))
-            if len(self.items) == self.waiting:
+            self.tokens += tokens - start
+            if len(self.items) == len(self.needs) or len(self.items) >= self.waiting and self.tokens >= self.limits[0]:
                 self._fill(self.limits)
 
     def finish(self) -> None:
@@ -96,6 +99,7 @@ class Packer:
             key, start = self.items[i]
             self.placed.append((key, start, int(need[0]), self.sequence, offset))
             offset += int(need[0])
+            self.tokens -= int(need[0])
             left -= need
             if need[0] < needs[i, 0]:
                 self.items[i] = key, start + int(need[0])
@@ -106,7 +110,11 @@ class Packer:
         self.sequence += 1
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, limits: Limits = Limits(), text: str = "text", id: str = "doc_id") -> DataFrame:
+#: A document's piece has one token at least, so only tokens limit a sequence of documents.
+DOCUMENTS = Limits(segments=4096)
+
+
+def pack_documents(docs: DataFrame, tokenizer: str, limits: Limits = DOCUMENTS, text: str = "text", id: str = "doc_id") -> DataFrame:
     """All documents as pieces of packed sequences, one row per piece.
 
     A document's ids are those of its whole text (null: empty) and a closing
@@ -120,7 +128,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, limits: Limits = Limits(), t
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        words, packer = word_tokens(tokenizer), Packer(limits)
+        words, packer = WordTokens(tokenizer), Packer(limits)
         base = TaskContext.get().partitionId() << 36
 
         def rows() -> pa.RecordBatch:
@@ -145,3 +153,43 @@ def pack_documents(docs: DataFrame, tokenizer: str, limits: Limits = Limits(), t
 
     columns = docs.select(F.col(id).cast("long").alias("doc"), F.col(text).alias("text"))
     return columns.mapInArrow(pack, "doc long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long").withColumnRenamed("doc", id)
+
+
+def pack_examples(examples: DataFrame, limits: Limits = Limits(), tokens: str = "tokens", loss_tokens: str = "loss_tokens") -> DataFrame:
+    """Instruction examples packed whole, within all three ``limits``.
+
+    ``tokens`` and ``loss_tokens`` name columns with an example's numbers of
+    tokens and of those that bear loss; null is 0.  Returns ``examples`` with
+    ``sequence_id`` and the ``offset`` there, in place of columns of these
+    names.  Both are null for an example that is over a limit by itself.
+    """
+    kept = [f for f in examples.schema if f.name.lower() not in ("sequence_id", "offset")]
+    schema = StructType([*kept, StructField("sequence_id", LongType()), StructField("offset", LongType())])
+    names = [f.name for f in kept]
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packer, base = Packer(limits, cut=False), TaskContext.get().partitionId() << 36
+
+        def rows(alone: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            placed, packer.placed = packer.placed, []
+            parts = [(row, base + sequence, offset) for row, _, _, sequence, offset in placed] + [(row, None, None) for row in alone]
+            if parts:
+                table = pa.Table.from_batches([p[0] for p in parts])
+                for i, name in ((1, "sequence_id"), (2, "offset")):
+                    table = table.append_column(name, pa.array([p[i] for p in parts], pa.int64()))
+                yield from table.combine_chunks().to_batches()
+
+        for batch in batches:
+            batch, alone = batch.select(names), []
+            counts = [batch.column(c).fill_null(0).to_pylist() for c in (tokens, loss_tokens)]
+            for i, (n, loss) in enumerate(zip(*counts, strict=True)):
+                row = batch.slice(i, 1)
+                if n > limits.tokens or loss > limits.loss_tokens:
+                    alone.append(row)
+                else:
+                    packer.add(row, n, loss)
+            yield from rows(alone)
+        packer.finish()
+        yield from rows([])
+
+    return examples.select(*[F.col(f"`{n}`") for n in names]).mapInArrow(pack, schema)
