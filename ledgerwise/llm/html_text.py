@@ -20,6 +20,8 @@ Null and empty pages, and pages without running text, have the empty text.
 from __future__ import annotations
 
 import re
+from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass
 from html.parser import HTMLParser
 from math import exp
@@ -38,7 +40,7 @@ BLOCKS = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose text is no part of the article.
 SKIPPED = frozenset(
-    "aside button canvas datalist dialog footer head iframe input label math menu nav noscript object option script select style "
+    "annotation aside button canvas datalist dialog footer head iframe input label menu nav noscript object option script select style "
     "svg template textarea title video audio".split())
 #: Elements that may hold an article's blocks; "" is the page itself.
 HOMES = frozenset(["", "body", "center", "div", "html", "section", "table", "tbody", "td", "tr"])
@@ -48,6 +50,11 @@ MARKS = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus "
     "footer gdpr masthead menu modal nav navbar navigation newsletter notice notification overlay pagination popup promo promoted promotion related "
     "replies respond share sharing sidebar signup skip social sponsor sponsored subscribe toolbar widget".split())
+#: Those of them that also count in an id inside an article.  Others may well come from a heading there.
+NAMED_INSIDE = frozenset(
+    "ad ads advert adverts advertisement advertising comment comments consent disqus newsletter promo replies respond signup sponsor "
+    "sponsored subscribe".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: An end tag that is not written: opening one of these closes an open one of the set.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
@@ -58,14 +65,14 @@ KEPT, LINES_OUT, DROPPED = range(3)
 
 @dataclass
 class Line:
-    """A block's text, the tags before it, the element it lies in and whether it may be content.
+    """A block's text, the tags before it, the innermost element around it and whether it may be content.
 
     ``mark`` is the innermost element whose name rules the line out, or 0.
     """
 
     text: str
     tags: int
-    path: tuple[int, ...]
+    element: int
     open: bool
     mark: int = 0
 
@@ -78,16 +85,48 @@ class Mark:
     plain: bool
 
 
+class Elements:
+    """A page's elements, numbered as they open: ``names`` and ``parents``.
+
+    Those inside an element follow it without a gap, so two numbers tell
+    whether one holds another.
+    """
+
+    def __init__(self) -> None:
+        self.names, self.parents = [""], [0]
+
+    def add(self, name: str, parent: int) -> int:
+        self.names.append(name)
+        self.parents.append(parent)
+        return len(self.names) - 1
+
+    def close(self) -> None:
+        self.last = list(range(len(self.names)))
+        for e in range(len(self.names) - 1, 0, -1):
+            self.last[self.parents[e]] = max(self.last[self.parents[e]], self.last[e])
+
+    def holds(self, outer: int, inner: int) -> bool:
+        return outer <= inner <= self.last[outer]
+
+    def nearest(self, chosen: Callable[[int], bool]) -> list[int]:
+        """For each element the innermost chosen one among itself and those around it, or -1."""
+        found = [0 if chosen(0) else -1]
+        for e in range(1, len(self.names)):
+            found.append(e if chosen(e) else found[self.parents[e]])
+        return found
+
+
 class _Page(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
         self.parts: list[str] = []
         self.tags = 0
-        self.names: dict[int, str] = {0: ""}
+        self.elements = Elements()
         self.marks: dict[int, Mark] = {}
         # Open elements: (tag, number, KEPT, or how its text is left out, its mark if only a name leaves it out).
         self.stack: list[tuple[str, int, int, int]] = [("", 0, KEPT, 0)]
+        self.open_tags: Counter[str] = Counter()
 
     def _flush(self) -> None:
         if not self.parts:
@@ -95,15 +134,18 @@ class _Page(HTMLParser):
         text = " ".join("".join(self.parts).split())
         self.parts = []
         if text:
-            self.lines.append(Line(text, self.tags, tuple([e[1] for e in self.stack]), self.stack[-1][2] == KEPT, self.stack[-1][3]))
+            self.lines.append(Line(text, self.tags, self.stack[-1][1], self.stack[-1][2] == KEPT, self.stack[-1][3]))
             self.tags = 0
 
+    def _in_article(self) -> bool:
+        return self.open_tags["article"] + self.open_tags["main"] > 0
+
     def _left_out(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         """Whether an element is no part of the article, whatever it holds."""
         if tag in SKIPPED:
             return True
         if tag == "header":
-            return not any(e[0] in ("article", "main") for e in self.stack)
+            return not self._in_article()
         if tag in ("html", "body", "article", "main"):
             return False
         for name, value in attrs:
@@ -121,8 +163,13 @@ class _Page(HTMLParser):
             return None
         found = Mark(outer, False) if tag == "form" else None
         for name, value in attrs:
+            if name == "id" and tag in HEADINGS:
+                continue
             for part in value.split() if name in ("class", "id") and value else ():
-                listed = [w.lower() in MARKS for w in _WORDS.findall(part)]
+                words = [w.lower() for w in _WORDS.findall(part)]
+                listed = [w in MARKS for w in words]
+                if name == "id" and self._in_article() and not all(listed) and NAMED_INSIDE.isdisjoint(words):
+                    continue
                 if any(listed):
                     found = Mark(outer, all(listed) or found is not None and found.plain)
         return found
@@ -138,8 +185,7 @@ class _Page(HTMLParser):
         elif tag == "br":
             self.parts.append("\n")
         if tag not in VOID:
-            number = len(self.names)
-            self.names[number] = tag
+            number = self.elements.add(tag, self.stack[-1][1])
             state, mark = self.stack[-1][2:]
             if tag == "main" and mark:
                 state, mark = KEPT, 0
@@ -151,12 +197,18 @@ class _Page(HTMLParser):
                     self.marks[number] = named
                     state, mark = out, number
             self.stack.append((tag, number, state, mark))
+            self.open_tags[tag] += 1
+
+    def _leave(self, i: int) -> None:
+        """Close the open elements from the ``i``-th on."""
+        self.open_tags.subtract(e[0] for e in self.stack[i:])
+        del self.stack[i:]
 
     def _close(self, tags: set[str], within: str = "") -> None:
         """Close the innermost open element of ``tags``, unless a list, table or section opened since."""
         for i in range(len(self.stack) - 1, 0, -1):
             if self.stack[i][0] in tags:
-                del self.stack[i:]
+                self._leave(i)
                 return
             if self.stack[i][0] in ("ul", "ol", "dl", "table", "article", "section", "div", "select"):
                 return
@@ -165,10 +217,8 @@ class _Page(HTMLParser):
         self.tags += 1
         if tag in BLOCKS:
             self._flush()
-        for i in range(len(self.stack) - 1, 0, -1):
-            if self.stack[i][0] == tag:
-                del self.stack[i:]
-                return
+        if self.open_tags[tag]:
+            self._leave(next(i for i in range(len(self.stack) - 1, 0, -1) if self.stack[i][0] == tag))
 
     def handle_data(self, data: str) -> None:
         if self.stack[-1][2] != DROPPED:
@@ -184,16 +234,17 @@ class _Page(HTMLParser):
         self._flush()
 
 
-def page_lines(html: str) -> tuple[list[Line], dict[int, str]]:
-    """Lines of text of a page, in page order, and the tags of its elements by number."""
+def page_lines(html: str) -> tuple[list[Line], Elements]:
+    """Lines of text of a page, in page order, and its elements."""
     page = _Page()
     page.feed(html)
     page.close()
-    _open_wrappers(page.lines, page.names, page.marks)
-    return page.lines, page.names
+    page.elements.close()
+    _open_wrappers(page.lines, page.elements, page.marks)
+    return page.lines, page.elements
 
 
-def _open_wrappers(lines: list[Line], names: dict[int, str], marks: dict[int, Mark]) -> None:
+def _open_wrappers(lines: list[Line], elements: Elements, marks: dict[int, Mark]) -> None:
     """Ignore the marks of elements that hold the article.
 
     Such an element has more dense text than the lines that no other mark rules
@@ -206,21 +257,22 @@ def _open_wrappers(lines: list[Line], names: dict[int, str], marks: dict[int, Ma
     ratios = smoothed_ratios(able)
     border = content_threshold(ratios)
     dense = [x for x, r in zip(able, ratios, strict=True) if r >= border]
-    in_article = lambda x: any(names[e] in ("article", "main") for e in x.path)
-    for number in sorted({m for x in able for m in x.path if m in marks}, reverse=True):
+    home = elements.nearest(lambda e: elements.names[e] in ("article", "main"))
+    articles = elements.nearest(lambda e: elements.names[e] == "article")
+    for number in sorted(marks, reverse=True):
         mark, around = marks[number], {0}
         outer = mark.outer
         while outer:
             around.add(outer)
             outer = marks[outer].outer
         inside = [x for x in dense if x.mark == number]
-        outside = [x for x in dense if x.mark in around and number not in x.path]
-        article = any(names[e] == "article" and e > number for x in inside for e in x.path)
+        outside = [x for x in dense if x.mark in around and not elements.holds(number, x.element)]
+        article = any(articles[x.element] > number for x in inside)
         most = sum(len(x.text) for x in inside) > sum(len(x.text) for x in outside)
         if mark.plain:
             holds = most and (article or not outside and len(inside) >= 3)
         else:
-            holds = most or article and not any(in_article(x) for x in outside)
+            holds = most or article and all(home[x.element] < 0 for x in outside)
         if holds:
             for x in able:
                 if x.mark == number:
@@ -255,33 +307,35 @@ def main_text(html: str | None) -> str:
     """The article's blocks, one per line; empty if there is none."""
     if not html:
         return ""
-    lines, names = page_lines(html)
+    lines, elements = page_lines(html)
+    names, parents = elements.names, elements.parents
     able = [x for x in lines if x.open]
     if not able:
         return ""
     ratios = smoothed_ratios(able)
     border = content_threshold(ratios)
     chosen = [x for x, r in zip(able, ratios, strict=True) if r >= border]
-    inside: dict[int, list[int]] = {}
+    # Text and number of chosen lines within each element; elements follow those around them.
+    size, count = [0] * len(names), [0] * len(names)
     for x in chosen:
-        for e in x.path:
-            here = inside.setdefault(e, [0, 0])
-            here[0] += len(x.text)
-            here[1] += 1
-    length, number = inside[0]
-    # Elements are numbered as they open, so the largest number is the innermost.
-    articles = [e for e, (n, _) in inside.items() if names[e] in ("article", "main") and 2 * n > length]
-    home = max(articles or [e for e, (n, k) in inside.items() if names[e] in HOMES and 5 * n >= 4 * length and 5 * k >= 4 * number])
-    around = next(x.path[: x.path.index(home) + 1] for x in chosen if home in x.path)
+        size[x.element] += len(x.text)
+        count[x.element] += 1
+    for e in range(len(names) - 1, 0, -1):
+        size[parents[e]] += size[e]
+        count[parents[e]] += count[e]
+    articles = [e for e, name in enumerate(names) if name in ("article", "main") and 2 * size[e] > size[0]]
+    home = max(articles or [e for e, name in enumerate(names) if name in HOMES and 5 * size[e] >= 4 * size[0] and 5 * count[e] >= 4 * count[0]])
+    containers = elements.nearest(lambda e: names[e] in HOMES or names[e] in ("article", "main"))
     homes, single = {home}, set()
     for x in chosen:
-        if homes.isdisjoint(x.path):
-            container = max(e for e in x.path if names[e] in HOMES or names[e] in ("article", "main"))
-            if container in around:
+        if not elements.holds(home, x.element):
+            container = containers[x.element]
+            if elements.holds(container, home):
                 single.add(id(x))
             else:
                 homes.add(container)
-    return "\n".join(x.text for x in able if id(x) in single or not homes.isdisjoint(x.path))
+    kept = elements.nearest(homes.__contains__)
+    return "\n".join(x.text for x in able if id(x) in single or kept[x.element] >= 0)
 
 
 def extract_main_text(pages: DataFrame, html: str = "html", drop: tuple[str, ...] = ("html",)) -> DataFrame:
