@@ -34,6 +34,8 @@ SIMILARITY = 0.8
 RADIUS = 7
 BLOCKS = 4
 ITEMS = 20_000
+#: A near copy begins and ends at most one word in so many of the item's length away from where it should.
+SLACK = 5
 #: Window sizes: each item uses the largest that is no longer than itself.
 SIZES = (1, 2, 3, 4, 6, 8, 12, 16, 24, 32, 48, 64, 96, 125)
 
@@ -144,6 +146,27 @@ class Index:
         others = len(there) - len(shared)
         return max(len(shared) / (len(item.weights) + others), sum(shared) / (sum(item.weights.values()) + others))
 
+    def _passage(self, item: Item, hashes: np.ndarray, low: int, begin: int, end: int) -> tuple[float, int, int]:
+        """The passage most like the item near word ``low``, where the item would begin if nothing was edited.
+
+        Words put in or left out move the ends of a copy.  The best passage
+        begins and ends with a shingle of the item, so only such places are
+        tried, first for the beginning and then for the end.
+        """
+        length = len(item.words)
+        slack = length // SLACK if length >= 2 * SHINGLE else 0
+        a, z = max(low - slack, begin), min(low + length + slack, end)
+        if not slack:
+            return self._similarity(item, hashes[a:z]), a, z
+        known = np.array([s in item.weights for s in _shingles(hashes[a:z]).tolist()])
+        if 2 * np.count_nonzero(known) < len(item.weights):
+            return 0.0, a, z
+        begins = a + np.flatnonzero(known & ~np.append(False, known[:-1]))
+        ends = a + np.flatnonzero(known & ~np.append(known[1:], False)) + SHINGLE
+        rate = lambda a, z: (self._similarity(item, hashes[a:z]), a, z)
+        first = max(rate(a, int(ends[-1])) for a in begins.tolist())
+        return max([first, *(rate(first[1], z) for z in ends.tolist()[:-1] if z > first[1])])
+
     def search(self, hashes: np.ndarray, first: np.ndarray) -> dict[tuple[int, int], tuple[float, int, int]]:
         """(similarity, first word, end word) by (row, item number)."""
         best: dict[tuple[int, int], tuple[float, int, int]] = {}
@@ -170,10 +193,7 @@ class Index:
                 number, shift = targets[target]
                 if at + size > first[row + 1] or (row, number) in best:
                     continue  # the window runs into the next document, or the item is known
-                item = self.items[number]
-                a = max(at - shift, int(first[row]))
-                z = min(at - shift + len(item.words), int(first[row + 1]))
-                likeness = self._similarity(item, hashes[a:z])
+                likeness, a, z = self._passage(self.items[number], hashes, at - shift, int(first[row]), int(first[row + 1]))
                 if likeness >= SIMILARITY:
                     best[row, number] = likeness, a, z
         return best
