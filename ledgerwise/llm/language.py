@@ -29,6 +29,8 @@ from ledgerwise.llm.words import column_bytes, slices
 UNKNOWN = "und"
 DIMENSIONS = 512
 _SYMBOLS = 4096
+#: Bytes of text that a task bundles at a time.
+SLICE = 1 << 19
 #: Texts with fewer distinct trigrams, about five words, score alike in all languages.
 TELLING = 32
 #: Share of the texts in a learned language that may score below its limit.
@@ -153,7 +155,7 @@ def learn_profiles(labelled: DataFrame, per_language: int = 5000) -> Profiles:
 
     def bundle(batches):
         sums: dict[str, np.ndarray] = {}
-        for part in (part for batch in batches for part in slices(batch, "text", 1 << 20)):
+        for part in (part for batch in batches for part in slices(batch, "text", SLICE)):
             vectors = _unit(_bundle(part.column("text"))[0])
             langs = np.array(part.column("lang").to_pylist(), dtype=object)
             for lang in set(langs):
@@ -205,4 +207,4 @@ def identify_language(df: DataFrame, profiles: Profiles, drop: tuple[str, ...] =
         score = np.where(known, np.clip(cosines[np.arange(len(best)), best], 0, 1), 0).astype(np.float64)
         return {"lang_pred": pa.array(names, pa.string()), "score": pa.array(score), "trigrams": pa.array(distinct)}
 
-    return add_columns(df, "text", "lang_pred string, score double, trigrams long", compute, drop, 1 << 20)
+    return add_columns(df, "text", "lang_pred string, score double, trigrams long", compute, drop, SLICE)

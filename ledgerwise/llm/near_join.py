@@ -37,6 +37,8 @@ from ledgerwise.session import written_table
 COMMON = 200_000
 #: Shingles that a task counts at a time.
 RUN = 1 << 22
+#: Bytes of text that a task turns into shingles at a time.
+SLICE = 1 << 20
 #: Lists of up to so many sets are compared pairwise, longer ones by way of a hub.
 FEW = 40
 #: Bits of the bitmap that tells tasks whose sets are wanted.
@@ -71,7 +73,7 @@ def common_shingles(docs: DataFrame, text: str = "text", most: int = COMMON) ->
     def count(batches):
         parts, size = [], 0
         for batch in batches:
-            for part in slices(batch, text):
+            for part in slices(batch, text, SLICE):
                 parts.append(shingles_of(words_of(part.column(text)))[0])
                 size += len(parts[-1])
                 if size >= RUN:
@@ -143,7 +145,7 @@ def _prefixes(docs: DataFrame, text: str, id: str, percent: int, common) -> Data
         }
 
     return add_columns(docs.select(F.col(id).alias("doc"), F.col(text).alias(text)), text,
-                       "n long, rare long, set_a long, set_b long, prefix_key long, prefix array<long>, bits binary", compute, (text,))
+                       "n long, rare long, set_a long, set_b long, prefix_key long, prefix array<long>, bits binary", compute, (text,), SLICE)
 
 
 def prefix_length(n, percent: int):

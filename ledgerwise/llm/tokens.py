@@ -12,8 +12,8 @@ from tokenizers import Tokenizer
 
 from ledgerwise.llm.words import words_of
 
-_SLOTS = 1 << 22
-_MOST_WORDS = 1 << 21
+_SLOTS = 1 << 20
+_MOST_WORDS = 1 << 19
 _PROBES = 6
 
 
