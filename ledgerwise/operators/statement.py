@@ -221,3 +221,20 @@ def match_lines(lines: DataFrame) -> DataFrame:
                              "_place", F.col("line_id").alias("matched_line_id"))
     return placed.join(partners, [*group, "_place"], "left").select(
         "line_id", "voucher_no", "unit", "org", "posting_date", "amount", "matched_line_id")
+
+
+def disputed_balances(letters: DataFrame, replies: DataFrame) -> DataFrame:
+    """Letters (``unit``, ``org``, ``balance``) that the replies to them contradict.
+
+    Each account ``book`` of ``org`` confirms its share; of its replies the
+    latest that states a balance counts, by ``replied_on`` and then
+    ``reply_id``.  The shares' sum is the confirmed balance.
+    """
+    latest = replies.where("confirmed_balance is not null").groupBy("unit", "org", "book").agg(
+        F.max(F.struct("replied_on", "reply_id", "confirmed_balance")).alias("last"))
+    confirmed = latest.groupBy("unit", "org").agg(
+        F.sum("last.confirmed_balance").alias("confirmed_balance"), F.max("last.replied_on").alias("replied_on"))
+    gap = F.col("balance") - F.col("confirmed_balance")
+    return letters.join(confirmed, ["unit", "org"]).where(gap != 0).select(
+        "unit", "org", F.col("balance").cast("decimal(29,2)").alias("balance"), F.col("confirmed_balance").cast("decimal(28,2)").alias("confirmed_balance"),
+        gap.cast("decimal(30,2)").alias("difference"), "replied_on")

@@ -447,6 +447,13 @@ UNIT_CONFIRMATION_LETTERS = (
     "(debit - credit - mirror_credit + mirror_debit)::DECIMAL(30,2) AS gap, mirror_unit IS NOT NULL AS has_mirror "
     f"FROM ({COUNTERPARTY_STATEMENT}) WHERE unit <> org"
 )
+CONFIRMATION_REPLIES = (
+    "WITH stated AS (SELECT DISTINCT * FROM balance_replies WHERE confirmed_balance IS NOT NULL), "
+    "counting AS (SELECT * FROM stated QUALIFY row_number() OVER (PARTITION BY unit, org, book ORDER BY replied_on DESC, reply_id DESC) = 1), "
+    "sums AS (SELECT unit, org, sum(confirmed_balance)::DECIMAL(28,2) AS confirmed_balance, max(replied_on) AS replied_on FROM counting GROUP BY ALL) "
+    "SELECT l.unit, l.org, l.balance, s.confirmed_balance, (l.balance - s.confirmed_balance)::DECIMAL(30,2) AS difference, s.replied_on "
+    f"FROM ({UNIT_CONFIRMATION_LETTERS}) l JOIN sums s ON l.unit = s.unit AND l.org = s.org WHERE l.balance <> s.confirmed_balance"
+)
 INTERCOMPANY_LINE_MATCHING = (
     f"WITH {_KEPT}, a AS (SELECT line_id, voucher_no, unit, counterparty AS org, posting_date, "
     "(coalesce(debit, 0) - coalesce(credit, 0))::DECIMAL(19,2) AS amount FROM kept WHERE unit <> counterparty), "
@@ -502,6 +509,7 @@ RECONCILIATION_TREND = (
 
 # Query name → reference SQL, for the queries whose result SQL can state.
 ORACLES = {
+    "confirmation_replies": CONFIRMATION_REPLIES,
     "normalized_blanks": NORMALIZED_BLANKS,
     "normalized_yes_no": NORMALIZED_YES_NO,
     "method_aliases": METHOD_ALIASES,
