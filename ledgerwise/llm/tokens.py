@@ -1,4 +1,4 @@
-"""Token ids of whole text columns, each distinct word encoded once per table.
+"""Token ids of whole text columns, each distinct word encoded once per worker.
 
 For tokenizers that split at white space before anything else and forget it,
 such as lower-casing word-level BPE, a text's ids are its words' ids in order.
@@ -6,14 +6,16 @@ such as lower-casing word-level BPE, a text's ids are its words' ids in order.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
 from ledgerwise.llm.words import words_of
 
-_SLOTS = 1 << 20
-_MOST_WORDS = 1 << 19
+_SLOTS = 1 << 21
+_MOST_WORDS = 1 << 20
 _PROBES = 6
 
 
@@ -86,3 +88,9 @@ class WordTokens:
         ends = np.concatenate([[0], np.cumsum(lengths)])
         ids = self.ids[np.arange(ends[-1]) + np.repeat(begin - ends[:-1], lengths)]
         return ids, ends[words.first]
+
+
+@lru_cache(1)
+def word_tokens(file: str) -> WordTokens:
+    """The worker's table for a tokenizer file, at most some 50 MB; most words of a task are in it already."""
+    return WordTokens(file)
