@@ -182,7 +182,8 @@ def format_fixed(c, digits: int = 2) -> Column:
     text stripped and unchanged.
     """
     b = normalize_blank(c)
-    rounded = F.round(b.try_cast(NUMBER_TYPE), digits).cast(f"decimal(38,{digits})")
+    # The cast rounds once, half away from zero.
+    rounded = b.try_cast(f"decimal(38,{digits})")
     return (
         F.when(b == "", F.lit(""))
         .when(b.rlike(PLAIN_NUMBER) & rounded.isNotNull(), rounded.cast("string"))

@@ -152,3 +152,9 @@ def test_differs_on_raw_values(spark):
 
 def test_format_percent(spark):
     assert values(spark, T.format_percent, [0.12345, 0.0, None], "double") == ["12.35%", "0.00%", ""]
+
+
+def test_long_amounts_are_formatted(spark):
+    rows = [("123456789012345678901234.5", "123456789012345678901234.50"), ("-0.005", "-0.01"), ("2.675", "2.68"), ("0.0049999", "0.00")]
+    got = spark.createDataFrame(rows, "x string, want string").select(T.format_fixed("x").alias("got"), "want").collect()
+    assert all(r.got == r.want for r in got), got
