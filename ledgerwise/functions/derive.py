@@ -28,6 +28,9 @@ from ledgerwise.functions.text import NUMBER_TYPE, parse_decimal
 
 # Derived numbers are kept at four decimals.
 DERIVED_NUMBER_TYPE = "decimal(20,4)"
+# Columns of formulas that divide: narrow enough for the quotient of two
+# columns, or of their sums, to be exact within Spark's 38 digits.
+FRACTION_TYPE = "decimal(26,8)"
 
 _PREFIX = re.compile(r"^\s*(?P<field>.+?)\s*\[\s*:\s*(?P<n>[0-9]+)\s*\]\s*$")
 
@@ -89,33 +92,56 @@ def check_columns(d: Derivation, available: Iterable[str]) -> list[str]:
     return [c for c in d.columns if c not in have]
 
 
-def _arith(node: ast.AST) -> Column:
+def _fraction(node: ast.AST, dtype: str) -> tuple[Column, Column | None]:
+    """Numerator and denominator of a formula; no denominator where nothing divides."""
     if isinstance(node, ast.Expression):
-        return _arith(node.body)
+        return _fraction(node.body, dtype)
     if isinstance(node, ast.Constant):
-        return F.lit(Decimal(str(node.value)))
+        return F.lit(Decimal(str(node.value))), None
     if isinstance(node, ast.Name):
-        return parse_decimal(F.col(node.id), NUMBER_TYPE)
+        return parse_decimal(F.col(node.id), dtype), None
     if isinstance(node, ast.UnaryOp):
-        inner = _arith(node.operand)
-        return -inner if isinstance(node.op, ast.USub) else inner
-    if isinstance(node, ast.BinOp):
-        a, b = _arith(node.left), _arith(node.right)
-        if isinstance(node.op, ast.Add):
-            return a + b
-        if isinstance(node.op, ast.Sub):
-            return a - b
-        if isinstance(node.op, ast.Mult):
-            return a * b
-        # try_divide gives NULL for a zero divisor under ANSI mode.
-        return F.try_divide(a, b)
-    raise FormulaError(f"forbidden element {type(node).__name__}")
+        n, d = _fraction(node.operand, dtype)
+        return (-n if isinstance(node.op, ast.USub) else n), d
+    (n1, d1), (n2, d2) = _fraction(node.left, dtype), _fraction(node.right, dtype)
+    if isinstance(node.op, ast.Mult):
+        return F.try_multiply(n1, n2), _product(d1, d2)
+    if isinstance(node.op, ast.Div):
+        # A zero divisor makes the whole formula NULL.
+        return _product(n1, d2), _product(d1, F.nullif(n2, F.lit(0)))
+    combine = F.try_add if isinstance(node.op, ast.Add) else F.try_subtract
+    return combine(_product(n1, d2), _product(n2, d1)), _product(d1, d2)
+
+
+def _product(a: Column | None, b: Column | None) -> Column | None:
+    if a is None or b is None:
+        return b if a is None else a
+    return F.try_multiply(a, b)
+
+
+def _rounded_quotient(n: Column, d: Column) -> Column:
+    """``n / d`` rounded once, half away from zero, to four places.
+
+    The whole-number division counts ten-thousandths in 64 bits; a quotient
+    beyond them is rounded from Spark's own division.
+    """
+    quotient = F.try_divide(n, d)
+    twice = F.try_add(F.try_multiply(F.abs(n), F.lit(Decimal(20_000))), F.abs(d))
+    count = F.call_function("div", twice, F.try_multiply(F.abs(d), F.lit(Decimal(2)))).cast("decimal(19,0)")
+    exact = count * F.lit(Decimal("0.0001")) * F.when((n < 0) != (d < 0), F.lit(Decimal(-1))).otherwise(F.lit(Decimal(1)))
+    return F.when(F.abs(quotient) < F.lit(Decimal(9 * 10**14)), exact).otherwise(F.round(quotient, 4))
 
 
 def arithmetic_value(d: Derivation) -> Column:
-    """Decimal result rounded half up to four places; 0 when undefined or too large."""
-    value = F.round(_arith(d.tree), 4).try_cast(DERIVED_NUMBER_TYPE)
-    return F.coalesce(value, F.lit(0).cast(DERIVED_NUMBER_TYPE))
+    """Decimal result rounded half up to four places; 0 when undefined or too large.
+
+    A formula is kept as one fraction and rounded once.  Where it divides,
+    columns count with eight decimals.
+    """
+    divides = any(isinstance(node, ast.Div) for node in ast.walk(d.tree))
+    n, below = _fraction(d.tree, FRACTION_TYPE if divides else NUMBER_TYPE)
+    value = F.round(n, 4) if below is None else _rounded_quotient(n, below)
+    return F.coalesce(value.try_cast(DERIVED_NUMBER_TYPE), F.lit(0).cast(DERIVED_NUMBER_TYPE))
 
 
 def derivation_column(d: Derivation, null_as_empty: bool = True) -> Column:

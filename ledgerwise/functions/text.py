@@ -174,6 +174,24 @@ def decimal_text(c) -> Column:
     return _col(c).cast("string")
 
 
+def double_text(c) -> Column:
+    """A floating-point number as digits that read back as the same number; NaN is NULL.
+
+    There is no exponent, and whole numbers have no decimal point: 1e-11 is
+    '0.00000000001', 1e12 is '1000000000000' and 2.0 is '2'.
+    """
+    number = _col(c)
+    written = number.cast("string")
+    exponent = F.regexp_extract(written, r"E(-?[0-9]+)$", 1).try_cast("int")
+    sign = F.when(written.startswith("-"), F.lit("-")).otherwise(F.lit(""))
+    digits = F.regexp_replace(F.regexp_extract(written, r"^-?([0-9.]+)E", 1), r"\.0$|\.", "")
+    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
+    padded = F.rpad(digits, F.greatest(exponent + 1, F.length(digits)), F.lit("0"))
+    large = F.concat(sign, F.substr(padded, F.lit(1), exponent + 1), F.lit("."), F.substr(padded, exponent + 2))
+    plain = F.when(exponent.isNull(), written).when(exponent < 0, small).otherwise(large)
+    return F.when(~F.isnan(number), F.regexp_replace(plain, r"\.0*$", ""))
+
+
 def format_fixed(c, digits: int = 2) -> Column:
     """Fixed-decimal display text.
 

@@ -136,6 +136,18 @@ def pair_differs(c: R.Comparison, lc: Column, rc: Column, ln: Column | None = No
     return text_diff
 
 
+def differs(a, b, comparison: R.Comparison, mapped: Column | None = None, allowed: Column | None = None) -> Column:
+    """True when raw left value ``a`` and raw right value ``b`` differ.
+
+    ``mapped`` is the looked-up code of ``a`` for the category and enum kinds;
+    ``allowed`` the allowed flag array of ``a`` for the allowed-set kind.
+    Two blanks never differ, whatever the kind.
+    """
+    a, b = (F.col(x) if isinstance(x, str) else x for x in (a, b))
+    left, right = left_values(comparison, a, mapped=mapped, allowed=allowed), right_values(comparison, b)
+    return pair_differs(comparison, left["c"], right["c"], left.get("n"), right.get("n"), left.get("a"), right.get("p"))
+
+
 #: Flags that share one integer of a mask; the sign bit stays unused.
 _MASK_BITS = 63
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwise.functions.derive import check_columns, derivation_column
-from ledgerwise.functions.text import absolute_text
+from ledgerwise.functions.text import absolute_text, double_text
 from ledgerwise.operators import rules as R
 
 MAX_NAME = 64
@@ -61,8 +61,7 @@ def stringify(df: DataFrame) -> DataFrame:
         c = F.col(f"`{f.name}`")
         t = f.dataType.typeName()
         if t in ("double", "float"):
-            c = F.when(F.isnan(c), F.lit(None)).otherwise(c.cast("decimal(38,10)").cast("string"))
-            c = F.regexp_replace(c, r"\.?0+$", "")
+            c = double_text(c)
         cols.append(c.cast("string").alias(f.name))
     return df.select(*cols)
 

@@ -9,7 +9,7 @@ from ledgerwise.functions import text as T
 from ledgerwise.functions.derive import FormulaError, arithmetic_value, derivation_column, parse_derivation
 from ledgerwise.operators import compare as C
 from ledgerwise.operators import rules as R
-from ledgerwise.operators.prepare import clean_name, unique_names
+from ledgerwise.operators.prepare import clean_name, stringify, unique_names
 
 
 def values(spark, fn, xs, dtype="string"):
@@ -158,3 +158,21 @@ def test_long_amounts_are_formatted(spark):
     rows = [("123456789012345678901234.5", "123456789012345678901234.50"), ("-0.005", "-0.01"), ("2.675", "2.68"), ("0.0049999", "0.00")]
     got = spark.createDataFrame(rows, "x string, want string").select(T.format_fixed("x").alias("got"), "want").collect()
     assert all(r.got == r.want for r in got), got
+
+
+def test_quotients_are_rounded_once(spark):
+    rows = [("1.4999949", "10000"), ("1.5", "10000"), ("-1.5", "10000"), ("1", "3"), ("-2", "-3"), ("5", "0"), (None, "3"),
+            ("900000000000000", "0.5"), ("99999999999999999", "0.001")]
+    df = spark.createDataFrame(rows, "a string, b string")
+    value = lambda text: [str(r[0]) for r in df.select(arithmetic_value(parse_derivation(text, numeric=True))).collect()]
+    assert value("a/b") == ["0.0001", "0.0002", "-0.0002", "0.3333", "0.6667", "0.0000", "0.0000", "1800000000000000.0000", "0.0000"]
+    # A zero divisor anywhere leaves the formula undefined.
+    assert value("1 + 1/(a/b)")[3:6] == ["4.0000", "2.5000", "0.0000"]
+    assert value("(a - b/3) * 2")[3] == "0.0000"
+
+
+def test_floating_numbers_as_text(spark):
+    numbers = [1e-11, -2.5e-9, 1e22, 1.2345678901e9, -1.5e300, 2.0, 100.0, 0.1, 0.0, 12345678.25, float("nan"), None]
+    got = [r.v for r in stringify(spark.createDataFrame([(x,) for x in numbers], "v double")).collect()]
+    want = [None if x is None or x != x else format(Decimal(repr(x)), "f") for x in numbers]
+    assert got == [w if w is None or "." not in w else w.rstrip("0").rstrip(".") for w in want]
