@@ -76,25 +76,19 @@ def mirror_pairs(totals: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFra
     """Each (unit, org) beside the totals of (org, unit).
 
     An absent mirror gives NULL names and zero amounts; (A, A) mirrors itself.
+    Both directions of a pair meet in one group, so totals are read once.
     """
-    t = totals.alias("t")
-    m = totals.select(*extra_keys, F.col("unit").alias("_mu"), F.col("org").alias("_mo"),
-                      F.col("debit").alias("_md"), F.col("credit").alias("_mc")).alias("m")
-    cond = (F.col("t.unit") == F.col("m._mo")) & (F.col("t.org") == F.col("m._mu"))
-    for k in extra_keys:
-        cond = cond & (F.col(f"t.{k}") == F.col(f"m.{k}"))
-    joined = t.join(m, cond, "left")
-    found = F.col("m._mu").isNotNull()
+    swapped = F.col("unit") > F.col("org")
+    total = F.struct("unit", "org", "debit", "credit")
+    pairs = totals.groupBy(*extra_keys, F.least("unit", "org").alias("_low"), F.greatest("unit", "org").alias("_high")).agg(
+        F.max(F.when(~swapped, total)).alias("one"), F.max(F.when(swapped, total)).alias("other"))
+    other = F.when(F.col("_low") == F.col("_high"), F.col("one")).otherwise(F.col("other"))
+    side = lambda own, mirror: F.struct(own.alias("own"), mirror.alias("mirror"))
+    sides = pairs.select(*extra_keys, F.explode(F.array(side(F.col("one"), other), side(F.col("other"), F.col("one")))).alias("side"))
     zero = F.lit(0).cast(TOTAL_TYPE)
-    return joined.select(
-        *[F.col(f"t.{k}") for k in extra_keys],
-        F.col("t.unit").alias("unit"), F.col("t.org").alias("org"),
-        F.col("t.debit").alias("debit"), F.col("t.credit").alias("credit"),
-        F.when(found, F.col("t.org")).alias("mirror_unit"),
-        F.when(found, F.col("t.unit")).alias("mirror_org"),
-        F.coalesce(F.col("m._md"), zero).alias("mirror_debit"),
-        F.coalesce(F.col("m._mc"), zero).alias("mirror_credit"),
-    )
+    return sides.where("side.own is not null").select(
+        *extra_keys, "side.own.*", F.col("side.mirror.unit").alias("mirror_unit"), F.col("side.mirror.org").alias("mirror_org"),
+        F.coalesce("side.mirror.debit", zero).alias("mirror_debit"), F.coalesce("side.mirror.credit", zero).alias("mirror_credit"))
 
 
 def counterparty_statement(journal: DataFrame, vouchers: DataFrame) -> tuple[DataFrame, DataFrame]:
