@@ -28,8 +28,8 @@ from ledgerwise.functions.text import NUMBER_TYPE, parse_decimal
 
 # Derived numbers are kept at four decimals.
 DERIVED_NUMBER_TYPE = "decimal(20,4)"
-# Columns of formulas that divide: narrow enough for the quotient of two
-# columns, or of their sums, to be exact within Spark's 38 digits.
+# Columns of formulas that divide: narrow enough for a quotient of two to keep
+# twelve decimals within Spark's 38 digits.
 FRACTION_TYPE = "decimal(26,8)"
 
 _PREFIX = re.compile(r"^\s*(?P<field>.+?)\s*\[\s*:\s*(?P<n>[0-9]+)\s*\]\s*$")
@@ -119,29 +119,17 @@ def _product(a: Column | None, b: Column | None) -> Column | None:
     return F.try_multiply(a, b)
 
 
-def _rounded_quotient(n: Column, d: Column) -> Column:
-    """``n / d`` rounded once, half away from zero, to four places.
-
-    The whole-number division counts ten-thousandths in 64 bits; a quotient
-    beyond them is rounded from Spark's own division.
-    """
-    quotient = F.try_divide(n, d)
-    twice = F.try_add(F.try_multiply(F.abs(n), F.lit(Decimal(20_000))), F.abs(d))
-    count = F.call_function("div", twice, F.try_multiply(F.abs(d), F.lit(Decimal(2)))).cast("decimal(19,0)")
-    exact = count * F.lit(Decimal("0.0001")) * F.when((n < 0) != (d < 0), F.lit(Decimal(-1))).otherwise(F.lit(Decimal(1)))
-    return F.when(F.abs(quotient) < F.lit(Decimal(9 * 10**14)), exact).otherwise(F.round(quotient, 4))
-
-
 def arithmetic_value(d: Derivation) -> Column:
     """Decimal result rounded half up to four places; 0 when undefined or too large.
 
-    A formula is kept as one fraction and rounded once.  Where it divides,
-    columns count with eight decimals.
+    A formula is kept as one fraction and divided at the end.  Where it divides,
+    columns count with eight decimals, and the quotient of two of them has
+    twelve before it is rounded.
     """
     divides = any(isinstance(node, ast.Div) for node in ast.walk(d.tree))
     n, below = _fraction(d.tree, FRACTION_TYPE if divides else NUMBER_TYPE)
-    value = F.round(n, 4) if below is None else _rounded_quotient(n, below)
-    return F.coalesce(value.try_cast(DERIVED_NUMBER_TYPE), F.lit(0).cast(DERIVED_NUMBER_TYPE))
+    value = n if below is None else F.try_divide(n, below)
+    return F.coalesce(F.round(value, 4).try_cast(DERIVED_NUMBER_TYPE), F.lit(0).cast(DERIVED_NUMBER_TYPE))
 
 
 def derivation_column(d: Derivation, null_as_empty: bool = True) -> Column:
