@@ -77,7 +77,8 @@ def group_spellings(words: DataFrame, least_letters: int = 2 * END, least_count:
     counts = written_table(counts, "words")
     signed = counts.select("word", "n", F.explode(F.udf(signatures, ArrayType(StringType()), useArrow=True)("word")).alias("signature"))
     signed = signed.withColumn("signature", F.xxhash64("signature"))
-    a, b = signed.alias("a"), signed.alias("b")
+    # A word has 30 signatures, so few words can make many rows: neither side may go whole to every task.
+    a, b = signed.alias("a").hint("merge"), signed.alias("b").hint("merge")
     one_edit = F.levenshtein("a.word", "b.word", 1) == 1
     pairs = a.join(b, (F.col("a.signature") == F.col("b.signature")) & (F.col("a.word") < F.col("b.word")) & one_edit)
     pairs = pairs.select(F.col("a.word"), F.col("a.n"), F.col("b.word").alias("other"), F.col("b.n").alias("other_n")).distinct()

@@ -88,6 +88,15 @@ def test_spelling_groups_equal_a_comparison_of_all_words(spark):
         spelling.group_spellings(rows, least_letters=5)
 
 
+def test_signatures_of_words_are_not_broadcast(spark, monkeypatch):
+    plans = []
+    written = spelling.written_table
+    monkeypatch.setattr(spelling, "written_table", lambda df, name: plans.append(df._jdf.queryExecution().executedPlan().toString()) or written(df, name))
+    spelling.group_spellings(spark.createDataFrame([("letters",)] * 5 + [("leters",)] * 5, "word string"))
+    joins = [line for plan in plans for line in plan.split("\n") if "Join [signature" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
+
+
 def test_letter_runs_fold_ascii_letters_only(spark):
     docs = spark.createDataFrame([(1, "CafÉ d'Île-2x"), (2, None), (3, "")], "doc_id long, text string")
     assert [tuple(r) for r in spelling.letter_runs(docs).collect()] == [(1, "cafÉ"), (1, "d"), (1, "Île"), (1, "x")]
