@@ -21,6 +21,8 @@ from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from ledgerwise.operators import statement as S
 
+#: Lines of one arrival day that one task writes.
+DAY_LINES = 1_000_000
 VERSION_COLUMN = "batch_id"
 DAY_COLUMN = "arrival_day"
 
@@ -74,19 +76,23 @@ def start_dedup_stream(lines: DataFrame, out: str, checkpoint: str, key: str = "
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        unique = batch.dropDuplicates([key, arrival]).withColumn(DAY_COLUMN, F.to_date(arrival)).persist()
-        try:
-            new = unique
-            if batch_id:
-                days = [r[0] for r in unique.select(DAY_COLUMN).distinct().collect()]
-                schema = StructType([*unique.schema.fields, StructField(VERSION_COLUMN, LongType())])
-                earlier = spark.read.schema(schema).parquet(out).where(
-                    (F.col(VERSION_COLUMN) < batch_id) & (F.col(DAY_COLUMN).isin(days) | F.col(DAY_COLUMN).isNull()))
-                same = [unique[c].eqNullSafe(earlier[c]) for c in (key, arrival)]
-                new = unique.join(earlier, same, "left_anti")
-            new.write.mode("overwrite").partitionBy(DAY_COLUMN).parquet(f"{out.rstrip('/')}/{VERSION_COLUMN}={batch_id:012d}")
-        finally:
-            unique.unpersist()
+        dated = batch.withColumn(DAY_COLUMN, F.to_date(arrival))
+        sizes = dated.groupBy(DAY_COLUMN).count().collect()
+        # A day's lines meet in one task, or in a few for a long day, so that each day has few files.
+        long_days = [(r[0], r[1] // DAY_LINES + 1) for r in sizes if r[1] > DAY_LINES]
+        parts = spark.createDataFrame(long_days, "_day date, _parts long")
+        dealt = dated.join(F.broadcast(parts), F.col(DAY_COLUMN).eqNullSafe(F.col("_day")), "left").withColumn(
+            "_part", F.pmod(F.xxhash64(key), F.coalesce("_parts", F.lit(1))))
+        together = [DAY_COLUMN, "_part"]
+        new = dealt.repartition(*together).dropDuplicates([*together, key, arrival]).select(*dated.columns)
+        if batch_id:
+            days = [r[0] for r in sizes]
+            schema = StructType([*dated.schema.fields, StructField(VERSION_COLUMN, LongType())])
+            earlier = spark.read.schema(schema).parquet(out).where(
+                (F.col(VERSION_COLUMN) < batch_id) & (F.col(DAY_COLUMN).isin(days) | F.col(DAY_COLUMN).isNull()))
+            same = [new[c].eqNullSafe(earlier[c]) for c in (key, arrival)]
+            new = new.join(earlier, same, "left_anti")
+        new.write.mode("overwrite").partitionBy(DAY_COLUMN).parquet(f"{out.rstrip('/')}/{VERSION_COLUMN}={batch_id:012d}")
 
     w = lines.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)
     if available_now:

@@ -227,6 +227,17 @@ def test_dedup_stream_keeps_one_copy_per_line(spark, small):
     assert set(ids) == {r.line_id for r in spark.read.parquet(os.path.join(small, "journal_lines.parquet")).select("line_id").collect()}
 
 
+def test_dedup_stream_writes_few_files_a_day(spark, tmp_path, monkeypatch):
+    lines = spark.range(0, 4000, 1, 16).selectExpr("id % 3000 as line_id", "timestamp_seconds(86400 * (id % 3000 % 4)) as loaded_at")
+    lines.write.parquet(str(tmp_path / "land"))
+    for most, files in ((1_000_000, 4), (600, 8)):
+        monkeypatch.setattr(J, "DAY_LINES", most)
+        out = tmp_path / f"lines-{most}"
+        J.start_dedup_stream(J.journal_stream(spark, str(tmp_path / "land"), lines.schema), str(out), str(tmp_path / f"state-{most}")).awaitTermination()
+        assert sorted(r.line_id for r in J.unique_lines(spark, str(out), lines.schema).collect()) == list(range(3000))
+        assert 4 <= len(list(out.rglob("*.parquet"))) <= files
+
+
 def test_journal_stream_statement_job_equals_batch(spark, small):
     got = Counter(map(tuple, ST.counterparty_statement(spark, small).collect()))
     from ledgerwise.plans import streams
